@@ -52,3 +52,114 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             schema=pa.schema([("event_id", pa.int64()), ("accepted", pa.bool_()),
                               ("lines_removed", pa.int64()), ("balance_after", pa.int32())]),
         )
+
+
+def _text(value) -> str | None:
+    return None if value is None else str(value)
+
+
+def order_state_step(key, frames, state):
+    """Advance one order's state over the events of a micro-batch, in ``event_id`` order.
+
+    Rows carry the event (``event_id, op, order_status, store_id,
+    required_date, new_date``, dates parsed) and, from the stored table,
+    ``stored, stored_status, stored_store, stored_shipped``. State is
+    ``(exists, status, store_id, shipped_date)``; deletes apply only when the
+    rows say ``apply_deletes``. Emits the order's state after the batch.
+    """
+    import pandas as pd
+
+    batch = pd.concat(list(frames), ignore_index=True).sort_values("event_id", kind="stable")
+    if state.exists:
+        exists, status, store, shipped = state.get
+    else:
+        first = batch.iloc[0]
+        exists = bool(first["stored"]) if pd.notna(first["stored"]) else False
+        status = None if pd.isna(first["stored_status"]) else int(first["stored_status"])
+        store = None if pd.isna(first["stored_store"]) else int(first["stored_store"])
+        shipped = None if pd.isna(first["stored_shipped"]) else first["stored_shipped"]
+    for row in batch.itertuples(index=False):
+        op = row.op
+        if op == "insert":
+            if exists:
+                continue
+            exists = True
+            status = None if pd.isna(row.order_status) else int(row.order_status)
+            store = None if pd.isna(row.store_id) else int(row.store_id)
+            required = None if pd.isna(row.required_date) else row.required_date
+            given = None if pd.isna(row.new_date) else row.new_date
+            shipped = None if status in (1, 2, 3) else (required if status == 4 else given)
+        elif op == "update":
+            if not exists:
+                continue
+            new = None if pd.isna(row.new_date) else row.new_date
+            if new is not None and shipped is None and status is not None and status != 3:
+                status = 4
+            shipped = new
+        elif op == "delete" and bool(row.apply_deletes):
+            exists = False
+    state.update((exists, status, store, shipped))
+    yield pd.DataFrame({
+        "order_id": [key[0]], "exists": [exists], "order_status": [status],
+        "store_id": [store], "shipped_date": [shipped],
+    }).astype({"order_status": "Int32", "store_id": "Int64"})
+
+
+def stock_ledger_step(key, frames, state):
+    """Apply one stock key's line events of a micro-batch in ``event_id`` order.
+
+    Rows carry ``event_id, op, order_id, product_id, quantity, list_price,
+    discount`` plus ``opening`` (the key's opening balance, null without one)
+    and ``stored_count`` (stored lines equal to the event's line). State is
+    ``(started, balance, deleted_json, accepted_json)``: the balance, the line
+    identities whose stored lines are already deleted, and the accepted
+    inserted lines still present, by identity.
+    """
+    import json
+
+    import pandas as pd
+
+    batch = pd.concat(list(frames), ignore_index=True).sort_values("event_id", kind="stable")
+    if state.exists:
+        _, balance, deleted_json, accepted_json = state.get
+        balance = None if balance is None else int(balance)
+        deleted = set(json.loads(deleted_json))
+        accepted = json.loads(accepted_json)
+    else:
+        opening = batch.iloc[0]["opening"]
+        balance = None if pd.isna(opening) else int(opening)
+        deleted, accepted = set(), {}
+    out = {"event_id": [], "op": [], "accepted": [], "lines_removed": [], "balance_after": []}
+    for row in batch.itertuples(index=False):
+        values = (row.order_id, row.product_id, row.quantity, row.list_price, row.discount)
+        complete = all(not pd.isna(v) for v in values)
+        identity = json.dumps([_text(v) for v in values]) if complete else None
+        q = None if pd.isna(row.quantity) else int(row.quantity)
+        out["event_id"].append(int(row.event_id))
+        out["op"].append(row.op)
+        if row.op == "insert":
+            ok = balance is not None and q is not None and balance >= q
+            if ok:
+                balance -= q
+                if identity is not None:
+                    accepted[identity] = accepted.get(identity, 0) + 1
+            out["accepted"].append(ok)
+            out["lines_removed"].append(None)
+        else:
+            removed = 0
+            if identity is not None:
+                if identity not in deleted:
+                    deleted.add(identity)
+                    removed += 0 if pd.isna(row.stored_count) else int(row.stored_count)
+                removed += accepted.pop(identity, 0)
+            if balance is not None and q is not None:
+                balance += removed * q
+            out["accepted"].append(None)
+            out["lines_removed"].append(removed)
+        out["balance_after"].append(balance)
+    state.update((True, balance, json.dumps(sorted(deleted)), json.dumps(accepted)))
+    frame = pd.DataFrame(out)
+    frame["store_id"] = key[0]
+    frame["product_id"] = key[1]
+    yield frame.astype({"accepted": "boolean", "lines_removed": "Int64", "balance_after": "Int32",
+                        "store_id": "Int64", "product_id": "Int64"})
