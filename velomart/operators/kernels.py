@@ -54,8 +54,11 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _text(value) -> str | None:
-    return None if value is None else str(value)
+def _line_identity(order_id, product_id, quantity, price, discount) -> str:
+    """Stable text of a line's identity; integer columns may arrive as floats."""
+    import json
+
+    return json.dumps([int(order_id), int(product_id), int(quantity), str(price), str(discount)])
 
 
 def order_state_step(key, frames, state):
@@ -133,7 +136,7 @@ def stock_ledger_step(key, frames, state):
     for row in batch.itertuples(index=False):
         values = (row.order_id, row.product_id, row.quantity, row.list_price, row.discount)
         complete = all(not pd.isna(v) for v in values)
-        identity = json.dumps([_text(v) for v in values]) if complete else None
+        identity = _line_identity(*values) if complete else None
         q = None if pd.isna(row.quantity) else int(row.quantity)
         out["event_id"].append(int(row.event_id))
         out["op"].append(row.op)

@@ -14,18 +14,22 @@ from velomart.functions.dates import parse_date_text
 from velomart.operators.common import distinct_orders, order_line_sums
 
 
-def approx_distinct_customers(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers per store and order month.
 
-    Copies of an order carry the same customer, so the estimate needs no
-    de-duplication of orders and no shuffle on ``order_id``.
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): it keeps exact
+    coupon lists while a group is small and switches to 2^k registers when it
+    grows, so small groups are counted without register collisions and large
+    ones have a relative standard error near ``1.04 / sqrt(2^k)`` (0.8% for
+    k = 14). Copies of an order carry the same customer, so the estimate needs
+    no de-duplication of orders and no shuffle on ``order_id``.
     """
     dated = orders.select(
         "store_id", "customer_id",
         F.date_format(parse_date_text("order_date"), "yyyy-MM").alias("month"),
     ).where(F.col("month").isNotNull())
     return dated.groupBy("store_id", "month").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_sd).cast("double").alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("customers")
     )
 
 
