@@ -56,9 +56,38 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _line_identity(order_id, product_id, quantity, price, discount) -> str:
     """Stable text of a line's identity; integer columns may arrive as floats."""
-    import json
+    return "|".join((str(int(order_id)), str(int(product_id)), str(int(quantity)), str(price), str(discount)))
+
+
+def _value(v):
+    """A pandas cell as a Python value, with NaN and NaT as None."""
+    if v is None:
+        return None
+    try:
+        if v != v:
+            return None
+    except TypeError:
+        return v
+    return v
+
+
+def _columns(frames, names):
+    """The group's rows as lists per column, in ``event_id`` order."""
+    import pandas as pd
+
+    frames = list(frames)
+    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {n: [_value(v) for v in batch[n].tolist()] for n in names}
+    order = sorted(range(len(cols["event_id"])), key=cols["event_id"].__getitem__)
+    return {n: [c[i] for i in order] for n, c in cols.items()}
 
-    return json.dumps([int(order_id), int(product_id), int(quantity), str(price), str(discount)])
+
+def _int(v):
+    return None if v is None else int(v)
+
+
+ORDER_EVENT_COLUMNS = ("event_id", "op", "order_status", "store_id", "required_date", "new_date",
+                       "apply_deletes", "stored", "stored_status", "stored_store", "stored_shipped")
 
 
 def order_state_step(key, frames, state):
@@ -72,40 +101,35 @@ def order_state_step(key, frames, state):
     """
     import pandas as pd
 
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("event_id", kind="stable")
+    c = _columns(frames, ORDER_EVENT_COLUMNS)
     if state.exists:
         exists, status, store, shipped = state.get
     else:
-        first = batch.iloc[0]
-        exists = bool(first["stored"]) if pd.notna(first["stored"]) else False
-        status = None if pd.isna(first["stored_status"]) else int(first["stored_status"])
-        store = None if pd.isna(first["stored_store"]) else int(first["stored_store"])
-        shipped = None if pd.isna(first["stored_shipped"]) else first["stored_shipped"]
-    for row in batch.itertuples(index=False):
-        op = row.op
+        exists = bool(c["stored"][0])
+        status, store, shipped = _int(c["stored_status"][0]), _int(c["stored_store"][0]), c["stored_shipped"][0]
+    for i, op in enumerate(c["op"]):
         if op == "insert":
             if exists:
                 continue
             exists = True
-            status = None if pd.isna(row.order_status) else int(row.order_status)
-            store = None if pd.isna(row.store_id) else int(row.store_id)
-            required = None if pd.isna(row.required_date) else row.required_date
-            given = None if pd.isna(row.new_date) else row.new_date
-            shipped = None if status in (1, 2, 3) else (required if status == 4 else given)
+            status, store = _int(c["order_status"][i]), _int(c["store_id"][i])
+            shipped = None if status in (1, 2, 3) else (c["required_date"][i] if status == 4 else c["new_date"][i])
         elif op == "update":
             if not exists:
                 continue
-            new = None if pd.isna(row.new_date) else row.new_date
+            new = c["new_date"][i]
             if new is not None and shipped is None and status is not None and status != 3:
                 status = 4
             shipped = new
-        elif op == "delete" and bool(row.apply_deletes):
+        elif op == "delete" and c["apply_deletes"][i]:
             exists = False
     state.update((exists, status, store, shipped))
-    yield pd.DataFrame({
-        "order_id": [key[0]], "exists": [exists], "order_status": [status],
-        "store_id": [store], "shipped_date": [shipped],
-    }).astype({"order_status": "Int32", "store_id": "Int64"})
+    yield pd.DataFrame({"order_id": [key[0]], "exists": [exists], "order_status": [status],
+                        "store_id": [store], "shipped_date": [shipped]})
+
+
+LEDGER_EVENT_COLUMNS = ("event_id", "op", "order_id", "product_id", "quantity", "list_price", "discount",
+                        "opening", "stored_count")
 
 
 def stock_ledger_step(key, frames, state):
@@ -114,55 +138,50 @@ def stock_ledger_step(key, frames, state):
     Rows carry ``event_id, op, order_id, product_id, quantity, list_price,
     discount`` plus ``opening`` (the key's opening balance, null without one)
     and ``stored_count`` (stored lines equal to the event's line). State is
-    ``(started, balance, deleted_json, accepted_json)``: the balance, the line
-    identities whose stored lines are already deleted, and the accepted
-    inserted lines still present, by identity.
+    ``(started, balance, deleted, accepted)``: the balance, the line
+    identities whose stored lines are already deleted (JSON list), and the
+    accepted inserted lines still present, by identity (JSON object).
     """
     import json
 
     import pandas as pd
 
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("event_id", kind="stable")
+    c = _columns(frames, LEDGER_EVENT_COLUMNS)
     if state.exists:
         _, balance, deleted_json, accepted_json = state.get
-        balance = None if balance is None else int(balance)
+        balance = _int(balance)
         deleted = set(json.loads(deleted_json))
         accepted = json.loads(accepted_json)
     else:
-        opening = batch.iloc[0]["opening"]
-        balance = None if pd.isna(opening) else int(opening)
+        balance = _int(c["opening"][0])
         deleted, accepted = set(), {}
-    out = {"event_id": [], "op": [], "accepted": [], "lines_removed": [], "balance_after": []}
-    for row in batch.itertuples(index=False):
-        values = (row.order_id, row.product_id, row.quantity, row.list_price, row.discount)
-        complete = all(not pd.isna(v) for v in values)
-        identity = _line_identity(*values) if complete else None
-        q = None if pd.isna(row.quantity) else int(row.quantity)
-        out["event_id"].append(int(row.event_id))
-        out["op"].append(row.op)
-        if row.op == "insert":
+    n = len(c["event_id"])
+    verdict, removed_out, after = [None] * n, [None] * n, [None] * n
+    for i in range(n):
+        values = (c["order_id"][i], c["product_id"][i], c["quantity"][i], c["list_price"][i], c["discount"][i])
+        identity = None if any(v is None for v in values) else _line_identity(*values)
+        q = _int(c["quantity"][i])
+        if c["op"][i] == "insert":
             ok = balance is not None and q is not None and balance >= q
             if ok:
                 balance -= q
                 if identity is not None:
                     accepted[identity] = accepted.get(identity, 0) + 1
-            out["accepted"].append(ok)
-            out["lines_removed"].append(None)
+            verdict[i] = ok
         else:
             removed = 0
             if identity is not None:
                 if identity not in deleted:
                     deleted.add(identity)
-                    removed += 0 if pd.isna(row.stored_count) else int(row.stored_count)
+                    removed += _int(c["stored_count"][i]) or 0
                 removed += accepted.pop(identity, 0)
             if balance is not None and q is not None:
                 balance += removed * q
-            out["accepted"].append(None)
-            out["lines_removed"].append(removed)
-        out["balance_after"].append(balance)
+            removed_out[i] = removed
+        after[i] = balance
     state.update((True, balance, json.dumps(sorted(deleted)), json.dumps(accepted)))
-    frame = pd.DataFrame(out)
-    frame["store_id"] = key[0]
-    frame["product_id"] = key[1]
-    yield frame.astype({"accepted": "boolean", "lines_removed": "Int64", "balance_after": "Int32",
-                        "store_id": "Int64", "product_id": "Int64"})
+    yield pd.DataFrame({
+        "event_id": [int(e) for e in c["event_id"]], "op": c["op"], "accepted": verdict,
+        "lines_removed": removed_out, "balance_after": after,
+        "store_id": [key[0]] * n, "product_id": [key[1]] * n,
+    })

@@ -116,16 +116,20 @@ def _event_effects(stored_ids: DataFrame, events: DataFrame) -> DataFrame:
     })
 
 
-def merge_order_events(orders: DataFrame, order_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None) -> tuple[DataFrame, DataFrame]:
     """Upsert every order event in ``event_id`` order.
 
     Returns ``(merged, deleted_stored_ids)``: the orders present at the end
     with their eight columns, dates parsed, and the ids of stored orders that
-    a delete removed (their lines leave with them).
+    a delete removed (their lines leave with them). With ``persist`` (a
+    function that writes a DataFrame and reads it back), the marked events
+    are materialised once and both results read from them.
     """
     stored = parsed_orders(distinct_orders(orders))
     events = distinct_events(order_events).where(F.col("op").isin("insert", "update", "delete"))
     effects = _event_effects(stored.select("order_id"), events)
+    if persist is not None:
+        effects = persist("event_effects", effects)
 
     per_order = effects.groupBy("order_id").agg(
         F.max_by("exists_after", "event_id").alias("exists_at_end"),

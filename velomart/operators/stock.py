@@ -18,6 +18,8 @@ reach Python: their verdicts follow from set operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,18 +185,28 @@ def apply_stock_batch(stocks: DataFrame, orders: DataFrame, order_events: DataFr
         "store_id", "product_id", (F.col("quantity") - F.coalesce("taken", F.lit(0))).cast("int").alias("quantity"))
 
 
+Persist = Callable[[str, DataFrame], DataFrame]
+
+
+def _keep(persist: Persist | None, name: str, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` through ``persist`` (write and read back) when one is given."""
+    return df if persist is None else persist(name, df)
+
+
 def apply_line_events(
-    lines: DataFrame, orders: DataFrame, order_events: DataFrame, stocks: DataFrame, line_events: DataFrame
+    lines: DataFrame, orders: DataFrame, order_events: DataFrame, stocks: DataFrame, line_events: DataFrame,
+    persist: Persist | None = None,
 ) -> dict[str, DataFrame]:
     """Apply line inserts and deletes in arrival order to the lines and the stock.
 
     Returns ``stocks`` (one row per stock row), ``lines`` (final order lines),
     ``refused`` (refused inserts) and ``accepted`` (accepted inserts that
-    remain), all lazy.
+    remain), all lazy. With ``persist``, the per-event verdicts are written
+    once and every result is derived from the written table.
     """
     keyed = keyed_line_events(order_events, orders, line_events, ops=("insert", "delete"))
     verdicts = allocate(keyed, stocks, lines)
-    facts = keyed.join(verdicts, "event_id")
+    facts = _keep(persist, "verdicts", keyed.join(verdicts, "event_id"))
     stock_after = final_balances(stocks, facts)
     deletes = facts.where(F.col("op") == "delete").select(*LINE_IDENTITY, "event_id")
     inserts = facts.where(F.col("op") == "insert")
@@ -216,7 +228,7 @@ def apply_line_events(
 
 def post_order_items(
     orders: DataFrame, lines: DataFrame, products: DataFrame, stocks: DataFrame,
-    order_events: DataFrame, line_events: DataFrame,
+    order_events: DataFrame, line_events: DataFrame, persist: Persist | None = None,
 ) -> dict[str, DataFrame]:
     """Post line inserts: check references, allocate stock, append, refresh totals.
 
@@ -230,8 +242,9 @@ def post_order_items(
         F.when(F.col("store_id").isNull(), F.lit("unknown_order"))
         .when(F.col("in_catalogue").isNull(), F.lit("unknown_product")),
     )
+    checked = _keep(persist, "checked", checked)
     eligible = checked.where(F.col("reference_problem").isNull()).drop("in_catalogue", "reference_problem")
-    verdicts = eligible.join(allocate(eligible, stocks), "event_id")
+    verdicts = _keep(persist, "verdicts", eligible.join(allocate(eligible, stocks), "event_id"))
     accepted = verdicts.where(F.col("accepted")).select("event_id", *lines.columns)
     refused = checked.where(F.col("reference_problem").isNotNull()).select(
         "event_id", *lines.columns, F.col("reference_problem").alias("reason")

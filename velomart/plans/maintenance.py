@@ -163,7 +163,7 @@ def post_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "post_order_items", out_dir)
     result = stock.post_order_items(shop.orders, shop.lines, shop.products, shop.stocks,
-                                    shop.order_events, shop.line_events)
+                                    shop.order_events, shop.line_events, persist=out.write)
     accepted = out.write("accepted", result["accepted"])
     out.write("refused", result["refused"])
     out.write("stock_levels", result["stocks"])
@@ -178,7 +178,8 @@ def apply_line_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply every line event in order; writes lines, refused inserts, totals and points."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "apply_line_events", out_dir)
-    result = stock.apply_line_events(shop.lines, shop.orders, shop.order_events, shop.stocks, shop.line_events)
+    result = stock.apply_line_events(shop.lines, shop.orders, shop.order_events, shop.stocks, shop.line_events,
+                                     persist=out.write)
     stocks = out.write("stock_levels", result["stocks"])
     out.write("order_lines", result["lines"])
     out.write("refused", result["refused"])
@@ -193,7 +194,7 @@ def merge_order_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert all order events; lines of deleted stored orders leave and restock."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "merge_order_events", out_dir)
-    merged, deleted = orders.merge_order_events(shop.orders, shop.order_events)
+    merged, deleted = orders.merge_order_events(shop.orders, shop.order_events, persist=out.write)
     deleted = out.write("deleted_orders", deleted)
     cascade = deletes.cascade_orders(deleted, shop.orders, shop.lines, shop.stocks)
     out.write("order_lines", cascade["lines"])
