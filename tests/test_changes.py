@@ -104,3 +104,22 @@ def test_delete_then_insert_equal_line(spark):
     # 10 on hand, +1 for the stored line deleted, -1 for the re-insert, +1 when it is deleted again.
     assert stock_map(result["stocks"])[(1, 1)] == 11
     assert result["lines"].where("order_id = 1 AND product_id = 1").count() == 0
+
+
+def test_job_resumes_from_committed_steps(spark, data_root, scratch):
+    import os
+
+    from velomart.plans import maintenance
+    from velomart.plans.output import RunOutput
+    from velomart.sources.tables import load_shop
+
+    folder = os.path.join(data_root, "sf0.001")
+    first = maintenance.apply_line_events(spark, folder, out_dir=os.path.join(scratch, "full"))
+    # A run that stopped after its first step: only the verdicts were committed.
+    partial = os.path.join(scratch, "partial")
+    shop = load_shop(spark, folder)
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    RunOutput(spark, "apply_line_events", partial).write(
+        "verdicts", keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id"))
+    resumed = maintenance.apply_line_events(spark, folder, out_dir=partial)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
