@@ -55,7 +55,7 @@ def test_fold_kernel_matches_model(raw, opening):
             stored_removed.append(None)
             next_delete.append(later[0] if later else None)
     batch = pa.RecordBatch.from_pydict({
-        "store_id": [1] * len(events), "product_id": [1] * len(events),
+        "store_id": [1] * len(events), "product_id": [1] * len(events), "segment": [0] * len(events),
         "event_id": [e[0] for e in events], "op": [e[1] for e in events], "quantity": [e[4] for e in events],
         "opening": [opening] * len(events), "stored_removed": stored_removed, "next_delete": next_delete,
     })
@@ -126,3 +126,21 @@ def test_order_merge_matches_model(spark, raw):
     model = order_events_model(stored, [dict(zip(cols, e)) for e in events])
     got = {r.order_id: (r.order_status, r.shipped_date) for r in merged.collect()}
     assert got == {k: (v["order_status"], v["shipped_date"]) for k, v in model.items()}
+
+
+insert_only = st.tuples(st.sampled_from([1, 2, 3]), st.sampled_from([1, 2]),
+                        st.one_of(st.none(), st.integers(min_value=-2, max_value=7)))
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(insert_only, min_size=1, max_size=40), st.lists(stock_row, max_size=5))
+def test_split_hot_keys_match_model(spark, raw, stocks):
+    """Hot keys folded in parallel segments give the sequential verdicts."""
+    events = [(i + 1, "insert", o, p, q, PRICES[0], D("0.00")) for i, (o, p, q) in enumerate(raw)]
+    shop = _shop(spark, stocks, events, ORDERS)
+    split = stock.HotKeySplit(hot_key_events=2, segment_events=3, max_balance=60)
+    got = {r.event_id: (r.accepted, None, r.stock_after) for r in
+           stock.allocate_stock(shop.stocks, shop.orders, shop.order_events, shop.line_events, split=split).collect()}
+    _, expected, _ = line_events_model(stocks, [], {1: 1, 2: 2, 3: 1}, events)
+    assert got == expected

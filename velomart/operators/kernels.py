@@ -17,7 +17,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the sorted events of each key; state is the current key's balance."""
+    """Fold the sorted events of each key and segment; state is the current balance.
+
+    Rows arrive sorted by ``store_id, product_id, segment, event_id``; a new
+    (key, segment) starts from its row's ``opening``.
+    """
     key = None
     balance = None
     pending: dict[int, int] = {}
@@ -25,11 +29,11 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         cols = batch.to_pydict()
         n = batch.num_rows
         acc, removed_out, after = [None] * n, [None] * n, [None] * n
-        stores, products, ops = cols["store_id"], cols["product_id"], cols["op"]
+        stores, products, segments, ops = cols["store_id"], cols["product_id"], cols["segment"], cols["op"]
         qty, opening, events = cols["quantity"], cols["opening"], cols["event_id"]
         stored_removed, next_delete = cols["stored_removed"], cols["next_delete"]
         for i in range(n):
-            k = (stores[i], products[i])
+            k = (stores[i], products[i], segments[i])
             if k != key:
                 key, balance, pending = k, opening[i], {}
             q = qty[i]
@@ -54,6 +58,57 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def tabulate_segment(pdf):
+    """End balance of one segment of a key's inserts for every possible start balance.
+
+    ``pdf`` holds one (store, product, segment) group: ``event_id, quantity``
+    and ``bound``, the largest balance the segment can start with. Every start
+    balance 0..bound is folded at once as a numpy vector: an insert of q
+    lowers exactly the balances that are at least q.
+    """
+    import numpy as np
+    import pandas as pd
+
+    ordered = pdf.sort_values("event_id", kind="stable")
+    bound = int(ordered["bound"].iloc[0])
+    balances = np.arange(bound + 1, dtype=np.int64)
+    for q in ordered["quantity"].tolist():
+        if q is None or q != q:
+            continue
+        q = int(q)
+        balances = np.where(balances >= q, balances - q, balances)
+    first = ordered.iloc[0]
+    return pd.DataFrame({
+        "store_id": [int(first["store_id"])], "product_id": [int(first["product_id"])],
+        "segment": [int(first["segment"])], "table": [balances.tolist()],
+    })
+
+
+def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Start balance of every segment from the key's opening and the segment tables.
+
+    Rows arrive sorted by ``store_id, product_id, segment``; each segment
+    starts where the table of the one before maps the previous start.
+    """
+    key = None
+    current = None
+    for batch in batches:
+        cols = batch.to_pydict()
+        starts = []
+        for i in range(batch.num_rows):
+            k = (cols["store_id"][i], cols["product_id"][i])
+            if k != key:
+                key, current = k, cols["opening"][i]
+            starts.append(current)
+            current = cols["table"][i][current]
+        yield pa.RecordBatch.from_pydict(
+            {"store_id": cols["store_id"], "product_id": cols["product_id"],
+             "segment": cols["segment"], "start": starts},
+            schema=pa.schema([("store_id", pa.int64()), ("product_id", pa.int64()),
+                              ("segment", pa.int64()), ("start", pa.int64())]),
+        )
+
+
 def _line_identity(order_id, product_id, quantity, price, discount) -> str:
     """Stable text of a line's identity; integer columns may arrive as floats."""
     return "|".join((str(int(order_id)), str(int(product_id)), str(int(quantity)), str(price), str(discount)))

@@ -19,13 +19,14 @@ reach Python: their verdicts follow from set operations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.money import line_amount
 from velomart.operators.common import LINE_IDENTITY, distinct_events, order_directory
-from velomart.operators.kernels import walk_stock_keys
+from velomart.operators.kernels import compose_segments, tabulate_segment, walk_stock_keys
 
 FOLD_OUTPUT = "event_id long, accepted boolean, lines_removed long, balance_after int"
 
@@ -40,20 +41,90 @@ def opening_balances(stocks: DataFrame) -> DataFrame:
     )
 
 
-def fold_stock_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class HotKeySplit:
+    """When and how a hot key's inserts are split into segments folded in parallel.
+
+    A key with more than ``hot_key_events`` events is cut into event-id
+    ranges of about ``segment_events`` events, provided no segment can start
+    with a balance above ``max_balance`` (the opening stock plus all earlier
+    returns); beyond that the key is walked whole.
+    """
+
+    hot_key_events: int = 1_000_000
+    segment_events: int = 200_000
+    max_balance: int = 4096
+
+
+def _segment_starts(events: DataFrame, split: HotKeySplit) -> DataFrame:
+    """Insert events with a ``segment`` and its exact start balance in ``opening``.
+
+    An insert's outcome depends only on the balance before it, so a segment's
+    effect is a function from start balance to end balance. Each hot segment
+    tabulates that function for every start it can have (in parallel, one
+    group per segment); composing the small tables in segment order gives the
+    true start of each segment, and the segments are then folded in parallel.
+    """
+    key = ["store_id", "product_id"]
+    returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
+    stats = events.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_id").alias("first_id"),
+        F.max("event_id").alias("last_id"), F.first("opening").alias("key_opening"),
+        F.sum(returns).alias("returns"),
+    )
+    hot = stats.where(
+        (F.col("events") > split.hot_key_events)
+        & (F.col("key_opening") + F.col("returns") <= split.max_balance)
+    ).select(
+        *key, "first_id",
+        F.ceil((F.col("last_id") - F.col("first_id") + 1)
+               / F.ceil(F.col("events") / F.lit(split.segment_events))).alias("width"),
+    )
+    marked = events.join(hot, key, "left").withColumn(
+        "segment",
+        F.when(F.col("width").isNull(), F.lit(0)).otherwise(
+            F.floor((F.col("event_id") - F.col("first_id")) / F.col("width"))).cast("long"),
+    )
+    hot_events = marked.where(F.col("width").isNotNull())
+    per_segment = hot_events.groupBy(*key, "segment").agg(
+        F.sum(returns).alias("segment_returns"), F.first("opening").alias("key_opening"))
+    earlier = Window.partitionBy(*key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = per_segment.withColumn(
+        "bound", F.col("key_opening") + F.coalesce(F.sum("segment_returns").over(earlier), F.lit(0)))
+    tables = (
+        hot_events.select(*key, "segment", "event_id", "quantity")
+        .join(bounds.select(*key, "segment", "bound", "key_opening"), [*key, "segment"])
+        .groupBy(*key, "segment")
+        .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, table array<long>")
+    )
+    starts = (
+        tables.join(bounds.select(*key, "segment", F.col("key_opening").alias("opening")), [*key, "segment"])
+        .repartition(*key)
+        .sortWithinPartitions(*key, "segment")
+        .mapInArrow(compose_segments, "store_id long, product_id long, segment long, start long")
+    )
+    return marked.join(starts, [*key, "segment"], "left").withColumn(
+        "opening", F.coalesce(F.col("start").cast("int"), F.col("opening"))
+    ).drop("start", "width", "first_id")
+
+
+def fold_stock_events(events: DataFrame, partitions: int | None = None,
+                      split: HotKeySplit | None = None) -> DataFrame:
     """Run the allocation fold over keyed events.
 
     ``events`` columns: ``store_id, product_id, event_id, op, quantity,
     opening, stored_removed, next_delete``. Returns ``event_id, accepted,
-    lines_removed, balance_after`` per event.
+    lines_removed, balance_after`` per event. ``split`` (inserts only) lets
+    hot keys be folded in parallel segments.
     """
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    segmented = _segment_starts(events, split) if split else events.withColumn("segment", F.lit(0).cast("long"))
     ordered = (
-        events.select("store_id", "product_id", "event_id", "op", "quantity",
-                      "opening", "stored_removed", "next_delete")
-        .repartition(n, "store_id", "product_id")
-        .sortWithinPartitions("store_id", "product_id", "event_id")
+        segmented.select("store_id", "product_id", "segment", "event_id", "op", "quantity",
+                         "opening", "stored_removed", "next_delete")
+        .repartition(n, "store_id", "product_id", "segment")
+        .sortWithinPartitions("store_id", "product_id", "segment", "event_id")
     )
     return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
 
@@ -100,11 +171,15 @@ def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -
     )
 
 
-def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None,
+             split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
     """Verdicts for keyed line events: ``event_id, accepted, lines_removed, balance_after``.
 
     Events of keys with a balance go through the fold; the others are refused
-    inserts, or deletes that remove only stored lines.
+    inserts, or deletes that remove only stored lines. Without ``lines``
+    (inserts only), hot keys are split into segments as ``split`` says;
+    with deletes, a key's present lines carry across any segment boundary, so
+    each key is walked whole.
     """
     prepared = _fold_inputs(keyed, stocks, lines)
     with_balance = prepared.where(F.col("opening").isNotNull())
@@ -114,13 +189,14 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
         F.when(F.col("op") == "delete", F.coalesce("stored_removed", F.lit(0))).cast("long").alias("lines_removed"),
         F.lit(None).cast("int").alias("balance_after"),
     )
-    return fold_stock_events(with_balance).unionByName(without)
+    return fold_stock_events(with_balance, split=split if lines is None else None).unionByName(without)
 
 
-def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame) -> DataFrame:
+def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame,
+                   split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
     """Per line insert: ``event_id, store_id, product_id, quantity, accepted, stock_after``."""
     keyed = keyed_line_events(order_events, orders, line_events)
-    verdicts = allocate(keyed, stocks)
+    verdicts = allocate(keyed, stocks, split=split)
     return keyed.join(verdicts, "event_id").select(
         "event_id", "store_id", "product_id", "quantity", "accepted",
         F.col("balance_after").alias("stock_after"),
