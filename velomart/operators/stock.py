@@ -218,21 +218,45 @@ def final_balances(stocks: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def running_demand(keyed: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Per line, the running sum of quantities (nulls as 0) of its key in ``event_id`` order.
+
+    The sum is split over ranges of event ids: a window per (key, range) sums
+    within the range, and a window over the small per-range totals adds what
+    came before, so a hot key's lines spread over many tasks.
+    """
+    key = ["store_id", "product_id"]
+    units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
+    ranged = keyed.withColumn("range_id", F.floor(F.col("event_id") / F.lit(bucket_width)))
+    per_range = ranged.groupBy(*key, "range_id").agg(F.sum(units).alias("range_units"))
+    earlier = Window.partitionBy(*key).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_range.select(
+        *[F.col(k).alias(f"r_{k}") for k in key], F.col("range_id").alias("r_range"),
+        F.coalesce(F.sum("range_units").over(earlier), F.lit(0)).alias("before"),
+    )
+    within = Window.partitionBy(*key, "range_id").orderBy("event_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = ranged.withColumn("within", F.sum(units).over(within)).join(
+        before,
+        F.col("store_id").eqNullSafe(F.col("r_store_id")) & F.col("product_id").eqNullSafe(F.col("r_product_id"))
+        & (F.col("range_id") == F.col("r_range")),
+    )
+    return joined.withColumn("demand", F.col("before") + F.col("within")).drop(
+        "r_store_id", "r_product_id", "r_range", "before", "within", "range_id")
+
+
 def check_stock_batch(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame) -> DataFrame:
     """All-or-nothing check of every line insert as one statement: the failing lines.
 
     Demand is the running sum of quantities (nulls as 0) per key in
-    ``event_id`` order, a window that Spark evaluates per key partition.
+    ``event_id`` order (``running_demand``).
     """
     keyed = keyed_line_events(order_events, orders, line_events)
     key_rows = stocks.groupBy("store_id", "product_id").agg(
         F.count(F.lit(1)).alias("rows"), F.first("quantity").alias("only_quantity"))
-    running = Window.partitionBy("store_id", "product_id").orderBy("event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
     checked = (
-        keyed.withColumn("known_order", F.col("store_id").isNotNull())
+        running_demand(keyed.withColumn("known_order", F.col("store_id").isNotNull()))
         .join(key_rows, ["store_id", "product_id"], "left")
-        .withColumn("demand", F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("long")).over(running))
         .withColumn("on_hand", F.when(F.col("rows") == 1, F.col("only_quantity")))
         .withColumn(
             "reason",
