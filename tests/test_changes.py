@@ -123,3 +123,12 @@ def test_job_resumes_from_committed_steps(spark, data_root, scratch):
         "verdicts", keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id"))
     resumed = maintenance.apply_line_events(spark, folder, out_dir=partial)
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+
+
+def test_append_rows_fills_defaults_and_nulls(spark):
+    from velomart.operators.common import append_rows
+
+    table = spark.createDataFrame([(1, "a", D("5.00"))], "id long, name string, total decimal(18,2)")
+    rows = spark.createDataFrame([(2,)], "id long")
+    got = [tuple(r) for r in append_rows(table, rows, defaults={"total": 0}).orderBy("id").collect()]
+    assert got == [(1, "a", D("5.00")), (2, None, D("0.00"))]

@@ -65,6 +65,22 @@ def order_line_sums(lines: DataFrame) -> DataFrame:
     )
 
 
+def append_rows(table: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Append ``rows`` to ``table`` by column name, as an insert statement does.
+
+    Columns of ``table`` missing from ``rows`` take their value from
+    ``defaults`` when it names one, otherwise null; the result has the
+    table's columns and types.
+    """
+    defaults = defaults or {}
+    filled = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns
+         else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in table.schema.fields
+    ])
+    return table.unionByName(filled)
+
+
 def month_bounds(year: int, month: int):
     """First and last day of a calendar month, as Python dates."""
     import calendar

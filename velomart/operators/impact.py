@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.functions.money import cents
 from velomart.operators.common import LINE_IDENTITY, distinct_orders, events_of, order_line_sums
 from velomart.operators.derived import total_from_sums
 from velomart.operators.sqltext import AMOUNT

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.dates import ORDER_DATE_COLUMNS, parse_date_text
-from velomart.operators.common import created_orders, distinct_events, distinct_orders, events_of
+from velomart.operators.common import append_rows, created_orders, distinct_events, distinct_orders, events_of
 from velomart.operators.derived import order_totals
 from velomart.operators.sqltext import DISTINCT_ORDERS, parsed_date
 
@@ -165,14 +165,12 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
 
 def append_new_orders(orders: DataFrame, lines: DataFrame, order_events: DataFrame) -> DataFrame:
     """Stored orders with their totals, plus orders created by insert events with total 0."""
-    stored = parsed_orders(distinct_orders(orders)).join(order_totals(orders, lines), "order_id")
-    created = created_orders(orders, order_events)
-    appended = parsed_orders(created).withColumn(
-        "shipped_date", insert_rule(F.col("order_status"), F.col("shipped_date"), F.col("required_date"))
-    ).withColumn("total_amount", F.lit(0).cast("decimal(18,2)"))
     columns = ("order_id", "customer_id", "order_status", "order_date", "required_date",
                "shipped_date", "total_amount", "staff_id", "store_id")
-    return stored.select(*columns).unionByName(appended.select(*columns))
+    stored = parsed_orders(distinct_orders(orders)).join(order_totals(orders, lines), "order_id")
+    created = parsed_orders(created_orders(orders, order_events)).withColumn(
+        "shipped_date", insert_rule(F.col("order_status"), F.col("shipped_date"), F.col("required_date")))
+    return append_rows(stored.select(*columns), created, defaults={"total_amount": 0})
 
 
 NEW_ORDERS_AFTER_INSERT_RULE_SQL = f"""

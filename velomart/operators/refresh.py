@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions.money import cents, line_amount
-from velomart.operators.common import created_orders, distinct_orders, events_of, order_directory, order_line_sums
+from velomart.operators.common import created_orders, events_of, order_directory, order_line_sums
 from velomart.operators.derived import order_totals, points_for
 
 

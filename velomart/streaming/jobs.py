@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions.dates import parse_date_text
 from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
-from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory, order_line_sums
+from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory
 from velomart.operators.kernels import order_state_step, stock_ledger_step
 from velomart.operators.stock import opening_balances
 from velomart.sources.tables import load_shop
