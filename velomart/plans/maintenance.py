@@ -12,14 +12,17 @@ from velomart.sources.tables import load_shop, read_table
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated primary key values, and repeated stock keys."""
     return checks.check_primary_keys(load_shop(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference values with no parent row, per declared reference."""
     return checks.check_foreign_keys(load_shop(spark, data_dir))
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null required columns and over-long texts, per table and column."""
     return checks.check_columns(load_shop(spark, data_dir))
 
 
@@ -49,59 +52,71 @@ def ingest_change_feeds(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the three feeds that arrive after events with a later time, and how late."""
     return feeds.all_late_events({name: read_table(spark, data_dir, name) for name in feeds.FEEDS})
 
 
 def customer_deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and units each customer deletion request would remove."""
     shop = load_shop(spark, data_dir)
     return impact.customer_deletion_impact(shop.customer_deletions, shop.customers, shop.orders, shop.lines)
 
 
 def stale_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total no longer matches their lines after line deletes."""
     shop = load_shop(spark, data_dir)
     return impact.stale_order_totals(shop.orders, shop.lines, shop.line_events)
 
 
 def staff_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, last manager and end of every employee's chain of managers."""
     return staff.staff_reporting_chain(load_shop(spark, data_dir).staff)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store and order month."""
     return sketches.approx_distinct_customers(load_shop(spark, data_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of order value per store."""
     shop = load_shop(spark, data_dir)
     return sketches.approx_order_value_quantiles(shop.orders, shop.lines)
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least one percent of all units sold, with their share."""
     return sketches.heavy_hitter_products(load_shop(spark, data_dir).lines)
 
 
 def normalize_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order insert events with dates parsed and the insert rule applied."""
     return orders.normalize_new_orders(load_shop(spark, data_dir).order_events)
 
 
 def apply_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status and ship date of every stored order after all ship-date updates."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "apply_order_updates", out_dir)
     return out.write("orders", orders.apply_order_updates(shop.orders, shop.order_events))
 
 
 def append_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored orders with totals plus orders created by insert events (total 0)."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "append_new_orders", out_dir)
     return out.write("orders", orders.append_new_orders(shop.orders, shop.lines, shop.order_events))
 
 
 def refresh_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order totals after new lines, touched orders recomputed from all their lines."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "refresh_order_totals", out_dir)
     return out.write("orders", refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, shop.line_events))
 
 
 def refresh_loyalty_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loyalty points after new lines, touched customers recomputed from their history."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "refresh_loyalty_points", out_dir)
     return out.write("customers", refresh.refresh_loyalty_points(
@@ -132,6 +147,7 @@ def check_stock_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def delete_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stock after deleting the lines named by delete events; writes the remaining lines."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "delete_order_items", out_dir)
     result = deletes.delete_order_items(shop.lines, shop.orders, shop.stocks, shop.line_events)
@@ -140,6 +156,7 @@ def delete_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def delete_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stock after deleting the orders named by delete events and their lines."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "delete_orders", out_dir)
     result = deletes.delete_orders(shop.orders, shop.lines, shop.stocks, shop.order_events)
@@ -149,6 +166,7 @@ def delete_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def delete_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stock after deleting requested customers with their orders and lines."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "delete_customers", out_dir)
     result = deletes.delete_customers(shop.customers, shop.orders, shop.lines, shop.stocks, shop.customer_deletions)

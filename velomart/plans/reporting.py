@@ -11,6 +11,7 @@ from velomart.sources.tables import load_shop
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2016, 1, 3)) -> DataFrame:
+    """Revenue of every order shipped on ``day``, any status; one row, null when nothing shipped."""
     shop = load_shop(spark, data_dir)
     return reports.daily_revenue(shop.orders, shop.lines, day)
 
@@ -19,11 +20,13 @@ def product_sales_report(
     spark: SparkSession, data_dir: str,
     start: dt.date = dt.date(2016, 1, 1), end: dt.date = dt.date(2016, 6, 1),
 ) -> DataFrame:
+    """Units, sales and share of the range's sales per product, orders placed ``start``..``end``."""
     shop = load_shop(spark, data_dir)
     return reports.product_sales_report(shop.orders, shop.lines, shop.products, start, end)
 
 
 def store_monthly_revenue(spark: SparkSession, data_dir: str, store_id: int = 3) -> DataFrame:
+    """One store's status-4 revenue per ship month with the previous month and the change."""
     shop = load_shop(spark, data_dir)
     return reports.store_monthly_revenue(shop.orders, shop.lines, store_id)
 
@@ -31,88 +34,106 @@ def store_monthly_revenue(spark: SparkSession, data_dir: str, store_id: int = 3)
 def best_selling_products(
     spark: SparkSession, data_dir: str, store_id: int = 1, month: int = 6, year: int = 2016
 ) -> DataFrame:
+    """Top five products by units at one store in one calendar month of order dates."""
     shop = load_shop(spark, data_dir)
     return reports.best_selling_products(shop.orders, shop.lines, shop.products, store_id, month, year)
 
 
 def store_profile(spark: SparkSession, data_dir: str, store_id: int = 1) -> DataFrame:
+    """The stored row of one store."""
     return reports.store_profile(load_shop(spark, data_dir).stores, store_id)
 
 
 def store_stock_by_category(spark: SparkSession, data_dir: str, store_id: int = 1) -> DataFrame:
+    """Units on hand at one store per exact category name."""
     shop = load_shop(spark, data_dir)
     return reports.store_stock_by_category(shop.stocks, shop.products, shop.categories, store_id)
 
 
 def order_status_count(spark: SparkSession, data_dir: str, store_id: int = 1, status: int = 4) -> DataFrame:
+    """Number of orders of one store with one status; no row when there are none."""
     return reports.order_status_count(load_shop(spark, data_dir).orders, store_id, status)
 
 
 def customer_orders(spark: SparkSession, data_dir: str, customer_id: int = 123) -> DataFrame:
+    """All order headers of one customer, dates parsed."""
     return reports.customer_orders(load_shop(spark, data_dir).orders, customer_id)
 
 
 def top_customers_of_month(
     spark: SparkSession, data_dir: str, day: dt.date = dt.date(2016, 1, 29), limit: int = 5
 ) -> DataFrame:
+    """Top ``limit`` spenders among orders placed in the month of ``day``, with their names."""
     shop = load_shop(spark, data_dir)
     return reports.top_customers_of_month(shop.orders, shop.lines, shop.customers, day, limit)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's total from its lines, as the backfill of the total column sets it."""
     shop = load_shop(spark, data_dir)
     return derived.order_totals(shop.orders, shop.lines)
 
 
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's loyalty points from lifetime spend."""
     shop = load_shop(spark, data_dir)
     return derived.loyalty_points(shop.customers, shop.orders, shop.lines)
 
 
 def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped revenue for every ship date in one pass."""
     shop = load_shop(spark, data_dir)
     return history.daily_revenue_series(shop.orders, shop.lines)
 
 
 def store_monthly_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's shipped revenue per ship month with month-over-month change."""
     shop = load_shop(spark, data_dir)
     return history.store_monthly_revenue_all(shop.orders, shop.lines)
 
 
 def best_sellers_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five products by units for every store and order month."""
     shop = load_shop(spark, data_dir)
     return history.best_sellers_by_store_month(shop.orders, shop.lines, shop.products)
 
 
 def stock_by_category_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on hand per store and exact category name."""
     shop = load_shop(spark, data_dir)
     return history.stock_by_category_all_stores(shop.stocks, shop.products, shop.categories)
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders per (store, status) pair."""
     return history.order_status_counts(load_shop(spark, data_dir).orders)
 
 
 def top_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five top spending customers of every order month."""
     shop = load_shop(spark, data_dir)
     return history.top_customers_by_month(shop.orders, shop.lines, shop.customers)
 
 
 def monthly_product_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, sales and share of the month's sales per product and order month."""
     shop = load_shop(spark, data_dir)
     return history.monthly_product_sales_share(shop.orders, shop.lines, shop.products)
 
 
 def category_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and sales per exact category name and order month."""
     shop = load_shop(spark, data_dir)
     return history.category_sales_by_month(shop.orders, shop.lines, shop.products, shop.categories)
 
 
 def category_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold over all time against units on hand, per store and category name."""
     shop = load_shop(spark, data_dir)
     return history.category_sell_through(shop.orders, shop.lines, shop.stocks, shop.products, shop.categories)
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: order count, lifetime spend, first and last order dates."""
     shop = load_shop(spark, data_dir)
     return history.customer_spend_summary(shop.customers, shop.orders, shop.lines)
