@@ -56,30 +56,35 @@ class HotKeySplit:
     max_balance: int = 4096
 
 
-def _segment_starts(events: DataFrame, split: HotKeySplit) -> DataFrame:
-    """Insert events with a ``segment`` and its exact start balance in ``opening``.
-
-    An insert's outcome depends only on the balance before it, so a segment's
-    effect is a function from start balance to end balance. Each hot segment
-    tabulates that function for every start it can have (in parallel, one
-    group per segment); composing the small tables in segment order gives the
-    true start of each segment, and the segments are then folded in parallel.
-    """
-    key = ["store_id", "product_id"]
+def _hot_keys(events: DataFrame, split: HotKeySplit) -> DataFrame:
+    """Keys to split, one row each: ``store_id, product_id, first_id, width``."""
     returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
-    stats = events.groupBy(*key).agg(
+    stats = events.groupBy("store_id", "product_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("event_id").alias("first_id"),
         F.max("event_id").alias("last_id"), F.first("opening").alias("key_opening"),
         F.sum(returns).alias("returns"),
     )
-    hot = stats.where(
+    return stats.where(
         (F.col("events") > split.hot_key_events)
         & (F.col("key_opening") + F.col("returns") <= split.max_balance)
     ).select(
-        *key, "first_id",
+        "store_id", "product_id", "first_id",
         F.ceil((F.col("last_id") - F.col("first_id") + 1)
                / F.ceil(F.col("events") / F.lit(split.segment_events))).alias("width"),
     )
+
+
+def _segment_starts(events: DataFrame, hot: DataFrame) -> DataFrame:
+    """Insert events with a ``segment`` and its exact start balance in ``opening``.
+
+    An insert's outcome depends only on the balance before it, so a segment's
+    effect is a function from start balance to end balance. Each hot segment
+    tabulates that function for every start it can have (in parallel, one
+    group per segment); composing the small tables in segment order gives the
+    true start of each segment, and the segments are then folded in parallel.
+    """
+    key = ["store_id", "product_id"]
+    returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
     marked = events.join(hot, key, "left").withColumn(
         "segment",
         F.when(F.col("width").isNull(), F.lit(0)).otherwise(
@@ -115,11 +120,16 @@ def fold_stock_events(events: DataFrame, partitions: int | None = None,
     ``events`` columns: ``store_id, product_id, event_id, op, quantity,
     opening, stored_removed, next_delete``. Returns ``event_id, accepted,
     lines_removed, balance_after`` per event. ``split`` (inserts only) lets
-    hot keys be folded in parallel segments.
+    hot keys be folded in parallel segments; the small table of hot keys is
+    checked first, and without hot keys the fold runs unsegmented.
     """
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segmented = _segment_starts(events, split) if split else events.withColumn("segment", F.lit(0).cast("long"))
+    hot = _hot_keys(events, split) if split else None
+    if hot is not None and not hot.isEmpty():
+        segmented = _segment_starts(events, hot)
+    else:
+        segmented = events.withColumn("segment", F.lit(0).cast("long"))
     ordered = (
         segmented.select("store_id", "product_id", "segment", "event_id", "op", "quantity",
                          "opening", "stored_removed", "next_delete")
