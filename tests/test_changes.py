@@ -132,3 +132,18 @@ def test_append_rows_fills_defaults_and_nulls(spark):
     rows = spark.createDataFrame([(2,)], "id long")
     got = [tuple(r) for r in append_rows(table, rows, defaults={"total": 0}).orderBy("id").collect()]
     assert got == [(1, "a", D("5.00")), (2, None, D("0.00"))]
+
+
+def test_post_order_items_checks_references_first(spark):
+    from tests.shop_fixture import STOCKS, frame
+
+    # Product 9 has stock at store 1 but no catalogue row; order 77 does not exist.
+    shop = build_shop(spark, line_events=[line_insert(1, 1, 9, 1), line_insert(2, 77, 1, 1),
+                                          line_insert(3, 1, 1, 4, D("2.00")), line_insert(4, 1, 1, 7)],
+                      stocks=frame(spark, "stock_levels", STOCKS + [(1, 9, 5)]))
+    result = stock.post_order_items(shop.orders, shop.lines, shop.products, shop.stocks,
+                                    shop.order_events, shop.line_events)
+    assert {r.event_id: r.reason for r in result["refused"].collect()} == {
+        1: "unknown_product", 2: "unknown_order", 4: "stock"}
+    assert {r.order_id: r.total_amount for r in result["totals"].collect()} == {1: D("26.09")}
+    assert stock_map(result["stocks"])[(1, 1)] == 6

@@ -92,3 +92,36 @@ SELECT start.order_id,
        CASE WHEN start.order_id IN (SELECT order_id FROM touched) THEN fresh.t ELSE start.total_amount END AS total_amount
 FROM start LEFT JOIN fresh USING (order_id)
 """
+
+LOYALTY_POINTS_AFTER_NEW_LINES_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id FROM shop_orders
+  UNION ALL
+  SELECT order_id, customer_id FROM (
+    SELECT order_id, customer_id, row_number() OVER (PARTITION BY order_id ORDER BY event_id) AS rn
+    FROM order_events WHERE op = 'insert' AND order_id NOT IN (SELECT order_id FROM shop_orders)
+  ) WHERE rn = 1
+),
+ins AS (SELECT DISTINCT event_id, order_id, product_id, quantity, list_price, discount
+        FROM line_events WHERE op = 'insert'),
+touched AS (SELECT DISTINCT d.customer_id FROM ins JOIN d USING (order_id)),
+stored AS (
+  SELECT d.customer_id, sum(s.spend) AS spend FROM (
+    SELECT order_id, sum(quantity * list_price * (1 - discount)) AS spend FROM order_lines GROUP BY order_id
+  ) s JOIN d USING (order_id) GROUP BY d.customer_id
+),
+everything AS (
+  SELECT d.customer_id, sum(s.spend) AS spend FROM (
+    SELECT order_id, sum(quantity * list_price * (1 - discount)) AS spend FROM (
+      SELECT order_id, quantity, list_price, discount FROM order_lines
+      UNION ALL SELECT order_id, quantity, list_price, discount FROM ins
+    ) GROUP BY order_id
+  ) s JOIN d USING (order_id) GROUP BY d.customer_id
+)
+SELECT k.customer_id,
+       CASE WHEN k.customer_id IN (SELECT customer_id FROM touched)
+            THEN round_even(round(e.spend * 0.1, 2), 0)
+            WHEN st.customer_id IS NULL THEN 0
+            ELSE round_even(round(st.spend * 0.1, 2), 0) END::DECIMAL(18,2) AS loyalty_point
+FROM shop_customers k LEFT JOIN stored st USING (customer_id) LEFT JOIN everything e USING (customer_id)
+"""

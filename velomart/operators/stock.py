@@ -375,3 +375,33 @@ def post_order_items(
         "stocks": final_balances(stocks, verdicts),
         "lines": all_lines,
     }
+
+
+STOCK_BATCH_FAILURES_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, store_id FROM shop_orders
+  UNION ALL
+  SELECT order_id, store_id FROM (
+    SELECT order_id, store_id, row_number() OVER (PARTITION BY order_id ORDER BY event_id) AS rn
+    FROM order_events WHERE op = 'insert' AND order_id NOT IN (SELECT order_id FROM shop_orders)
+  ) WHERE rn = 1
+),
+ins AS (SELECT DISTINCT event_id, order_id, product_id, quantity FROM line_events WHERE op = 'insert'),
+k AS (SELECT ins.*, d.store_id FROM ins LEFT JOIN d USING (order_id)),
+s AS (SELECT store_id, product_id, count(*) AS n, min(quantity) AS q FROM stock_levels GROUP BY 1, 2),
+c AS (
+  SELECT k.event_id, k.store_id, k.product_id, k.quantity,
+         sum(coalesce(k.quantity, 0)) OVER (PARTITION BY k.store_id, k.product_id ORDER BY k.event_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS demand,
+         CASE WHEN s.n = 1 THEN s.q END::INT AS on_hand,
+         CASE WHEN k.store_id IS NULL THEN 'unknown_order'
+              WHEN k.quantity IS NULL THEN 'null_quantity'
+              WHEN s.n IS NULL THEN 'no_stock'
+              WHEN s.n > 1 THEN 'several_rows'
+              WHEN s.q IS NULL THEN 'null_stock' END AS pre_reason
+  FROM k LEFT JOIN s ON s.store_id = k.store_id AND s.product_id = k.product_id
+)
+SELECT event_id, store_id, product_id, quantity, demand, on_hand,
+       coalesce(pre_reason, CASE WHEN demand > on_hand THEN 'short' END) AS reason
+FROM c WHERE coalesce(pre_reason, CASE WHEN demand > on_hand THEN 'short' END) IS NOT NULL
+"""
