@@ -110,8 +110,9 @@ def top_customers_by_month(
 def monthly_product_sales_share(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units, sales and share of the month's sales per catalogue product and order month.
 
-    The month totals are an aggregate of the per-product aggregate (one row
-    per month), joined back on the month.
+    The month total is a window sum over the month's per-product rows (at
+    most one per catalogue product), partitioned by month, so the lines are
+    read once.
     """
     placed = _placed_by_month(orders)
     per = (
@@ -121,8 +122,8 @@ def monthly_product_sales_share(orders: DataFrame, lines: DataFrame, products: D
         .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("exact"))
         .join(products.select("product_id"), "product_id", "left_semi")
     )
-    month_total = per.groupBy("month_label").agg(F.sum("exact").alias("month_exact"))
-    return per.join(month_total, "month_label").select(
+    month_total = F.sum("exact").over(Window.partitionBy("month_label"))
+    return per.withColumn("month_exact", month_total).select(
         F.col("month_label").alias("month"),
         "product_id",
         F.col("units").cast("bigint").alias("total_quantity_sold"),

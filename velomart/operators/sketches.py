@@ -7,7 +7,7 @@ costs no more than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.dates import parse_date_text
@@ -51,13 +51,14 @@ def heavy_hitter_products(lines: DataFrame, min_share: float = 1.0) -> DataFrame
     """Products with at least ``min_share`` percent of all units sold, with their share.
 
     Units per product are an exact grouped sum with map-side combining; the
-    grand total is a scalar subquery over those sums.
+    grand total is a window sum over those per-product rows (one per product),
+    so the lines are read once.
     """
     units = (
         lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )
-    total = units.agg(F.sum("units")).scalar()
+    total = F.sum("units").over(Window.partitionBy())
     share = F.try_divide(F.col("units") * F.lit(100.0), total.cast("double"))
     return units.select("product_id", share.alias("share")).where(F.col("share") >= min_share)
