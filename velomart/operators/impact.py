@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.operators.common import LINE_IDENTITY, distinct_orders, events_of, order_line_sums
-from velomart.operators.derived import total_from_sums
+from velomart.functions.money import cents, line_amount
+from velomart.operators.common import LINE_IDENTITY, distinct_orders, events_of
 from velomart.operators.sqltext import AMOUNT
 
 
@@ -53,19 +53,36 @@ def removed_by_deletes(lines: DataFrame, line_events: DataFrame) -> DataFrame:
 
 
 def stale_order_totals(orders: DataFrame, lines: DataFrame, line_events: DataFrame) -> DataFrame:
-    """Orders whose stored total differs from the total over the lines left after deletes."""
-    deletes = events_of(line_events, "delete").select(*LINE_IDENTITY).distinct()
-    touched = removed_by_deletes(lines, line_events).select("order_id").distinct()
-    ids = distinct_orders(orders.select("order_id")).join(touched, "order_id", "left_semi")
-    their_lines = lines.join(touched, "order_id", "left_semi")
-    remaining = their_lines.join(deletes, list(LINE_IDENTITY), "left_anti")
-    stored = ids.join(order_line_sums(their_lines), "order_id", "left").select(
-        "order_id", total_from_sums().alias("stored_total"))
-    fresh = ids.join(order_line_sums(remaining), "order_id", "left").select(
-        "order_id", total_from_sums().alias("fresh_total"))
-    return stored.join(fresh, "order_id").where(
-        ~F.col("stored_total").eqNullSafe(F.col("fresh_total"))
+    """Orders whose stored total differs from the total over the lines left after deletes.
+
+    One pass over the lines: each line is flagged by a left join with the
+    distinct delete identities, and one aggregate per order sums all lines
+    (the stored total) and the unflagged ones (the fresh total).
+    """
+    deletes = (
+        events_of(line_events, "delete").select(*LINE_IDENTITY).distinct()
+        .withColumn("deleted", F.lit(True))
+    )
+    kept = F.col("deleted").isNull()
+    per_order = (
+        lines.join(deletes, list(LINE_IDENTITY), "left")
+        .withColumn("amount", line_amount())
+        .groupBy("order_id")
+        .agg(
+            F.sum("amount").alias("stored_spend"),
+            F.sum(F.when(kept, F.col("amount"))).alias("fresh_spend"),
+            F.count_if(kept).alias("fresh_lines"),
+            F.bool_or(~kept).alias("touched"),
+        )
+        .where(F.col("touched"))
+        .join(orders.select("order_id"), "order_id", "left_semi")
     )
+    zero = F.lit(0).cast("decimal(18,2)")
+    return per_order.select(
+        "order_id",
+        cents(F.col("stored_spend")).alias("stored_total"),
+        F.when(F.col("fresh_lines") == 0, zero).otherwise(cents(F.col("fresh_spend"))).alias("fresh_total"),
+    ).where(~F.col("stored_total").eqNullSafe(F.col("fresh_total")))
 
 
 CUSTOMER_DELETION_IMPACT_SQL = """
