@@ -144,3 +144,22 @@ def test_split_hot_keys_match_model(spark, raw, stocks):
            stock.allocate_stock(shop.stocks, shop.orders, shop.order_events, shop.line_events, split=split).collect()}
     _, expected, _ = line_events_model(stocks, [], {1: 1, 2: 2, 3: 1}, events)
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(order_event, max_size=20))
+def test_order_updates_match_model(spark, raw):
+    """Ship-date updates alone, applied in order, equal the sequential model."""
+    events = [(i + 1, T0, op, o, 5, s, "2016-01-05", "2016-01-06", shipped, 1, 2)
+              for i, (op, o, s, shipped) in enumerate(raw)]
+    shop = _shop(spark, [], [], ORDERS, events)
+    got = {r.order_id: (r.order_status, r.shipped_date)
+           for r in order_rules.apply_order_updates(shop.orders, shop.order_events).collect()}
+    stored = {o[0]: {"order_status": o[2], "shipped_date": None if o[5] is None else dt.date(2016, 1, 2), "store_id": o[7]}
+              for o in ORDERS}
+    cols = ["event_id", "event_time", "op", "order_id", "customer_id", "order_status", "order_date",
+            "required_date", "shipped_date", "staff_id", "store_id"]
+    updates = [dict(zip(cols, e)) for e in events if e[2] == "update"]
+    model = order_events_model(stored, updates, apply_deletes=False)
+    assert got == {k: (v["order_status"], v["shipped_date"]) for k, v in model.items()}

@@ -209,3 +209,13 @@ SELECT order_id, customer_id, order_status,
        0::DECIMAL(18,2), staff_id, store_id
 FROM ins
 """
+
+LOADED_ORDERS_WITH_TOTALS_SQL = f"""
+WITH o AS ({DISTINCT_ORDERS}),
+s AS (SELECT order_id, sum(quantity * list_price * (1 - discount)) AS spend, count(*) AS n
+      FROM order_lines GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_status, o.order_date, o.required_date, o.shipped_date,
+       CASE WHEN s.n IS NULL THEN 0 ELSE round(s.spend, 2) END::DECIMAL(18,2) AS total_amount,
+       o.staff_id, o.store_id
+FROM o LEFT JOIN s USING (order_id)
+"""
