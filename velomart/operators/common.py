@@ -81,6 +81,23 @@ def append_rows(table: DataFrame, rows: DataFrame, defaults: dict | None = None)
     return table.unionByName(filled)
 
 
+def id_range_width(df: DataFrame, column: str, rows_per_range: int) -> F.Column:
+    """Width of ``column`` value ranges that hold about ``rows_per_range`` rows each.
+
+    Computed from the column's minimum, maximum and count in one scalar
+    subquery, so the number of ranges follows the data size and not the
+    spacing of the ids.
+    """
+    stats = df.agg(
+        F.greatest(
+            F.lit(1),
+            F.ceil((F.max(column) - F.min(column) + 1)
+                   / F.greatest(F.lit(1), F.ceil(F.count(column) / F.lit(rows_per_range)))),
+        ).cast("long")
+    )
+    return stats.scalar()
+
+
 def month_bounds(year: int, month: int):
     """First and last day of a calendar month, as Python dates."""
     import calendar

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velomart.operators.common import distinct_events
+from velomart.operators.common import distinct_events, id_range_width
 
 FEEDS = ("order_events", "line_events", "customer_deletions")
 
@@ -80,17 +80,19 @@ def ingest_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [feed_summary(name, df) for name, df in feeds.items()])
 
 
-def late_events(feed: str, events: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def late_events(feed: str, events: DataFrame, bucket_width: int | None = None,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Events whose time is earlier than the latest time among smaller event ids.
 
     The running maximum is computed as a two-level prefix: the maximum of each
     ``event_id`` range (one small row per range), a running maximum over those
     range rows, and a running maximum within each range. No step puts the
-    whole feed in one partition.
+    whole feed in one partition. The range width follows the data (about
+    ``rows_per_bucket`` events per range) unless ``bucket_width`` is given.
     """
-    ev = distinct_events(events.select("event_id", "event_time")).withColumn(
-        "bucket", F.floor(F.col("event_id") / F.lit(bucket_width))
-    )
+    ev = distinct_events(events.select("event_id", "event_time"))
+    width = F.lit(bucket_width) if bucket_width else id_range_width(ev, "event_id", rows_per_bucket)
+    ev = ev.withColumn("bucket", F.floor(F.col("event_id") / width))
     per_bucket = ev.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     earlier_buckets = per_bucket.select(
         "bucket",

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.money import line_amount
-from velomart.operators.common import LINE_IDENTITY, distinct_events, order_directory
+from velomart.operators.common import LINE_IDENTITY, distinct_events, id_range_width, order_directory
 from velomart.operators.kernels import compose_segments, tabulate_segment, walk_stock_keys
 
 FOLD_OUTPUT = "event_id long, accepted boolean, lines_removed long, balance_after int"
@@ -228,16 +228,20 @@ def final_balances(stocks: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def running_demand(keyed: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def running_demand(keyed: DataFrame, bucket_width: int | None = None,
+                   rows_per_range: int = 1_000_000) -> DataFrame:
     """Per line, the running sum of quantities (nulls as 0) of its key in ``event_id`` order.
 
     The sum is split over ranges of event ids: a window per (key, range) sums
     within the range, and a window over the small per-range totals adds what
-    came before, so a hot key's lines spread over many tasks.
+    came before, so a hot key's lines spread over many tasks. Ranges hold
+    about ``rows_per_range`` lines of all keys (or span ``bucket_width``
+    ids), so no key has more ranges than the whole batch.
     """
     key = ["store_id", "product_id"]
     units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
-    ranged = keyed.withColumn("range_id", F.floor(F.col("event_id") / F.lit(bucket_width)))
+    width = F.lit(bucket_width) if bucket_width else id_range_width(keyed, "event_id", rows_per_range)
+    ranged = keyed.withColumn("range_id", F.floor(F.col("event_id") / width))
     per_range = ranged.groupBy(*key, "range_id").agg(F.sum(units).alias("range_units"))
     earlier = Window.partitionBy(*key).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     before = per_range.select(
