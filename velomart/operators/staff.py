@@ -50,3 +50,25 @@ def staff_reporting_chain(staff: DataFrame, max_steps: int | None = None) -> Dat
         if walk.isEmpty():
             break
     return done.select("staff_id", F.col("depth").cast("int").alias("depth"), "top_id", "chain_end")
+
+
+STAFF_REPORTING_CHAINS_SQL = """
+WITH RECURSIVE walk(staff_id, reached, depth, visited) AS (
+  SELECT staff_id, staff_id, 0, [staff_id] FROM shop_staff
+  UNION ALL
+  SELECT w.staff_id, m.manager_id, w.depth + 1, list_append(w.visited, m.manager_id)
+  FROM walk w JOIN shop_staff m ON m.staff_id = w.reached
+  WHERE m.manager_id IS NOT NULL
+    AND m.manager_id IN (SELECT staff_id FROM shop_staff)
+    AND NOT list_contains(w.visited, m.manager_id)
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY depth DESC) AS rn FROM walk)
+  WHERE rn = 1
+)
+SELECT last.staff_id, last.depth::INT AS depth, last.reached AS top_id,
+       CASE WHEN m.manager_id IS NULL THEN 'top'
+            WHEN m.manager_id NOT IN (SELECT staff_id FROM shop_staff) THEN 'broken'
+            ELSE 'cycle' END AS chain_end
+FROM last JOIN shop_staff m ON m.staff_id = last.reached
+"""
