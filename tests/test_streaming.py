@@ -79,3 +79,20 @@ def test_customer_deletion_stream_equals_batch(spark, data_root, scratch):
     left = jobs.remaining_after_deletions(spark, data_dir, os.path.join(scratch, "out"))
     assert left["orders"].count() == batch["orders"].count()
     assert left["lines"].count() == batch["lines"].count()
+
+
+def test_order_status_counts_resume_equals_batch_merge(spark, data_root, scratch):
+    from velomart.operators import orders as order_rules
+
+    data_dir = os.path.join(data_root, "odd")
+    parts = _split_feed(spark, data_dir, "order_events", os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    _stage(parts, landing, 1)
+    jobs.stream_order_status_counts(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
+    _stage(parts, landing, 3)
+    counts = jobs.stream_order_status_counts(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
+    shop = load_shop(spark, data_dir)
+    merged, _ = order_rules.merge_order_events(shop.orders, shop.order_events)
+    expected = merged.groupBy("store_id", "order_status").count()
+    assert sorted(map(tuple, counts.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
