@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import near_copies, passages
+from velomart.llm import near_copies, packing, passages
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,12 @@ def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of distinct shingles and the near-copy group it belongs to."""
     return near_copies.near_copy_groups(table(spark, data_dir, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"), path, length=2048, end_id=1)
+    return pieces.select(
+        F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
