@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import near_copies, packing, passages
+from velomart.llm import language_id, near_copies, packing, passages
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; ``held_out`` marks the others."""
+    docs = table(spark, data_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language_id.train(docs.where("NOT held_out"))
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_share").alias("score"))
