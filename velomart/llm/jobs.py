@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import language_id, near_copies, packing, passages
+from velomart.llm import hash_forest, language_id, max_score, near_copies, packing, passages
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where("NOT held_out"))
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_share").alias("score"))
+
+
+def exact_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest whole-number inner products of every fiftieth vector with all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return max_score.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5).withColumnRenamed("id", "vec_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest neighbours that the hash forest finds for every twentieth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).withColumnRenamed("id", "vec_id")
