@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import hash_forest, language_id, max_score, near_copies, packing, passages
+from velomart.llm import hash_forest, language_id, max_score, near_copies, packing, passages, pieces
+from velomart.llm.components import write_step
+from velomart.session import run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbours that the hash forest finds for every twentieth vector."""
     vectors = table(spark, data_dir, "embeddings")
     return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).withColumnRenamed("id", "vec_id")
+
+
+def encoded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every conversation turn, and whether decoding them gives the turn back exactly."""
+    vocabulary = pieces.Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    turns = table(spark, data_dir, "conversations").select("conv_id", "turn", "text")
+    encoded = write_step(pieces.encode(turns, vocabulary), run_dir(spark, "encoded-conversations"), "encoded")
+    return encoded.join(pieces.decode(encoded, vocabulary), "row").select(
+        "conv_id", "turn", F.size("ids").alias("n_tokens"), "ids",
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
