@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import hash_forest, language_id, max_score, near_copies, packing, passages, pieces
+from velomart.llm import hash_forest, language_id, license_scan, max_score, near_copies, packing, passages, pieces, url_filter, warc
 from velomart.llm.components import write_step
 from velomart.session import run_dir
 
@@ -66,3 +66,26 @@ def encoded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.join(pieces.decode(encoded, vocabulary), "row").select(
         "conv_id", "turn", F.size("ids").alias("n_tokens"), "ids",
         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    return url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), model).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the web archive holds for each page, after writing the archive and reading it back."""
+    folder = run_dir(spark, "archives")
+    index = warc.write_archives(table(spark, data_dir, "pages"), folder)
+    return warc.read_records(index, folder).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notice it carries."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents")).select(
+        F.col("doc").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"),
+        F.col("first_phrase").alias("first_word"), F.col("last_phrase").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
