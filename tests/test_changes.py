@@ -147,3 +147,12 @@ def test_post_order_items_checks_references_first(spark):
         1: "unknown_product", 2: "unknown_order", 4: "stock"}
     assert {r.order_id: r.total_amount for r in result["totals"].collect()} == {1: D("26.09")}
     assert stock_map(result["stocks"])[(1, 1)] == 6
+
+
+def test_created_order_without_a_store_is_known(spark):
+    shop = build_shop(spark, order_events=[order_event(1, "insert", 50, status=1, store_id=None)],
+                      line_events=[line_insert(1, 50, 1, 1), line_insert(2, 50, 1, None), line_insert(3, 77, 1, 1)])
+    failures = stock.check_stock_batch(shop.stocks, shop.orders, shop.order_events, shop.line_events)
+    assert {r.event_id: r.reason for r in failures.collect()} == {1: "no_stock", 2: "null_quantity", 3: "unknown_order"}
+    posted = stock.post_order_items(shop.orders, shop.lines, shop.products, shop.stocks, shop.order_events, shop.line_events)
+    assert {r.event_id: r.reason for r in posted["refused"].collect()} == {1: "stock", 2: "stock", 3: "unknown_order"}

@@ -34,13 +34,13 @@ def test_csv_export_binds_by_header_name(spark, scratch):
     path = os.path.join(scratch, "products.csv")
     # Made-up export rows: reordered columns, a doubled quote, NULL text, a whole-number price.
     with open(path, "w", newline="") as fh:
-        fh.write('product_id,product_name,brand_id,category_id,model_year,list_price\r\n')
-        fh.write('1,"Trek 820 ""Mountain"" - 2016",9,6,2016,379.99\r\n')
-        fh.write('2," Électra ",NULL,3,2017,1549\r\n')
+        fh.write('list_price,product_name,model_year,category_id,brand_id,product_id\r\n')
+        fh.write('412.35,"Otterby ""Gravel"" bell, brass",2014,5,8,1\r\n')
+        fh.write('1270," Élan ",2015,3,NULL,2\r\n')
     got = [tuple(r) for r in read_csv_export(spark, path, "catalog_products").orderBy("product_id").collect()]
     assert got == [
-        (1, 'Trek 820 "Mountain" - 2016', 9, 6, 2016, D("379.99")),
-        (2, " Électra ", None, 3, 2017, D("1549.00")),
+        (1, 'Otterby "Gravel" bell, brass', 8, 5, 2014, D("412.35")),
+        (2, " Élan ", None, 3, 2015, D("1270.00")),
     ]
 
 

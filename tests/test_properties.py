@@ -135,13 +135,12 @@ insert_only = st.tuples(st.sampled_from([1, 2, 3]), st.sampled_from([1, 2]),
 @settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(insert_only, min_size=1, max_size=40), st.lists(stock_row, max_size=5))
-def test_split_hot_keys_match_model(spark, raw, stocks):
-    """Hot keys folded in parallel segments give the sequential verdicts."""
+def test_segmented_keys_match_model(spark, raw, stocks):
+    """Keys folded in parallel segments give the sequential verdicts."""
     events = [(i + 1, "insert", o, p, q, PRICES[0], D("0.00")) for i, (o, p, q) in enumerate(raw)]
     shop = _shop(spark, stocks, events, ORDERS)
-    split = stock.HotKeySplit(hot_key_events=2, segment_events=3, max_balance=60)
     got = {r.event_id: (r.accepted, None, r.stock_after) for r in
-           stock.allocate_stock(shop.stocks, shop.orders, shop.order_events, shop.line_events, split=split).collect()}
+           stock.allocate_stock(shop.stocks, shop.orders, shop.order_events, shop.line_events, segment_events=3).collect()}
     _, expected, _ = line_events_model(stocks, [], {1: 1, 2: 2, 3: 1}, events)
     assert got == expected
 

@@ -96,3 +96,18 @@ def test_order_status_counts_resume_equals_batch_merge(spark, data_root, scratch
     merged, _ = order_rules.merge_order_events(shop.orders, shop.order_events)
     expected = merged.groupBy("store_id", "order_status").count()
     assert sorted(map(tuple, counts.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_sale_day_is_utc_in_any_time_zone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    expected = {tuple(r) for r in jobs.stream_store_daily_sales(spark, folder).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {tuple(r) for r in jobs.stream_store_daily_sales(spark, folder).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_empty_landing_folder_gives_an_empty_ranking(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    assert jobs.stream_best_sellers(spark, folder, source=scratch).count() == 0

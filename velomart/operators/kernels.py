@@ -63,14 +63,15 @@ def tabulate_segment(pdf):
 
     ``pdf`` holds one (store, product, segment) group: ``event_id, quantity``
     and ``bound``, the largest balance the segment can start with. Every start
-    balance 0..bound is folded at once as a numpy vector: an insert of q
-    lowers exactly the balances that are at least q.
+    balance up to ``bound`` or the segment's whole demand is folded at once as a
+    numpy vector: an insert of q lowers exactly the balances that are at least q.
+    From a higher start every insert is served, so the end rises with the start.
     """
     import numpy as np
     import pandas as pd
 
     ordered = pdf.sort_values("event_id", kind="stable")
-    bound = int(ordered["bound"].iloc[0])
+    bound = min(int(ordered["bound"].iloc[0]), int(ordered["quantity"].clip(lower=0).sum()))
     balances = np.arange(bound + 1, dtype=np.int64)
     for q in ordered["quantity"].tolist():
         if q is None or q != q:
@@ -100,7 +101,9 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if k != key:
                 key, current = k, cols["opening"][i]
             starts.append(current)
-            current = cols["table"][i][current]
+            table = cols["table"][i]
+            above = max(0, current - len(table) + 1)
+            current = table[current - above] + above
         yield pa.RecordBatch.from_pydict(
             {"store_id": cols["store_id"], "product_id": cols["product_id"],
              "segment": cols["segment"], "start": starts},

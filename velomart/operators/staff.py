@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def staff_reporting_chain(staff: DataFrame, max_steps: int | None = None) -> DataFrame:
+def staff_reporting_chain(staff: DataFrame) -> DataFrame:
     """``staff_id, depth, top_id, chain_end`` for every staff row."""
-    spark = staff.sparkSession
     managers = staff.select(F.col("staff_id").alias("at"), F.col("manager_id").alias("next_manager"))
     known = staff.select(F.col("staff_id").alias("next_manager"), F.lit(True).alias("has_row"))
     walk = staff.select(
@@ -25,8 +24,7 @@ def staff_reporting_chain(staff: DataFrame, max_steps: int | None = None) -> Dat
         F.lit(None).cast("string").alias("chain_end"),
     )
     done = None
-    limit = max_steps if max_steps is not None else staff.count() + 1
-    for _ in range(limit):
+    while True:
         step = (
             walk.join(managers, "at", "left")
             .join(known, "next_manager", "left")
@@ -48,8 +46,7 @@ def staff_reporting_chain(staff: DataFrame, max_steps: int | None = None) -> Dat
             F.col("chain_end"),
         ).checkpoint(eager=True)
         if walk.isEmpty():
-            break
-    return done.select("staff_id", F.col("depth").cast("int").alias("depth"), "top_id", "chain_end")
+            return done.select("staff_id", F.col("depth").cast("int").alias("depth"), "top_id", "chain_end")
 
 
 STAFF_REPORTING_CHAINS_SQL = """

@@ -19,7 +19,6 @@ reach Python: their verdicts follow from set operations.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,63 +40,43 @@ def opening_balances(stocks: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class HotKeySplit:
-    """When and how a hot key's inserts are split into segments folded in parallel.
-
-    A key with more than ``hot_key_events`` events is cut into event-id
-    ranges of about ``segment_events`` events, provided no segment can start
-    with a balance above ``max_balance`` (the opening stock plus all earlier
-    returns); beyond that the key is walked whole.
-    """
-
-    hot_key_events: int = 1_000_000
-    segment_events: int = 200_000
-    max_balance: int = 4096
+#: Events of a key that one task folds. A segment's table grows with its demand, so its cost with this number's square.
+SEGMENT_EVENTS = 5_000
 
 
-def _hot_keys(events: DataFrame, split: HotKeySplit) -> DataFrame:
-    """Keys to split, one row each: ``store_id, product_id, first_id, width``."""
-    returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
+def _segment_widths(events: DataFrame, segment_events: int) -> DataFrame:
+    """How each key's events are cut by event id: ``store_id, product_id, first_id, segments, width``."""
     stats = events.groupBy("store_id", "product_id").agg(
-        F.count(F.lit(1)).alias("events"), F.min("event_id").alias("first_id"),
-        F.max("event_id").alias("last_id"), F.first("opening").alias("key_opening"),
-        F.sum(returns).alias("returns"),
-    )
-    return stats.where(
-        (F.col("events") > split.hot_key_events)
-        & (F.col("key_opening") + F.col("returns") <= split.max_balance)
-    ).select(
-        "store_id", "product_id", "first_id",
-        F.ceil((F.col("last_id") - F.col("first_id") + 1)
-               / F.ceil(F.col("events") / F.lit(split.segment_events))).alias("width"),
-    )
+        F.ceil(F.count(F.lit(1)) / F.lit(segment_events)).alias("segments"),
+        F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id"))
+    return stats.select("store_id", "product_id", "first_id", "segments", F.ceil(
+        (F.col("last_id") - F.col("first_id") + 1) / F.col("segments")).alias("width"))
 
 
-def _segment_starts(events: DataFrame, hot: DataFrame) -> DataFrame:
+def _segment_starts(events: DataFrame, segment_events: int) -> DataFrame:
     """Insert events with a ``segment`` and its exact start balance in ``opening``.
 
     An insert's outcome depends only on the balance before it, so a segment's
-    effect is a function from start balance to end balance. Each hot segment
-    tabulates that function for every start it can have (in parallel, one
-    group per segment); composing the small tables in segment order gives the
-    true start of each segment, and the segments are then folded in parallel.
+    effect is a function from start balance to end balance. Keys with several
+    segments tabulate that function (in parallel, one group per segment) up to
+    the segment's demand; a start above it serves every insert. Composing the
+    tables in segment order gives each segment's true start, and all segments
+    are then folded in parallel. A key with one segment starts at its opening.
     """
     key = ["store_id", "product_id"]
     returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
-    marked = events.join(hot, key, "left").withColumn(
+    marked = events.join(_segment_widths(events, segment_events), key).withColumn(
         "segment",
-        F.when(F.col("width").isNull(), F.lit(0)).otherwise(
-            F.floor((F.col("event_id") - F.col("first_id")) / F.col("width"))).cast("long"),
+        F.floor((F.col("event_id") - F.col("first_id")) / F.col("width")).cast("long"),
     )
-    hot_events = marked.where(F.col("width").isNotNull())
-    per_segment = hot_events.groupBy(*key, "segment").agg(
+    several = marked.where(F.col("segments") > 1)
+    per_segment = several.groupBy(*key, "segment").agg(
         F.sum(returns).alias("segment_returns"), F.first("opening").alias("key_opening"))
     earlier = Window.partitionBy(*key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     bounds = per_segment.withColumn(
         "bound", F.col("key_opening") + F.coalesce(F.sum("segment_returns").over(earlier), F.lit(0)))
     tables = (
-        hot_events.select(*key, "segment", "event_id", "quantity")
+        several.select(*key, "segment", "event_id", "quantity")
         .join(bounds.select(*key, "segment", "bound", "key_opening"), [*key, "segment"])
         .groupBy(*key, "segment")
         .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, table array<long>")
@@ -110,26 +89,23 @@ def _segment_starts(events: DataFrame, hot: DataFrame) -> DataFrame:
     )
     return marked.join(starts, [*key, "segment"], "left").withColumn(
         "opening", F.coalesce(F.col("start").cast("int"), F.col("opening"))
-    ).drop("start", "width", "first_id")
+    ).drop("start", "width", "first_id", "segments")
 
 
 def fold_stock_events(events: DataFrame, partitions: int | None = None,
-                      split: HotKeySplit | None = None) -> DataFrame:
+                      segment_events: int | None = None) -> DataFrame:
     """Run the allocation fold over keyed events.
 
     ``events`` columns: ``store_id, product_id, event_id, op, quantity,
     opening, stored_removed, next_delete``. Returns ``event_id, accepted,
-    lines_removed, balance_after`` per event. ``split`` (inserts only) lets
-    hot keys be folded in parallel segments; the small table of hot keys is
-    checked first, and without hot keys the fold runs unsegmented.
+    lines_removed, balance_after`` per event. With ``segment_events`` (inserts
+    only), each key is folded in parallel segments of about that many events.
     """
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_keys(events, split) if split else None
-    if hot is not None and not hot.isEmpty():
-        segmented = _segment_starts(events, hot)
-    else:
-        segmented = events.withColumn("segment", F.lit(0).cast("long"))
+    segmented = (
+        _segment_starts(events, segment_events) if segment_events else events.withColumn("segment", F.lit(0).cast("long"))
+    )
     ordered = (
         segmented.select("store_id", "product_id", "segment", "event_id", "op", "quantity",
                          "opening", "stored_removed", "next_delete")
@@ -141,10 +117,13 @@ def fold_stock_events(events: DataFrame, partitions: int | None = None,
 
 def keyed_line_events(order_events: DataFrame, orders: DataFrame, line_events: DataFrame,
                       ops=("insert",)) -> DataFrame:
-    """Distinct line events of ``ops`` with the store of their order (null if unknown)."""
-    directory = order_directory(orders, order_events).select("order_id", "store_id")
+    """Distinct line events of ``ops`` with their order's store, and whether the order is known.
+
+    A known order can lack a store.
+    """
+    directory = order_directory(orders, order_events).select("order_id", "store_id", F.lit(True).alias("known_order"))
     events = distinct_events(line_events.where(F.col("op").isin(*ops)))
-    return events.join(directory, "order_id", "left")
+    return events.join(directory, "order_id", "left").withColumn("known_order", F.col("known_order").isNotNull())
 
 
 def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -> DataFrame:
@@ -182,12 +161,12 @@ def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -
 
 
 def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None,
-             split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
+             segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Verdicts for keyed line events: ``event_id, accepted, lines_removed, balance_after``.
 
     Events of keys with a balance go through the fold; the others are refused
     inserts, or deletes that remove only stored lines. Without ``lines``
-    (inserts only), hot keys are split into segments as ``split`` says;
+    (inserts only), keys are folded in segments of ``segment_events``;
     with deletes, a key's present lines carry across any segment boundary, so
     each key is walked whole.
     """
@@ -199,14 +178,14 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
         F.when(F.col("op") == "delete", F.coalesce("stored_removed", F.lit(0))).cast("long").alias("lines_removed"),
         F.lit(None).cast("int").alias("balance_after"),
     )
-    return fold_stock_events(with_balance, split=split if lines is None else None).unionByName(without)
+    return fold_stock_events(with_balance, segment_events=segment_events if lines is None else None).unionByName(without)
 
 
 def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame,
-                   split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
+                   segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Per line insert: ``event_id, store_id, product_id, quantity, accepted, stock_after``."""
     keyed = keyed_line_events(order_events, orders, line_events)
-    verdicts = allocate(keyed, stocks, split=split)
+    verdicts = allocate(keyed, stocks, segment_events=segment_events)
     return keyed.join(verdicts, "event_id").select(
         "event_id", "store_id", "product_id", "quantity", "accepted",
         F.col("balance_after").alias("stock_after"),
@@ -269,7 +248,7 @@ def check_stock_batch(stocks: DataFrame, orders: DataFrame, order_events: DataFr
     key_rows = stocks.groupBy("store_id", "product_id").agg(
         F.count(F.lit(1)).alias("rows"), F.first("quantity").alias("only_quantity"))
     checked = (
-        running_demand(keyed.withColumn("known_order", F.col("store_id").isNotNull()))
+        running_demand(keyed)
         .join(key_rows, ["store_id", "product_id"], "left")
         .withColumn("on_hand", F.when(F.col("rows") == 1, F.col("only_quantity")))
         .withColumn(
@@ -353,7 +332,7 @@ def post_order_items(
     catalogue = products.select("product_id", F.lit(True).alias("in_catalogue"))
     checked = keyed.join(catalogue, "product_id", "left").withColumn(
         "reference_problem",
-        F.when(F.col("store_id").isNull(), F.lit("unknown_order"))
+        F.when(~F.col("known_order"), F.lit("unknown_order"))
         .when(F.col("in_catalogue").isNull(), F.lit("unknown_product")),
     )
     checked = _keep(persist, "checked", checked)
@@ -391,14 +370,15 @@ WITH d AS (
   ) WHERE rn = 1
 ),
 ins AS (SELECT DISTINCT event_id, order_id, product_id, quantity FROM line_events WHERE op = 'insert'),
-k AS (SELECT ins.*, d.store_id FROM ins LEFT JOIN d USING (order_id)),
+k AS (SELECT ins.*, d.store_id, d.order_id IS NOT NULL AS known_order
+      FROM ins LEFT JOIN d ON d.order_id = ins.order_id),
 s AS (SELECT store_id, product_id, count(*) AS n, min(quantity) AS q FROM stock_levels GROUP BY 1, 2),
 c AS (
   SELECT k.event_id, k.store_id, k.product_id, k.quantity,
          sum(coalesce(k.quantity, 0)) OVER (PARTITION BY k.store_id, k.product_id ORDER BY k.event_id
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS demand,
          CASE WHEN s.n = 1 THEN s.q END::INT AS on_hand,
-         CASE WHEN k.store_id IS NULL THEN 'unknown_order'
+         CASE WHEN NOT k.known_order THEN 'unknown_order'
               WHEN k.quantity IS NULL THEN 'null_quantity'
               WHEN s.n IS NULL THEN 'no_stock'
               WHEN s.n > 1 THEN 'several_rows'

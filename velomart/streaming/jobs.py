@@ -83,12 +83,16 @@ def _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger):
     return inserts.join(directory, "order_id")
 
 
+#: The event's UTC calendar date, whatever the session's time zone.
+UTC_DAY = "date_from_unix_date(cast(floor(unix_seconds(event_time) / 86400) AS int))"
+
+
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, source: str | None = None,
                              out_dir: str | None = None, checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Units and sales per store and UTC day of the event; late events revise their day."""
     lines = _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger)
-    daily = lines.groupBy("store_id", F.to_date("event_time").alias("sale_day")).agg(
+    daily = lines.groupBy("store_id", F.expr(UTC_DAY).alias("sale_day")).agg(
         F.sum("quantity").alias("units"), F.sum(line_amount()).alias("exact"))
     run = StreamRun(spark, "stream_store_daily_sales", out_dir, checkpoint)
     run.drive(daily)

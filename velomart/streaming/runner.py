@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from velomart.session import run_dir
 from velomart.sources.tables import SCHEMAS
@@ -36,6 +37,7 @@ class StreamRun:
         self.spark = spark
         self.folder = (out_dir or run_dir(spark, job)).rstrip("/")
         self.checkpoint = checkpoint or f"{self.folder}/_checkpoint"
+        self.schemas: dict[str, StructType] = {}
 
     def sink(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -46,6 +48,7 @@ class StreamRun:
     ):
         """Run ``stream`` into ``<folder>/<name>/batch_id=N``; wait when ``available_now``."""
         target = self.sink(name)
+        self.schemas[name] = stream.schema
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if each_batch is not None:
@@ -69,9 +72,10 @@ class StreamRun:
         try:
             return self.spark.read.parquet(self.sink(name))
         except AnalysisException:
-            if schema is None:
+            kind = StructType.fromDDL(schema) if schema else self.schemas.get(name)
+            if kind is None:
                 raise
-            return self.spark.createDataFrame([], f"{schema}, batch_id int")
+            return self.spark.createDataFrame([], StructType([*kind, StructField("batch_id", IntegerType())]))
 
     def latest(self, keys: list[str], name: str = "updates", schema: str | None = None) -> DataFrame:
         """The last row written for each key (update-mode output made current)."""
