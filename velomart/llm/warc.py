@@ -193,5 +193,10 @@ def _read(folder: str):
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The indexed records, read frame by frame; ``payload`` is null for revisits."""
-    return index.repartition("bundle").sortWithinPartitions("bundle", "frame", "at").mapInArrow(_read(f"{folder}/bundles"), RECORD)
+    """The indexed records, read frame by frame; ``payload`` is null for revisits.
+
+    The index is small and the bundles are not, so the number of tasks is set here
+    rather than by the size of the index.
+    """
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartition(tasks, "bundle").sortWithinPartitions("bundle", "frame", "at").mapInArrow(_read(f"{folder}/bundles"), RECORD)
