@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from collections import Counter
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 
 def parse_date(text):
@@ -64,3 +65,47 @@ def order_events_model(stored, events, apply_deletes=True):
         elif e["op"] == "delete" and apply_deletes:
             state.pop(oid, None)
     return state
+
+
+def refreshed_values_model(stock_rows, stored_lines, directory, events):
+    """Order totals and customer points that accepted inserts leave, replayed one event at a time.
+
+    ``directory`` maps an order to its store and customer. Each accepted insert
+    recomputes its order and its customer from the lines of that moment.
+    """
+    rows = {}
+    for store, product, quantity in stock_rows:
+        rows.setdefault((store, product), []).append(quantity)
+    balance = {k: v[0] for k, v in rows.items() if len(v) == 1 and v[0] is not None}
+    lines_of, orders_of = {}, {}
+    for line in stored_lines:
+        lines_of.setdefault(line[0], []).append(line)
+    for order_id, (_, customer) in directory.items():
+        orders_of.setdefault(customer, []).append(order_id)
+
+    def spend(order_id):
+        amounts = [q * p * (1 - d) for _, _, q, p, d in lines_of.get(order_id, []) if None not in (q, p, d)]
+        return sum(amounts) if amounts else None
+
+    totals, points = {}, {}
+    for _, op, *line in sorted(events, key=lambda e: e[0]):
+        line = tuple(line)
+        order_id, product, quantity = line[:3]
+        store, customer = directory.get(order_id, (None, None))
+        key = (store, product)
+        if op == "delete":
+            if None not in line:
+                current = lines_of.get(order_id, [])
+                removed = current.count(line)
+                lines_of[order_id] = [x for x in current if x != line]
+                if key in balance:
+                    balance[key] += removed * quantity
+        elif key in balance and quantity is not None and balance[key] >= quantity:
+            balance[key] -= quantity
+            lines_of.setdefault(order_id, []).append(line)
+            total = spend(order_id)
+            totals[order_id] = None if total is None else total.quantize(Decimal("0.01"), ROUND_HALF_UP)
+            spends = [s for s in map(spend, orders_of[customer]) if s is not None]
+            points[customer] = None if not spends else (sum(spends) / 10).quantize(
+                Decimal("0.01"), ROUND_HALF_UP).quantize(Decimal("1"), ROUND_HALF_EVEN)
+    return totals, points

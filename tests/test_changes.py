@@ -156,3 +156,77 @@ def test_created_order_without_a_store_is_known(spark):
     assert {r.event_id: r.reason for r in failures.collect()} == {1: "no_stock", 2: "null_quantity", 3: "unknown_order"}
     posted = stock.post_order_items(shop.orders, shop.lines, shop.products, shop.stocks, shop.order_events, shop.line_events)
     assert {r.event_id: r.reason for r in posted["refused"].collect()} == {1: "stock", 2: "stock", 3: "unknown_order"}
+
+
+def test_line_events_refresh_at_the_last_insert(spark):
+    from tests.shop_fixture import line_delete
+
+    # Order 1 holds 9.045 twice. The first line goes before the insert, the second after it.
+    shop = build_shop(spark, line_events=[line_delete(1, 1, 1, 1, D("10.05"), D("0.10")),
+                                          line_insert(2, 1, 3, 2, D("10.00")),
+                                          line_delete(3, 1, 2, 1, D("10.05"), D("0.10"))])
+    result = stock.apply_line_events(shop.lines, shop.orders, shop.order_events, shop.stocks, shop.line_events)
+    totals = refresh.totals_after_line_events(shop.orders, shop.lines, shop.order_events, result["lifetimes"])
+    assert {r.order_id: r.total_amount for r in totals.collect()} == {
+        1: D("29.05"), 2: D("105.00"), 3: D("400.00"), 4: D("0.00")}
+    points = refresh.points_after_line_events(
+        shop.customers, shop.orders, shop.lines, shop.order_events, result["lifetimes"])
+    assert {r.customer_id: r.loyalty_point for r in points.collect()} == {1: D("3.00"), 2: D("10.00"), 3: D("0.00")}
+
+
+def test_line_events_job_equals_sequential_replay(spark, data_root, scratch):
+    import os
+
+    from tests.models import refreshed_values_model
+    from velomart.plans import maintenance
+    from velomart.sources.tables import load_shop
+
+    folder = os.path.join(data_root, "odd")
+    maintenance.apply_line_events(spark, folder, out_dir=scratch)
+    shop = load_shop(spark, folder)
+    directory = {r.order_id: (r.store_id, r.customer_id) for r in
+                 stock.order_directory(shop.orders, shop.order_events).collect()}
+    events = [tuple(r) for r in shop.line_events.dropDuplicates(["event_id"]).select(
+        "event_id", "op", *shop.lines.columns).collect()]
+    totals, points = refreshed_values_model(
+        [tuple(r) for r in shop.stocks.collect()], [tuple(r) for r in shop.lines.collect()], directory, events)
+    orders_after = {r.order_id: r.total_amount for r in spark.read.parquet(f"{scratch}/shop_orders").collect()}
+    assert set(orders_after) == set(directory)
+    assert {k: orders_after[k] for k in totals} == totals
+    customers_after = {r.customer_id: r.loyalty_point for r in spark.read.parquet(f"{scratch}/shop_customers").collect()}
+    assert {k: customers_after[k] for k in points if k in customers_after} == {
+        k: v for k, v in points.items() if k in customers_after}
+
+
+def test_strict_batches_raise(spark, data_root, scratch):
+    import os
+
+    from velomart.plans import maintenance
+
+    folder = os.path.join(data_root, "odd")
+    for job in (maintenance.check_stock_batch, maintenance.post_order_items):
+        out = os.path.join(scratch, job.__name__)
+        with pytest.raises(ValueError, match="Insufficient stock quantity"):
+            job(spark, folder, out_dir=out, strict=True)
+        assert not os.path.exists(os.path.join(out, "stock_levels")) and not os.path.exists(os.path.join(out, "stocks"))
+    outcome = spark.read.parquet(os.path.join(scratch, "check_stock_batch", "outcome")).collect()
+    assert [tuple(r) for r in outcome] == [(False, "Insufficient stock quantity")]
+
+
+def test_batch_that_stock_can_serve_lowers_it(spark):
+    shop = build_shop(spark, line_events=[line_insert(1, 1, 1, 4), line_insert(2, 2, 1, 6), line_insert(3, 4, 1, 1)])
+    after = stock.apply_stock_batch(shop.stocks, shop.orders, shop.order_events, shop.line_events)
+    assert stock_map(after) == {(1, 1): 0, (1, 2): 0, (1, 3): 7, (2, 1): 3}
+
+
+def test_written_orders_keep_every_column(spark, data_root, scratch):
+    import os
+
+    from velomart.plans import maintenance
+    from velomart.sources.tables import SCHEMAS, load_shop
+
+    folder = os.path.join(data_root, "odd")
+    updated = {tuple(r) for r in maintenance.apply_order_updates(spark, folder, out_dir=scratch).collect()}
+    again = spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{scratch}/shop_orders")
+    no_events = load_shop(spark, folder).order_events.where("false")
+    assert {tuple(r) for r in orders.apply_order_updates(again, no_events).collect()} == updated

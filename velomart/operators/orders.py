@@ -173,6 +173,14 @@ def append_new_orders(orders: DataFrame, lines: DataFrame, order_events: DataFra
     return append_rows(stored.select(*columns), created, defaults={"total_amount": 0})
 
 
+def current_orders(orders: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Stored orders and those that insert events create, with the stored table's columns and date texts."""
+    created = created_orders(orders, order_events).withColumn("shipped_date", F.when(
+        F.col("order_status") == 4, F.col("required_date")).when(
+        F.coalesce(F.col("order_status").isin(1, 2, 3), F.lit(False)), F.lit(None)).otherwise(F.col("shipped_date")))
+    return append_rows(distinct_orders(orders), created)
+
+
 NEW_ORDERS_AFTER_INSERT_RULE_SQL = f"""
 WITH e AS (SELECT DISTINCT * FROM order_events WHERE op = 'insert')
 SELECT event_id, order_id, customer_id, order_status,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.functions.money import cents, line_amount
+from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
 from velomart.operators.common import created_orders, events_of, order_directory, order_line_sums
 from velomart.operators.derived import order_totals, points_for
 
@@ -68,6 +68,44 @@ def refresh_loyalty_points(
     return _replace_touched(start, fresh, "customer_id", "loyalty_point")
 
 
+def _spend_at_last_insert(lifetimes: DataFrame, owners: DataFrame, owner: str) -> DataFrame:
+    """Exact spend per owner over the lines present when its last line was added.
+
+    An insert refreshes its order and customer from the lines of that moment;
+    a delete refreshes nothing. So lines deleted before the last insert do not
+    count and lines deleted after it still do. ``owners`` maps each
+    ``order_id`` to its ``owner``.
+    """
+    added = lifetimes.where(F.col("added_by").isNotNull()).groupBy("order_id").agg(F.max("added_by").alias("last_insert"))
+    last = added.join(owners, "order_id").groupBy(owner).agg(F.max("last_insert").alias("last_insert"))
+    moments = owners.join(last, owner)
+    present = lifetimes.join(moments, "order_id").where(
+        F.col("deleted_by").isNull() | (F.col("deleted_by") > F.col("last_insert")))
+    per_order = present.groupBy("order_id", F.col(owner).alias("owner")).agg(F.sum(line_amount()).alias("spend"))
+    return per_order.groupBy(F.col("owner").alias(owner)).agg(F.sum("spend").alias("spend"))
+
+
+def totals_after_line_events(orders: DataFrame, lines: DataFrame, order_events: DataFrame,
+                             lifetimes: DataFrame) -> DataFrame:
+    """``order_id, total_amount`` after accepted inserts among deletes (see ``stock.line_lifetimes``)."""
+    created = created_orders(orders, order_events).select("order_id", F.lit(0).cast("decimal(18,2)").alias("total_amount"))
+    start = order_totals(orders, lines).unionByName(created)
+    owners = start.select("order_id", F.col("order_id").alias("owning_order"))
+    fresh = _spend_at_last_insert(lifetimes, owners, "owning_order").select(
+        F.col("owning_order").alias("order_id"), cents(F.col("spend")).alias("total_amount"))
+    return _replace_touched(start, fresh, "order_id", "total_amount")
+
+
+def points_after_line_events(customers: DataFrame, orders: DataFrame, lines: DataFrame, order_events: DataFrame,
+                             lifetimes: DataFrame) -> DataFrame:
+    """``customer_id, loyalty_point`` after accepted inserts among deletes."""
+    directory = order_directory(orders, order_events).select("order_id", "customer_id")
+    start = points_for(customers, _spend_by_customer(directory, lines))
+    fresh = _spend_at_last_insert(lifetimes, directory, "customer_id").select(
+        "customer_id", loyalty_points_from_spend(F.col("spend")).alias("loyalty_point"))
+    return _replace_touched(start, fresh, "customer_id", "loyalty_point")
+
+
 ORDER_TOTALS_AFTER_NEW_LINES_SQL = """
 WITH ids AS (SELECT DISTINCT order_id FROM shop_orders),
 created AS (SELECT DISTINCT order_id FROM order_events WHERE op = 'insert'

@@ -19,14 +19,18 @@ reach Python: their verdicts follow from set operations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.money import line_amount
 from velomart.operators.common import LINE_IDENTITY, distinct_events, id_range_width, order_directory
 from velomart.operators.kernels import compose_segments, tabulate_segment, walk_stock_keys
 
+#: The store database's message for a statement that stock cannot serve.
+INSUFFICIENT_STOCK = "Insufficient stock quantity"
+
 FOLD_OUTPUT = "event_id long, accepted boolean, lines_removed long, balance_after int"
 
 
@@ -126,31 +130,39 @@ def keyed_line_events(order_events: DataFrame, orders: DataFrame, line_events: D
     return events.join(directory, "order_id", "left").withColumn("known_order", F.col("known_order").isNotNull())
 
 
+def _identity_known() -> Column:
+    """Whether all five columns of a line are set; a null equals nothing."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in LINE_IDENTITY])
+
+
+def _next_delete() -> Column:
+    """Of an insert event, the first later delete event that names the same line."""
+    later = Window.partitionBy(*LINE_IDENTITY).orderBy("event_id").rowsBetween(1, Window.unboundedFollowing)
+    return F.when((F.col("op") == "insert") & _identity_known(),
+                  F.min(F.when(F.col("op") == "delete", F.col("event_id"))).over(later))
+
+
 def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -> DataFrame:
     """Attach opening balances and, for deletes, the stored lines they remove."""
     with_opening = keyed.join(opening_balances(stocks), ["store_id", "product_id"], "left")
-    identity_known = F.lit(True)
-    for c in LINE_IDENTITY:
-        identity_known = identity_known & F.col(c).isNotNull()
     if lines is None:
         return with_opening.withColumns({
             "stored_removed": F.lit(None).cast("long"), "next_delete": F.lit(None).cast("long")})
-    stored_counts = lines.groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("stored_count"))
-    later = Window.partitionBy(*LINE_IDENTITY).orderBy("event_id").rowsBetween(1, Window.unboundedFollowing)
+    named = keyed.where(F.col("op") == "delete").select(*LINE_IDENTITY)
+    stored_counts = (
+        lines.join(named, list(LINE_IDENTITY), "left_semi")
+        .groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("stored_count"))
+    )
     marked = (
         with_opening.join(stored_counts, list(LINE_IDENTITY), "left")
         .withColumn("is_delete", F.col("op") == "delete")
         .withColumn(
             "first_delete",
-            F.when(F.col("is_delete") & identity_known,
+            F.when(F.col("is_delete") & _identity_known(),
                    F.min(F.when(F.col("is_delete"), F.col("event_id"))).over(
                        Window.partitionBy(*LINE_IDENTITY)) == F.col("event_id")),
         )
-        .withColumn(
-            "next_delete",
-            F.when((F.col("op") == "insert") & identity_known,
-                   F.min(F.when(F.col("is_delete"), F.col("event_id"))).over(later)),
-        )
+        .withColumn("next_delete", _next_delete())
     )
     return marked.withColumn(
         "stored_removed",
@@ -271,7 +283,7 @@ def apply_stock_batch(stocks: DataFrame, orders: DataFrame, order_events: DataFr
     """Stock after applying every line insert as one statement, or raise on any failure."""
     failures = check_stock_batch(stocks, orders, order_events, line_events)
     if not failures.isEmpty():
-        raise ValueError("Insufficient stock quantity")
+        raise ValueError(INSUFFICIENT_STOCK)
     keyed = keyed_line_events(order_events, orders, line_events)
     taken = keyed.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("taken"))
     return stocks.join(taken, ["store_id", "product_id"], "left").select(
@@ -293,32 +305,38 @@ def apply_line_events(
     """Apply line inserts and deletes in arrival order to the lines and the stock.
 
     Returns ``stocks`` (one row per stock row), ``lines`` (final order lines),
-    ``refused`` (refused inserts) and ``accepted`` (accepted inserts that
-    remain), all lazy. With ``persist``, the per-event verdicts are written
-    once and every result is derived from the written table.
+    ``refused`` (refused inserts) and ``lifetimes`` (every line that was ever
+    present, see ``line_lifetimes``), all lazy. With ``persist``, the
+    per-event verdicts are written once and every result is derived from the
+    written table.
     """
     keyed = keyed_line_events(order_events, orders, line_events, ops=("insert", "delete"))
     verdicts = allocate(keyed, stocks, lines)
     facts = _keep(persist, "verdicts", keyed.join(verdicts, "event_id"))
-    stock_after = final_balances(stocks, facts)
-    deletes = facts.where(F.col("op") == "delete").select(*LINE_IDENTITY, "event_id")
-    inserts = facts.where(F.col("op") == "insert")
-    later_delete = inserts.alias("i").join(
-        deletes.alias("d"),
-        [F.col(f"i.{c}") == F.col(f"d.{c}") for c in LINE_IDENTITY] + [F.col("d.event_id") > F.col("i.event_id")],
-        "left_semi",
-    )
-    survivors = inserts.where(F.col("accepted")).join(later_delete.select("event_id"), "event_id", "left_anti")
-    kept_stored = lines.join(deletes.select(*LINE_IDENTITY).distinct(), list(LINE_IDENTITY), "left_anti")
-    final_lines = kept_stored.unionByName(survivors.select(*lines.columns))
+    lifetimes = line_lifetimes(lines, facts)
     return {
-        "stocks": stock_after,
-        "lines": final_lines,
-        "refused": inserts.where(~F.col("accepted")).drop("accepted", "lines_removed"),
-        "accepted": inserts.where(F.col("accepted")).select("event_id", *lines.columns),
+        "stocks": final_balances(stocks, facts),
+        "lines": lifetimes.where(F.col("deleted_by").isNull()).select(*lines.columns),
+        "refused": facts.where(F.col("op") == "insert").where(~F.col("accepted")).drop("accepted", "lines_removed"),
+        "lifetimes": lifetimes,
     }
 
 
+def line_lifetimes(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stored and accepted lines with the events that brought and removed them.
+
+    ``facts`` holds line events with their verdicts. ``added_by`` is null for a
+    stored line, ``deleted_by`` for a line that is still present at the end.
+    """
+    first_delete = facts.where(F.col("op") == "delete").groupBy(*LINE_IDENTITY).agg(
+        F.min("event_id").alias("deleted_by"))
+    stored = lines.join(first_delete, list(LINE_IDENTITY), "left").select(
+        *lines.columns, F.lit(None).cast("long").alias("added_by"), "deleted_by")
+    added = facts.withColumn("deleted_by", _next_delete()).where(F.col("accepted")).select(
+        *lines.columns, F.col("event_id").alias("added_by"), "deleted_by")
+    return stored.unionByName(added)
+
+
 def post_order_items(
     orders: DataFrame, lines: DataFrame, products: DataFrame, stocks: DataFrame,
     order_events: DataFrame, line_events: DataFrame, persist: Persist | None = None,
@@ -360,6 +378,24 @@ def post_order_items(
     }
 
 
+def stock_shortfall_by_store(facts: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Units that refused inserts asked for against units left, per store and product.
+
+    ``facts`` holds every line event with its verdict. A key without a
+    balance has null ``units_on_hand``, which counts as none in the shortfall.
+    """
+    key = ["store_id", "product_id"]
+    refused = (
+        facts.where((F.col("op") == "insert") & ~F.col("accepted") & (F.col("quantity") > 0))
+        .where(F.col("store_id").isNotNull())
+        .groupBy(*key).agg(F.sum("quantity").alias("units_refused"))
+    )
+    on_hand = final_balances(opening_balances(stocks).withColumnRenamed("opening", "quantity"), facts)
+    return refused.join(on_hand.withColumnRenamed("quantity", "units_on_hand"), key, "left").select(
+        *key, "units_refused", "units_on_hand",
+        F.greatest(F.lit(0), F.col("units_refused") - F.coalesce("units_on_hand", F.lit(0))).cast("long").alias("shortfall"))
+
+
 STOCK_BATCH_FAILURES_SQL = """
 WITH d AS (
   SELECT DISTINCT order_id, store_id FROM shop_orders

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velomart.operators import checks, deletes, feeds, impact, orders, refresh, sketches, staff, stock
 from velomart.operators.derived import loyalty_points, order_totals
 from velomart.plans.output import RunOutput
-from velomart.sources.tables import load_shop, read_table
+from velomart.sources.tables import Shop, load_shop, read_table
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +95,14 @@ def normalize_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Status and ship date of every stored order after all ship-date updates."""
+    """Status and ship date of every stored order after all ship-date updates; writes the whole orders."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "apply_order_updates", out_dir)
-    return out.write("orders", orders.apply_order_updates(shop.orders, shop.order_events))
+    updated = out.write("updates", orders.apply_order_updates(shop.orders, shop.order_events))
+    others = orders.distinct_orders(shop.orders).drop("order_status", "shipped_date")
+    changed = updated.withColumn("shipped_date", F.col("shipped_date").cast("string"))
+    out.write("shop_orders", others.join(changed, "order_id").select(*shop.orders.columns))
+    return updated
 
 
 def append_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,18 +112,30 @@ def append_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.write("orders", orders.append_new_orders(shop.orders, shop.lines, shop.order_events))
 
 
+def _write_totals(out: RunOutput, shop: Shop, totals: DataFrame) -> DataFrame:
+    """Write all orders with all their columns and totals; returns ``order_id, total_amount``."""
+    everything = orders.current_orders(shop.orders, shop.order_events).join(totals, "order_id")
+    return out.write("shop_orders", everything).select("order_id", "total_amount")
+
+
+def _write_points(out: RunOutput, shop: Shop, points: DataFrame) -> DataFrame:
+    """Write all customers with all their columns and points; returns ``customer_id, loyalty_point``."""
+    return out.write("shop_customers", shop.customers.join(points, "customer_id")).select("customer_id", "loyalty_point")
+
+
 def refresh_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order totals after new lines, touched orders recomputed from all their lines."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "refresh_order_totals", out_dir)
-    return out.write("orders", refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, shop.line_events))
+    return _write_totals(out, shop, refresh.refresh_order_totals(
+        shop.orders, shop.lines, shop.order_events, shop.line_events))
 
 
 def refresh_loyalty_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loyalty points after new lines, touched customers recomputed from their history."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "refresh_loyalty_points", out_dir)
-    return out.write("customers", refresh.refresh_loyalty_points(
+    return _write_points(out, shop, refresh.refresh_loyalty_points(
         shop.customers, shop.orders, shop.lines, shop.order_events, shop.line_events))
 
 
@@ -136,13 +152,22 @@ def allocate_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return verdicts
 
 
-def check_stock_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Failing lines of the all-or-nothing batch; stock is written only if none fail."""
+def check_stock_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Failing lines of the all-or-nothing batch; stock is written only if none fail.
+
+    ``outcome`` says whether the batch was applied, with the error message if
+    not. With ``strict``, a failing batch raises that error instead.
+    """
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "check_stock_batch", out_dir)
     failures = out.write("failures", stock.check_stock_batch(shop.stocks, shop.orders, shop.order_events, shop.line_events))
-    if failures.isEmpty():
+    applied = failures.isEmpty()
+    message = None if applied else stock.INSUFFICIENT_STOCK
+    out.write("outcome", spark.createDataFrame([(applied, message)], "applied boolean, message string"))
+    if applied:
         out.write("stocks", stock.apply_stock_batch(shop.stocks, shop.orders, shop.order_events, shop.line_events))
+    elif strict:
+        raise ValueError(message)
     return failures
 
 
@@ -176,19 +201,26 @@ def delete_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out.write("stock_levels", result["stocks"])
 
 
-def post_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Post line inserts; writes stock, lines, refused lines and refreshed points."""
+def post_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Post line inserts; writes stock, lines, refused lines and refreshed points.
+
+    With ``strict``, a line that stock cannot serve raises an error before any
+    stock, lines or points are written; the refused lines are.
+    """
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "post_order_items", out_dir)
     result = stock.post_order_items(shop.orders, shop.lines, shop.products, shop.stocks,
                                     shop.order_events, shop.line_events, persist=out.write)
+    refused = out.write("refused", result["refused"])
+    if strict and not refused.where("reason = 'stock'").isEmpty():
+        raise ValueError(stock.INSUFFICIENT_STOCK)
     accepted = out.write("accepted", result["accepted"])
-    out.write("refused", result["refused"])
     out.write("stock_levels", result["stocks"])
     out.write("order_lines", shop.lines.unionByName(accepted.drop("event_id")))
     accepted_feed = accepted.withColumn("op", F.lit("insert"))
-    out.write("shop_customers", refresh.refresh_loyalty_points(
+    _write_points(out, shop, refresh.refresh_loyalty_points(
         shop.customers, shop.orders, shop.lines, shop.order_events, accepted_feed))
+    _write_totals(out, shop, refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, accepted_feed))
     return out.write("order_totals", result["totals"])
 
 
@@ -201,13 +233,22 @@ def apply_line_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     stocks = out.write("stock_levels", result["stocks"])
     out.write("order_lines", result["lines"])
     out.write("refused", result["refused"])
-    accepted = out.write("accepted", result["accepted"]).withColumn("op", F.lit("insert"))
-    out.write("order_totals", refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, accepted))
-    out.write("shop_customers", refresh.refresh_loyalty_points(
-        shop.customers, shop.orders, shop.lines, shop.order_events, accepted))
+    lifetimes = out.write("lifetimes", result["lifetimes"])
+    _write_totals(out, shop, refresh.totals_after_line_events(shop.orders, shop.lines, shop.order_events, lifetimes))
+    _write_points(out, shop, refresh.points_after_line_events(
+        shop.customers, shop.orders, shop.lines, shop.order_events, lifetimes))
     return stocks
 
 
+def stock_shortfall_by_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Units asked for by refused line inserts against units left, after all line events."""
+    shop = load_shop(spark, data_dir)
+    out = RunOutput(spark, "stock_shortfall_by_store", out_dir)
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    facts = out.write("verdicts", keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id"))
+    return stock.stock_shortfall_by_store(facts, shop.stocks)
+
+
 def merge_order_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all order events; lines of deleted stored orders leave and restock."""
     shop = load_shop(spark, data_dir)
