@@ -230,3 +230,12 @@ def test_written_orders_keep_every_column(spark, data_root, scratch):
     again = spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{scratch}/shop_orders")
     no_events = load_shop(spark, folder).order_events.where("false")
     assert {tuple(r) for r in orders.apply_order_updates(again, no_events).collect()} == updated
+
+
+def test_shortfall_counts_refused_units_against_what_is_left(spark):
+    shop = build_shop(spark, line_events=[line_insert(1, 1, 1, 4), line_insert(2, 1, 1, 9), line_insert(3, 1, 2, 2),
+                                          line_insert(4, 4, 2, 3), line_insert(5, 1, 1, None), line_insert(6, 77, 1, 1)])
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    facts = keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id")
+    got = {tuple(r) for r in stock.stock_shortfall_by_store(facts, shop.stocks).collect()}
+    assert got == {(1, 1, 9, 6, 3), (1, 2, 2, 0, 2), (2, 2, 3, None, 3)}

@@ -30,6 +30,11 @@ def parse_date_text(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DATE_TEXT_PATTERN), F.try_to_date(trimmed, "yyyy-M-d"))
 
 
+def utc_day(timestamp: str) -> Column:
+    """A timestamp column's UTC calendar date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def with_parsed_dates(df: DataFrame, columns=ORDER_DATE_COLUMNS) -> DataFrame:
     """Replace each date text column by its parsed date, keeping column order."""
     return df.withColumns({c: parse_date_text(c) for c in columns})

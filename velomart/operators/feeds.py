@@ -12,7 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velomart.operators.common import distinct_events, id_range_width
+from velomart.functions.dates import utc_day
+from velomart.functions.money import cents, line_amount
+from velomart.operators.common import distinct_events, events_of, id_range_width, order_directory
+from velomart.operators.sqltext import AMOUNT, ORDER_STORES_AND_CUSTOMERS
 
 FEEDS = ("order_events", "line_events", "customer_deletions")
 
@@ -80,9 +83,8 @@ def ingest_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [feed_summary(name, df) for name, df in feeds.items()])
 
 
-def late_events(feed: str, events: DataFrame, bucket_width: int | None = None,
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Events whose time is earlier than the latest time among smaller event ids.
+def latest_before(events: DataFrame, bucket_width: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """``event_id, event_time, latest_before``: the latest time among smaller event ids.
 
     The running maximum is computed as a two-level prefix: the maximum of each
     ``event_id`` range (one small row per range), a running maximum over those
@@ -101,11 +103,18 @@ def late_events(feed: str, events: DataFrame, bucket_width: int | None = None,
         ).alias("before_bucket"),
     )
     within = Window.partitionBy("bucket").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    latest_before = F.greatest(F.col("within_bucket"), F.col("before_bucket"))
     return (
         ev.withColumn("within_bucket", F.max("event_time").over(within))
         .join(earlier_buckets, "bucket")
-        .withColumn("latest_before", latest_before)
+        .select("event_id", "event_time", F.greatest("within_bucket", "before_bucket").alias("latest_before"))
+    )
+
+
+def late_events(feed: str, events: DataFrame, bucket_width: int | None = None,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Events whose time is earlier than the latest time among smaller event ids."""
+    return (
+        latest_before(events, bucket_width, rows_per_bucket)
         .where(F.col("latest_before") > F.col("event_time"))
         .select(
             F.lit(feed).alias("feed"), "event_id", "event_time",
@@ -115,6 +124,23 @@ def late_events(feed: str, events: DataFrame, bucket_width: int | None = None,
     )
 
 
+def late_line_revenue_by_day(line_events: DataFrame, orders: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Revenue of new lines per store and UTC day, split by whether the day's report was already closed.
+
+    A line is late when an event that arrived before it has a later UTC date.
+    """
+    arrivals = latest_before(line_events).select(
+        "event_id", F.coalesce(utc_day("latest_before") > utc_day("event_time"), F.lit(False)).alias("late"))
+    lines = events_of(line_events, "insert").join(arrivals, "event_id") \
+        .join(order_directory(orders, order_events).select("order_id", "store_id"), "order_id")
+
+    def revenue(late: bool) -> Column:
+        return cents(F.coalesce(F.sum(F.when(F.col("late") == late, line_amount())), F.lit(0)))
+
+    return lines.groupBy("store_id", utc_day("event_time").alias("sale_day")).agg(
+        revenue(False).alias("on_time_revenue"), revenue(True).alias("late_revenue"))
+
+
 def all_late_events(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [late_events(name, df) for name, df in feeds.items()])
 
@@ -146,3 +172,14 @@ LATE_EVENTS_SQL = " UNION ALL ".join(
 ) WHERE lateness_seconds > 0"""
     for f in FEEDS
 )
+
+LATE_LINE_REVENUE_SQL = f"""
+WITH d AS ({ORDER_STORES_AND_CUSTOMERS}),
+e AS (SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS day FROM (SELECT DISTINCT * FROM line_events)),
+w AS (SELECT *, coalesce(max(day) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > day,
+                         false) AS late FROM e)
+SELECT store_id, day AS sale_day,
+       round(coalesce(sum({AMOUNT}) FILTER (WHERE NOT late), 0), 2)::DECIMAL(18,2) AS on_time_revenue,
+       round(coalesce(sum({AMOUNT}) FILTER (WHERE late), 0), 2)::DECIMAL(18,2) AS late_revenue
+FROM w JOIN d USING (order_id) WHERE op = 'insert' GROUP BY 1, 2
+"""

@@ -219,6 +219,48 @@ def customer_spend_summary(customers: DataFrame, orders: DataFrame, lines: DataF
     )
 
 
+def shipping_punctuality(orders: DataFrame) -> DataFrame:
+    """Orders placed, shipped and shipped late per store and order month, with the mean days to ship."""
+    dated = distinct_orders(orders).select(
+        "store_id", *[parse_date_text(c).alias(c) for c in ("order_date", "required_date", "shipped_date")])
+    return (
+        dated.where(F.col("order_date").isNotNull())
+        .groupBy("store_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"),
+             F.count("shipped_date").alias("shipped"),
+             F.count_if(F.col("shipped_date") > F.col("required_date")).alias("shipped_late"),
+             F.avg(F.datediff("shipped_date", "order_date")).alias("mean_days_to_ship"))
+    )
+
+
+def products_bought_together(lines: DataFrame, persist=None) -> DataFrame:
+    """Pairs of products that share orders: how often, and the lift over chance.
+
+    Each order's distinct products become one sorted basket, so repeated lines
+    count once and one shuffle by order serves every count. A basket yields its
+    pairs, each product paired with itself (its own count) and one empty pair
+    (the number of orders). ``persist`` writes the counts once for their three uses.
+    """
+    baskets = lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("basket"))
+    firsts = baskets.select("basket", F.explode(F.concat("basket", F.array(F.lit(None).cast("long")))).alias("product_a"))
+    partners = F.when(F.col("product_a").isNotNull(), F.filter("basket", lambda b: b >= F.col("product_a")))
+    pairs = firsts.select("product_a", F.explode_outer(partners).alias("product_b"))
+    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    if persist is not None:
+        counts = persist("pair_counts", counts)
+    single = counts.where(F.col("product_a") == F.col("product_b"))
+    with_a = single.select("product_a", F.col("orders_together").alias("orders_a"))
+    with_b = single.select("product_b", F.col("orders_together").alias("orders_b"))
+    order_count = counts.where(F.col("product_a").isNull()).select(F.max("orders_together")).scalar()
+    return (
+        counts.where(F.col("product_a") < F.col("product_b")).join(with_a, "product_a").join(with_b, "product_b")
+        .select("product_a", "product_b", "orders_together",
+                (F.col("orders_together").cast("double") * order_count
+                 / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )
+
+
 DAILY_REVENUE_SERIES_SQL = f"""
 WITH o AS ({DISTINCT_ORDERS}),
 s AS (SELECT order_id, sum({AMOUNT}) AS spend FROM order_lines GROUP BY order_id)
@@ -357,3 +399,21 @@ SELECT k.customer_id, coalesce(c.order_count, 0)::BIGINT AS order_count,
        c.first_order_date, c.last_order_date
 FROM shop_customers k LEFT JOIN c USING (customer_id)
 """
+
+SHIPPING_PUNCTUALITY_SQL = f"""
+WITH o AS ({DISTINCT_ORDERS})
+SELECT store_id, strftime(order_date, '%Y-%m') AS month, count(*) AS orders, count(shipped_date) AS shipped,
+       count(*) FILTER (WHERE shipped_date > required_date) AS shipped_late,
+       avg(shipped_date - order_date) AS mean_days_to_ship
+FROM o WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (na.orders * nb.orders) AS lift
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+"""

@@ -24,3 +24,13 @@ DISTINCT_ORDERS = f"""
          {parsed_date('shipped_date')} AS shipped_date,
          staff_id, store_id
   FROM shop_orders"""
+
+# A line's order is a stored order, else the first insert event of its id.
+ORDER_STORES_AND_CUSTOMERS = """
+  SELECT DISTINCT order_id, store_id, customer_id FROM shop_orders
+  UNION ALL
+  SELECT order_id, store_id, customer_id FROM (
+    SELECT order_id, store_id, customer_id,
+           row_number() OVER (PARTITION BY order_id ORDER BY event_id) AS rn
+    FROM order_events WHERE op = 'insert' AND order_id NOT IN (SELECT order_id FROM shop_orders)
+  ) WHERE rn = 1"""

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velomart.functions.money import cents
+from velomart.operators.common import distinct_orders, order_line_sums
+from velomart.operators.sqltext import AMOUNT
 
-def staff_reporting_chain(staff: DataFrame) -> DataFrame:
-    """``staff_id, depth, top_id, chain_end`` for every staff row."""
+
+def _chains(staff: DataFrame) -> DataFrame:
+    """Per staff row, its ended walk: ``staff_id, depth, top_id, chain_end, visited``."""
     managers = staff.select(F.col("staff_id").alias("at"), F.col("manager_id").alias("next_manager"))
     known = staff.select(F.col("staff_id").alias("next_manager"), F.lit(True).alias("has_row"))
     walk = staff.select(
@@ -35,7 +39,7 @@ def staff_reporting_chain(staff: DataFrame) -> DataFrame:
                 .when(F.array_contains("visited", F.col("next_manager")), F.lit("cycle")),
             )
         )
-        ended = step.where(F.col("chain_end").isNotNull()).select("staff_id", "depth", F.col("at").alias("top_id"), "chain_end")
+        ended = step.where(F.col("chain_end").isNotNull()).select("staff_id", "depth", F.col("at").alias("top_id"), "chain_end", "visited")
         ended = ended.checkpoint(eager=True)
         done = ended if done is None else done.unionByName(ended)
         walk = step.where(F.col("chain_end").isNull()).select(
@@ -46,7 +50,25 @@ def staff_reporting_chain(staff: DataFrame) -> DataFrame:
             F.col("chain_end"),
         ).checkpoint(eager=True)
         if walk.isEmpty():
-            return done.select("staff_id", F.col("depth").cast("int").alias("depth"), "top_id", "chain_end")
+            return done
+
+
+def staff_reporting_chain(staff: DataFrame) -> DataFrame:
+    """``staff_id, depth, top_id, chain_end`` for every staff row."""
+    return _chains(staff).select("staff_id", F.col("depth").cast("int").alias("depth"), "top_id", "chain_end")
+
+
+def staff_sales_rollup(staff: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Own sales of every employee and those of the team that reports to them, themselves included."""
+    sellers = distinct_orders(orders.select("order_id", "staff_id").where(F.col("staff_id").isNotNull()))
+    own = order_line_sums(lines).join(sellers, "order_id").groupBy("staff_id").agg(F.sum("spend").alias("own"))
+    teams = _chains(staff).select("staff_id", F.explode("visited").alias("leader"))
+    sales = teams.join(own, "staff_id", "left").groupBy("leader").agg(
+        F.sum(F.when(F.col("staff_id") == F.col("leader"), F.col("own"))).alias("own"),
+        F.count(F.lit(1)).alias("team_size"), F.sum("own").alias("team"))
+    return sales.select(
+        F.col("leader").alias("staff_id"), cents(F.coalesce("own", F.lit(0))).alias("own_sales"),
+        "team_size", cents(F.coalesce("team", F.lit(0))).alias("team_sales"))
 
 
 STAFF_REPORTING_CHAINS_SQL = """
@@ -69,3 +91,18 @@ SELECT last.staff_id, last.depth::INT AS depth, last.reached AS top_id,
             ELSE 'cycle' END AS chain_end
 FROM last JOIN shop_staff m ON m.staff_id = last.reached
 """
+
+STAFF_SALES_ROLLUP_SQL = f"""
+WITH RECURSIVE reach(leader, staff_id) AS (
+  SELECT staff_id, staff_id FROM shop_staff
+  UNION
+  SELECT m.staff_id, r.staff_id FROM reach r
+  JOIN shop_staff w ON w.staff_id = r.leader JOIN shop_staff m ON m.staff_id = w.manager_id
+),
+own AS (SELECT staff_id, sum({AMOUNT}) AS own FROM order_lines
+        JOIN (SELECT DISTINCT order_id, staff_id FROM shop_orders) USING (order_id) GROUP BY staff_id)
+SELECT leader AS staff_id,
+       round(coalesce(sum(own) FILTER (WHERE staff_id = leader), 0), 2)::DECIMAL(18,2) AS own_sales,
+       count(*) AS team_size, round(coalesce(sum(own), 0), 2)::DECIMAL(18,2) AS team_sales
+FROM reach LEFT JOIN own USING (staff_id) GROUP BY leader
+"""

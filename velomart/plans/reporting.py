@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.operators import derived, history, reports
+from velomart.operators import derived, feeds, history, reports, sales_mart, staff
+from velomart.plans.output import RunOutput
 from velomart.sources.tables import load_shop
 
 
@@ -137,3 +138,32 @@ def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: order count, lifetime spend, first and last order dates."""
     shop = load_shop(spark, data_dir)
     return history.customer_spend_summary(shop.customers, shop.orders, shop.lines)
+
+
+def shipping_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders each store shipped, and shipped late, per order month."""
+    return history.shipping_punctuality(load_shop(spark, data_dir).orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Product pairs that share orders, with their lift over chance, for offers and shelf planning."""
+    out = RunOutput(spark, "products_bought_together", out_dir)
+    return history.products_bought_together(load_shop(spark, data_dir).lines, persist=out.write)
+
+
+def staff_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every employee and of everyone who reports to them."""
+    shop = load_shop(spark, data_dir)
+    return staff.staff_sales_rollup(shop.staff, shop.orders, shop.lines)
+
+
+def late_line_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and day that arrived in time for the day's report, and after it."""
+    shop = load_shop(spark, data_dir)
+    return feeds.late_line_revenue_by_day(shop.line_events, shop.orders, shop.order_events)
+
+
+def sales_mart_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide sales table that reporting tools read."""
+    out = RunOutput(spark, "sales_mart_load", out_dir)
+    return out.write("sales", sales_mart.sales_mart(load_shop(spark, data_dir)))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velomart.functions.dates import parse_date_text
+from velomart.functions.dates import parse_date_text, utc_day
 from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
 from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory
 from velomart.operators.kernels import order_state_step, stock_ledger_step
+from velomart.operators.sqltext import ORDER_STORES_AND_CUSTOMERS
 from velomart.operators.stock import opening_balances
 from velomart.sources.tables import load_shop
 from velomart.streaming.runner import StreamRun, feed_stream, table_file_pattern
@@ -83,16 +84,12 @@ def _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger):
     return inserts.join(directory, "order_id")
 
 
-#: The event's UTC calendar date, whatever the session's time zone.
-UTC_DAY = "date_from_unix_date(cast(floor(unix_seconds(event_time) / 86400) AS int))"
-
-
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, source: str | None = None,
                              out_dir: str | None = None, checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Units and sales per store and UTC day of the event; late events revise their day."""
     lines = _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger)
-    daily = lines.groupBy("store_id", F.expr(UTC_DAY).alias("sale_day")).agg(
+    daily = lines.groupBy("store_id", utc_day("event_time").alias("sale_day")).agg(
         F.sum("quantity").alias("units"), F.sum(line_amount()).alias("exact"))
     run = StreamRun(spark, "stream_store_daily_sales", out_dir, checkpoint)
     run.drive(daily)
@@ -257,15 +254,6 @@ def remaining_after_deletions(spark: SparkSession, data_dir: str, out_dir: str)
 
 # DuckDB statements of the streaming results once all events have arrived.
 
-_DIRECTORY_SQL = """
-  SELECT DISTINCT order_id, store_id, customer_id FROM shop_orders
-  UNION ALL
-  SELECT order_id, store_id, customer_id FROM (
-    SELECT order_id, store_id, customer_id,
-           row_number() OVER (PARTITION BY order_id ORDER BY event_id) AS rn
-    FROM order_events WHERE op = 'insert' AND order_id NOT IN (SELECT order_id FROM shop_orders)
-  ) WHERE rn = 1"""
-
 _INSERTS_SQL = "SELECT DISTINCT * FROM line_events WHERE op = 'insert'"
 
 STREAMED_ORDER_TOTALS_SQL = f"""
@@ -279,7 +267,7 @@ SELECT order_id, round(sum(a), 2)::DECIMAL(18,2) AS total_amount FROM allv GROUP
 """
 
 STREAMED_LOYALTY_POINTS_SQL = f"""
-WITH d AS ({_DIRECTORY_SQL}),
+WITH d AS ({ORDER_STORES_AND_CUSTOMERS}),
 ins AS ({_INSERTS_SQL}),
 touched AS (SELECT DISTINCT d.customer_id FROM ins JOIN d USING (order_id)
             WHERE d.customer_id IN (SELECT customer_id FROM shop_customers)),
@@ -293,7 +281,7 @@ FROM touched t LEFT JOIN s USING (customer_id)
 """
 
 STREAMED_STORE_DAILY_SALES_SQL = f"""
-WITH d AS ({_DIRECTORY_SQL}), ins AS ({_INSERTS_SQL})
+WITH d AS ({ORDER_STORES_AND_CUSTOMERS}), ins AS ({_INSERTS_SQL})
 SELECT d.store_id, CAST(timezone('UTC', ins.event_time) AS DATE) AS sale_day,
        sum(quantity)::BIGINT AS units,
        round(sum(quantity * list_price * (1 - discount)), 2)::DECIMAL(18,2) AS amount
@@ -301,7 +289,7 @@ FROM ins JOIN d USING (order_id) GROUP BY 1, 2
 """
 
 STREAMED_BEST_SELLERS_SQL = f"""
-WITH d AS ({_DIRECTORY_SQL}), ins AS ({_INSERTS_SQL}),
+WITH d AS ({ORDER_STORES_AND_CUSTOMERS}), ins AS ({_INSERTS_SQL}),
 u AS (SELECT d.store_id, ins.product_id, sum(quantity) AS units FROM ins JOIN d USING (order_id) GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY units DESC NULLS LAST, product_id) AS rank FROM u)
 SELECT store_id, rank::INT AS rank, product_id, units::BIGINT AS units FROM r WHERE rank <= 5
