@@ -111,3 +111,71 @@ def test_sale_day_is_utc_in_any_time_zone(spark, data_root):
 def test_empty_landing_folder_gives_an_empty_ranking(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     assert jobs.stream_best_sellers(spark, folder, source=scratch).count() == 0
+
+
+def _streamed_with_a_stop(spark, job, data_dir, feed, scratch):
+    """The job's result after a stop between the first and the later files of a feed."""
+    parts = _split_feed(spark, data_dir, feed, os.path.join(scratch, "parts"))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _stage(parts, landing, 1)
+    job(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
+    _stage(parts, landing, 3)
+    return job(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_order_merge_resume_equals_batch_merge(spark, data_root, scratch, monkeypatch):
+    from velomart.plans import maintenance
+    from velomart.streaming import runner
+
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    data_dir = os.path.join(data_root, "odd")
+    streamed = _streamed_with_a_stop(spark, jobs.stream_merge_order_events, data_dir, "order_events", scratch)
+    batch = os.path.join(scratch, "batch")
+    merged = maintenance.merge_order_events(spark, data_dir, out_dir=batch)
+    assert _rows(streamed.select(*merged.columns)) == _rows(merged)
+    for table in ("order_lines", "stock_levels"):
+        assert _rows(spark.read.parquet(f"{scratch}/out/{table}")) == _rows(spark.read.parquet(f"{batch}/{table}"))
+
+
+def test_order_status_resume_equals_sequential_model(spark, data_root, scratch):
+    from tests.models import order_events_model, parse_date
+
+    data_dir = os.path.join(data_root, "odd")
+    streamed = _streamed_with_a_stop(spark, jobs.stream_order_status, data_dir, "order_events", scratch)
+    shop = load_shop(spark, data_dir)
+    stored = {r.order_id: {"order_status": r.order_status, "shipped_date": parse_date(r.shipped_date),
+                           "store_id": r.store_id} for r in shop.orders.collect()}
+    events = [r.asDict() for r in shop.order_events.dropDuplicates(["event_id"]).collect()]
+    model = order_events_model(stored, events, apply_deletes=False)
+    named = {e["order_id"] for e in events if e["op"] in ("insert", "update")}
+    assert {r.order_id: (r.order_status, r.shipped_date) for r in streamed.collect()} == {
+        k: (v["order_status"], v["shipped_date"]) for k, v in model.items() if k in named}
+
+
+def test_line_event_stream_resume_equals_batch(spark, data_root, scratch, monkeypatch):
+    from velomart.streaming import runner
+
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    data_dir = os.path.join(data_root, "odd")
+    streamed = _streamed_with_a_stop(spark, jobs.stream_apply_line_events, data_dir, "line_events", scratch)
+    shop = load_shop(spark, data_dir)
+    batch = stock.apply_line_events(shop.lines, shop.orders, shop.order_events, shop.stocks, shop.line_events)
+    assert _rows(streamed) == _rows(batch["lines"])
+    assert _rows(spark.read.parquet(f"{scratch}/out/stock_levels")) == _rows(batch["stocks"])
+
+
+def test_point_and_sales_streams_resume_after_a_stop(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    for job in (jobs.stream_loyalty_points, jobs.stream_store_daily_sales, jobs.stream_best_sellers):
+        folder = os.path.join(scratch, job.__name__)
+        assert _rows(_streamed_with_a_stop(spark, job, data_dir, "line_events", folder)) == _rows(job(spark, data_dir))
+
+
+def test_empty_landing_folder_gives_empty_results(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (jobs.stream_order_totals, jobs.stream_loyalty_points, jobs.stream_stock_ledger, jobs.stream_order_status):
+        assert job(spark, folder, source=scratch).count() == 0

@@ -110,136 +110,3 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             schema=pa.schema([("store_id", pa.int64()), ("product_id", pa.int64()),
                               ("segment", pa.int64()), ("start", pa.int64())]),
         )
-
-
-def _line_identity(order_id, product_id, quantity, price, discount) -> str:
-    """Stable text of a line's identity; integer columns may arrive as floats."""
-    return "|".join((str(int(order_id)), str(int(product_id)), str(int(quantity)), str(price), str(discount)))
-
-
-def _value(v):
-    """A pandas cell as a Python value, with NaN and NaT as None."""
-    if v is None:
-        return None
-    try:
-        if v != v:
-            return None
-    except TypeError:
-        return v
-    return v
-
-
-def _columns(frames, names):
-    """The group's rows as lists per column, in ``event_id`` order."""
-    import pandas as pd
-
-    frames = list(frames)
-    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    cols = {n: [_value(v) for v in batch[n].tolist()] for n in names}
-    order = sorted(range(len(cols["event_id"])), key=cols["event_id"].__getitem__)
-    return {n: [c[i] for i in order] for n, c in cols.items()}
-
-
-def _int(v):
-    return None if v is None else int(v)
-
-
-ORDER_EVENT_COLUMNS = ("event_id", "op", "order_status", "store_id", "required_date", "new_date",
-                       "apply_deletes", "stored", "stored_status", "stored_store", "stored_shipped")
-
-
-def order_state_step(key, frames, state):
-    """Advance one order's state over the events of a micro-batch, in ``event_id`` order.
-
-    Rows carry the event (``event_id, op, order_status, store_id,
-    required_date, new_date``, dates parsed) and, from the stored table,
-    ``stored, stored_status, stored_store, stored_shipped``. State is
-    ``(exists, status, store_id, shipped_date)``; deletes apply only when the
-    rows say ``apply_deletes``. Emits the order's state after the batch.
-    """
-    import pandas as pd
-
-    c = _columns(frames, ORDER_EVENT_COLUMNS)
-    if state.exists:
-        exists, status, store, shipped = state.get
-    else:
-        exists = bool(c["stored"][0])
-        status, store, shipped = _int(c["stored_status"][0]), _int(c["stored_store"][0]), c["stored_shipped"][0]
-    for i, op in enumerate(c["op"]):
-        if op == "insert":
-            if exists:
-                continue
-            exists = True
-            status, store = _int(c["order_status"][i]), _int(c["store_id"][i])
-            shipped = None if status in (1, 2, 3) else (c["required_date"][i] if status == 4 else c["new_date"][i])
-        elif op == "update":
-            if not exists:
-                continue
-            new = c["new_date"][i]
-            if new is not None and shipped is None and status is not None and status != 3:
-                status = 4
-            shipped = new
-        elif op == "delete" and c["apply_deletes"][i]:
-            exists = False
-    state.update((exists, status, store, shipped))
-    yield pd.DataFrame({"order_id": [key[0]], "exists": [exists], "order_status": [status],
-                        "store_id": [store], "shipped_date": [shipped]})
-
-
-LEDGER_EVENT_COLUMNS = ("event_id", "op", "order_id", "product_id", "quantity", "list_price", "discount",
-                        "opening", "stored_count")
-
-
-def stock_ledger_step(key, frames, state):
-    """Apply one stock key's line events of a micro-batch in ``event_id`` order.
-
-    Rows carry ``event_id, op, order_id, product_id, quantity, list_price,
-    discount`` plus ``opening`` (the key's opening balance, null without one)
-    and ``stored_count`` (stored lines equal to the event's line). State is
-    ``(started, balance, deleted, accepted)``: the balance, the line
-    identities whose stored lines are already deleted (JSON list), and the
-    accepted inserted lines still present, by identity (JSON object).
-    """
-    import json
-
-    import pandas as pd
-
-    c = _columns(frames, LEDGER_EVENT_COLUMNS)
-    if state.exists:
-        _, balance, deleted_json, accepted_json = state.get
-        balance = _int(balance)
-        deleted = set(json.loads(deleted_json))
-        accepted = json.loads(accepted_json)
-    else:
-        balance = _int(c["opening"][0])
-        deleted, accepted = set(), {}
-    n = len(c["event_id"])
-    verdict, removed_out, after = [None] * n, [None] * n, [None] * n
-    for i in range(n):
-        values = (c["order_id"][i], c["product_id"][i], c["quantity"][i], c["list_price"][i], c["discount"][i])
-        identity = None if any(v is None for v in values) else _line_identity(*values)
-        q = _int(c["quantity"][i])
-        if c["op"][i] == "insert":
-            ok = balance is not None and q is not None and balance >= q
-            if ok:
-                balance -= q
-                if identity is not None:
-                    accepted[identity] = accepted.get(identity, 0) + 1
-            verdict[i] = ok
-        else:
-            removed = 0
-            if identity is not None:
-                if identity not in deleted:
-                    deleted.add(identity)
-                    removed += _int(c["stored_count"][i]) or 0
-                removed += accepted.pop(identity, 0)
-            if balance is not None and q is not None:
-                balance += removed * q
-            removed_out[i] = removed
-        after[i] = balance
-    state.update((True, balance, json.dumps(sorted(deleted)), json.dumps(accepted)))
-    yield pd.DataFrame({
-        "event_id": [int(e) for e in c["event_id"]], "op": c["op"], "accepted": verdict,
-        "lines_removed": removed_out, "balance_after": after,
-        "store_id": [key[0]] * n, "product_id": [key[1]] * n,
-    })

@@ -125,9 +125,14 @@ def keyed_line_events(order_events: DataFrame, orders: DataFrame, line_events: D
 
     A known order can lack a store.
     """
-    directory = order_directory(orders, order_events).select("order_id", "store_id", F.lit(True).alias("known_order"))
-    events = distinct_events(line_events.where(F.col("op").isin(*ops)))
-    return events.join(directory, "order_id", "left").withColumn("known_order", F.col("known_order").isNotNull())
+    return with_order_stores(distinct_events(line_events.where(F.col("op").isin(*ops))),
+                             order_directory(orders, order_events))
+
+
+def with_order_stores(events: DataFrame, directory: DataFrame) -> DataFrame:
+    """Line events with ``store_id`` and ``known_order`` from a directory of orders."""
+    known = directory.select("order_id", "store_id", F.lit(True).alias("known_order"))
+    return events.join(known, "order_id", "left").withColumn("known_order", F.col("known_order").isNotNull())
 
 
 def _identity_known() -> Column:

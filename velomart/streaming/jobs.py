@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from velomart.functions.dates import parse_date_text, utc_day
+from velomart.functions.dates import utc_day
 from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
-from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory
-from velomart.operators.kernels import order_state_step, stock_ledger_step
+from velomart.operators import orders as order_rules
+from velomart.operators import stock
+from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory, order_line_sums
+from velomart.operators.deletes import cascade_orders
 from velomart.operators.sqltext import ORDER_STORES_AND_CUSTOMERS
-from velomart.operators.stock import opening_balances
-from velomart.sources.tables import load_shop
+from velomart.plans.output import RunOutput
+from velomart.sources.tables import Shop, load_shop
 from velomart.streaming.runner import StreamRun, feed_stream, table_file_pattern
 
 
@@ -26,62 +29,57 @@ def _source(data_dir: str, feed: str, source: str | None) -> str:
     return source or table_file_pattern(data_dir, feed)
 
 
+def _order_owners(spark: SparkSession, shop: Shop) -> DataFrame:
+    """``order_id, store_id, customer_id`` of every order, written once per start for all micro-batches."""
+    return RunOutput(spark, "stream_order_owners").write("orders", order_directory(shop.orders, shop.order_events))
+
+
+def _line_inserts(spark, data_dir, source, max_files_per_trigger) -> DataFrame:
+    return feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger) \
+        .where(F.col("op") == "insert")
+
+
+def _spend_so_far(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Stored and streamed spend per key of ``new``; null when no line has an amount."""
+    both = new.unionByName(stored.join(new.select(key), key, "left_semi"))
+    return both.groupBy(key).agg(F.sum("spend").alias("spend"))
+
+
 def stream_order_totals(spark: SparkSession, data_dir: str, source: str | None = None,
                         out_dir: str | None = None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running total per order as line inserts stream in, seeded from stored lines.
+    """Running total per order as line inserts stream in.
 
-    State per order holds exact sums: the stored spend (joined once from the
-    stored lines) and the spend of new lines, with counts of known amounts.
+    The stream keeps the exact spend of new lines; the stored lines of the
+    touched orders are added when the result is read.
     """
-    shop = load_shop(spark, data_dir)
-    seed = shop.lines.withColumn("amount", line_amount()).groupBy("order_id").agg(
-        F.sum("amount").alias("stored_spend"), F.count("amount").alias("stored_amounts"))
-    inserts = feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger) \
-        .where(F.col("op") == "insert").withColumn("amount", line_amount())
-    state = inserts.join(seed, "order_id", "left").groupBy("order_id").agg(
-        F.sum("amount").alias("new_spend"), F.count("amount").alias("new_amounts"),
-        F.max("stored_spend").alias("stored_spend"), F.max("stored_amounts").alias("stored_amounts"))
+    inserts = _line_inserts(spark, data_dir, source, max_files_per_trigger)
     run = StreamRun(spark, "stream_order_totals", out_dir, checkpoint)
-    run.drive(state)
-    current = run.latest(["order_id"])
-    known = F.coalesce("stored_amounts", F.lit(0)) + F.col("new_amounts") > 0
-    total = F.coalesce("stored_spend", F.lit(0)) + F.coalesce("new_spend", F.lit(0))
-    return current.select("order_id", F.when(known, cents(total)).alias("total_amount"))
+    run.drive(inserts.groupBy("order_id").agg(F.sum(line_amount()).alias("spend")), keys=["order_id"])
+    stored = order_line_sums(load_shop(spark, data_dir).lines).select("order_id", "spend")
+    current = _spend_so_far(run.latest(["order_id"]), stored, "order_id")
+    return current.select("order_id", cents(F.col("spend")).alias("total_amount"))
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str, source: str | None = None,
                           out_dir: str | None = None, checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Points per customer as line inserts stream in; state keeps exact spend."""
+    """Points per customer as line inserts stream in, from the exact spend over all their orders."""
     shop = load_shop(spark, data_dir)
-    directory = order_directory(shop.orders, shop.order_events).select("order_id", "customer_id") \
-        .join(shop.customers.select("customer_id"), "customer_id", "left_semi")
-    stored = shop.lines.withColumn("amount", line_amount()).join(directory, "order_id") \
-        .groupBy("customer_id").agg(F.sum("amount").alias("stored_spend"), F.count("amount").alias("stored_amounts"))
-    inserts = feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger) \
-        .where(F.col("op") == "insert").withColumn("amount", line_amount())
-    state = (
-        inserts.join(directory, "order_id")
-        .join(stored, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("new_spend"), F.count("amount").alias("new_amounts"),
-             F.max("stored_spend").alias("stored_spend"), F.max("stored_amounts").alias("stored_amounts"))
-    )
+    owners = _order_owners(spark, shop).select("order_id", "customer_id")
+    inserts = _line_inserts(spark, data_dir, source, max_files_per_trigger)
     run = StreamRun(spark, "stream_loyalty_points", out_dir, checkpoint)
-    run.drive(state)
-    current = run.latest(["customer_id"])
-    known = F.coalesce("stored_amounts", F.lit(0)) + F.col("new_amounts") > 0
-    spend = F.coalesce("stored_spend", F.lit(0)) + F.coalesce("new_spend", F.lit(0))
-    return current.select("customer_id", F.when(known, loyalty_points_from_spend(spend)).alias("loyalty_point"))
+    run.drive(inserts.join(owners, "order_id").groupBy("customer_id").agg(F.sum(line_amount()).alias("spend")),
+              keys=["customer_id"])
+    new = run.latest(["customer_id"]).join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+    stored = order_line_sums(shop.lines).join(owners, "order_id").groupBy("customer_id").agg(F.sum("spend").alias("spend"))
+    return _spend_so_far(new, stored, "customer_id").select(
+        "customer_id", loyalty_points_from_spend(F.col("spend")).alias("loyalty_point"))
 
 
 def _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger):
-    shop = load_shop(spark, data_dir)
-    directory = order_directory(shop.orders, shop.order_events).select("order_id", "store_id")
-    inserts = feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger) \
-        .where(F.col("op") == "insert")
-    return inserts.join(directory, "order_id")
+    owners = _order_owners(spark, load_shop(spark, data_dir)).select("order_id", "store_id")
+    return _line_inserts(spark, data_dir, source, max_files_per_trigger).join(owners, "order_id")
 
 
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -92,7 +90,7 @@ def stream_store_daily_sales(spark: SparkSession, data_dir: str, source: str | N
     daily = lines.groupBy("store_id", utc_day("event_time").alias("sale_day")).agg(
         F.sum("quantity").alias("units"), F.sum(line_amount()).alias("exact"))
     run = StreamRun(spark, "stream_store_daily_sales", out_dir, checkpoint)
-    run.drive(daily)
+    run.drive(daily, keys=["store_id", "sale_day"])
     return run.latest(["store_id", "sale_day"]).select(
         "store_id", "sale_day", F.col("units").cast("bigint").alias("units"), cents(F.col("exact")).alias("amount"))
 
@@ -104,7 +102,7 @@ def stream_best_sellers(spark: SparkSession, data_dir: str, source: str | None =
     lines = _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger)
     units = lines.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units"))
     run = StreamRun(spark, "stream_best_sellers", out_dir, checkpoint)
-    run.drive(units)
+    run.drive(units, keys=["store_id", "product_id"])
     order = Window.partitionBy("store_id").orderBy(F.desc_nulls_last("units"), F.asc("product_id"))
     return (
         run.latest(["store_id", "product_id"])
@@ -115,86 +113,135 @@ def stream_best_sellers(spark: SparkSession, data_dir: str, source: str | None =
     )
 
 
-ORDER_STATE = "exists boolean, order_status int, store_id long, shipped_date date"
-ORDER_STATE_OUT = "order_id long, exists boolean, order_status int, store_id long, shipped_date date"
+ORDER_STATE = ("order_id long, present boolean, customer_id long, order_status int, order_date date, "
+               "required_date date, shipped_date date, staff_id long, store_id long")
 
 
-def _order_states(spark, data_dir, source, max_files_per_trigger, apply_deletes: bool, job: str,
-                  out_dir, checkpoint):
+def _merge_orders(spark, data_dir, source, max_files_per_trigger, ops: tuple[str, ...], job: str,
+                  out_dir, checkpoint) -> tuple[Shop, StreamRun, DataFrame]:
+    """Apply order events to the orders, micro-batch by micro-batch, with the batch merge's rules.
+
+    Each micro-batch reads the current rows of the orders it names, merges its
+    events into them and writes those orders' new rows (``present`` is false
+    for a missing or deleted order) and the stored orders that it deleted.
+    Returns the tables, the run and the current rows of all orders named so far.
+    """
     shop = load_shop(spark, data_dir)
-    stored = distinct_orders(shop.orders).select(
-        "order_id", F.lit(True).alias("stored"), F.col("order_status").alias("stored_status"),
-        F.col("store_id").alias("stored_store"), parse_date_text("shipped_date").alias("stored_shipped"))
     events = feed_stream(spark, _source(data_dir, "order_events", source), "order_events", max_files_per_trigger)
-    ops = ("insert", "update", "delete") if apply_deletes else ("insert", "update")
-    shaped = events.where(F.col("op").isin(*ops)).select(
-        "order_id", "event_id", "op", "order_status", "store_id",
-        parse_date_text("required_date").alias("required_date"),
-        parse_date_text("shipped_date").alias("new_date"),
-        F.lit(apply_deletes).alias("apply_deletes"),
-    ).join(stored, "order_id", "left")
-    states = shaped.groupBy("order_id").applyInPandasWithState(
-        order_state_step, ORDER_STATE_OUT, ORDER_STATE, "update", "NoTimeout")
     run = StreamRun(spark, job, out_dir, checkpoint)
-    run.drive(states)
-    return shop, stored, run.latest(["order_id"], schema=ORDER_STATE_OUT)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = run.keep("events", batch, batch_id)
+        named = batch.select("order_id").distinct()
+        seen = run.latest(["order_id"], "orders", ORDER_STATE, before=batch_id).join(named, "order_id", "left_semi")
+        stored = shop.orders.join(named, "order_id", "left_semi").join(seen.select("order_id"), "order_id", "left_anti")
+        current = seen.where("present").select(*[F.col(f.name).cast(f.dataType) for f in shop.orders.schema])
+        merged, deleted = order_rules.merge_order_events(stored.unionByName(current), batch)
+        after = named.join(merged.withColumn("present", F.lit(True)), "order_id", "left")
+        columns = StructType.fromDDL(ORDER_STATE).names
+        run.keep("orders", after.withColumn("present", F.coalesce("present", F.lit(False))).select(*columns),
+                 batch_id, keys=["order_id"])
+        run.keep("deleted_orders", deleted.join(shop.orders, "order_id", "left_semi"), batch_id)
+
+    run.drive(events.where(F.col("op").isin(*ops)), name="merge", output_mode="append", each_batch=merge)
+    return shop, run, run.latest(["order_id"], "orders", ORDER_STATE)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, source: str | None = None,
                         out_dir: str | None = None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Current status and ship date of every existing order named by an insert or update."""
-    _, _, current = _order_states(spark, data_dir, source, max_files_per_trigger, False,
+    _, _, current = _merge_orders(spark, data_dir, source, max_files_per_trigger, ("insert", "update"),
                                   "stream_order_status", out_dir, checkpoint)
-    return current.where("exists").select("order_id", "order_status", "shipped_date")
+    return current.where("present").select("order_id", "order_status", "shipped_date")
+
+
+def _all_orders(shop: Shop, current: DataFrame) -> DataFrame:
+    """Stored orders that no event named, and the current rows of the others."""
+    untouched = distinct_orders(shop.orders).join(current.select("order_id"), "order_id", "left_anti")
+    return order_rules.parsed_orders(untouched).unionByName(current.where("present").drop("present"))
 
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                                out_dir: str | None = None, checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Order counts per store and status over the current orders, deletes applied."""
-    shop, stored, current = _order_states(spark, data_dir, source, max_files_per_trigger, True,
-                                          "stream_order_status_counts", out_dir, checkpoint)
-    untouched = stored.join(current.select("order_id"), "order_id", "left_anti").select(
-        F.col("stored_store").alias("store_id"), F.col("stored_status").alias("order_status"))
-    live = current.where("exists").select("store_id", "order_status")
-    return untouched.unionByName(live).groupBy("store_id", "order_status").agg(
-        F.count(F.lit(1)).alias("order_count"))
+    shop, _, current = _merge_orders(spark, data_dir, source, max_files_per_trigger, ("insert", "update", "delete"),
+                                     "stream_order_status_counts", out_dir, checkpoint)
+    return _all_orders(shop, current).groupBy("store_id", "order_status").agg(F.count(F.lit(1)).alias("order_count"))
 
 
-LEDGER_STATE = "started boolean, balance int, deleted string, accepted string"
-LEDGER_OUT = ("event_id long, op string, accepted boolean, lines_removed long, balance_after int, "
-              "store_id long, product_id long")
+def stream_merge_order_events(spark: SparkSession, data_dir: str, source: str | None = None,
+                              out_dir: str | None = None, checkpoint: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The orders table kept current; the lines left and the restocked stock are written alongside."""
+    shop, run, current = _merge_orders(spark, data_dir, source, max_files_per_trigger, ("insert", "update", "delete"),
+                                       "stream_merge_order_events", out_dir, checkpoint)
+    doomed = run.batches("deleted_orders", "order_id long").select("order_id").distinct()
+    cascade = cascade_orders(doomed, shop.orders, shop.lines, shop.stocks)
+    cascade["lines"].write.mode("overwrite").parquet(run.sink("order_lines"))
+    cascade["stocks"].write.mode("overwrite").parquet(run.sink("stock_levels"))
+    return _all_orders(shop, current)
 
 
-def stream_stock_ledger(spark: SparkSession, data_dir: str, source: str | None = None,
-                        out_dir: str | None = None, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A verdict and balance per line insert or delete, applied per key in arrival order.
+LEDGER = ("order_id long, store_id long, product_id long, event_id long, op string, quantity int, "
+          "list_price decimal(10,2), discount decimal(4,2), accepted boolean, lines_removed long, balance_after int")
+BALANCES = "store_id long, product_id long, quantity int"
 
-    Opening stock and the stored line counts are joined to the stream; state
-    per (store, product) keeps the balance and which lines are present.
-    Refused inserts are written alongside.
+
+def _stock_ledger(spark, data_dir, source, max_files_per_trigger, job: str, out_dir, checkpoint
+                  ) -> tuple[Shop, StreamRun, DataFrame]:
+    """Fold line events into stock and lines, micro-batch by micro-batch, with the batch fold.
+
+    A micro-batch starts from the last balance of the keys it names and from
+    the present lines that its deletes name. It writes its verdicts, its
+    refused inserts and the new balances. Returns the tables, the run and the
+    verdicts of all events.
     """
     shop = load_shop(spark, data_dir)
-    directory = order_directory(shop.orders, shop.order_events).select("order_id", "store_id")
-    stored_counts = shop.lines.groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("stored_count"))
+    owners = _order_owners(spark, shop)
     events = feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger)
-    shaped = (
-        events.where(F.col("op").isin("insert", "delete"))
-        .join(directory, "order_id", "left")
-        .join(opening_balances(shop.stocks), ["store_id", "product_id"], "left")
-        .join(stored_counts, list(LINE_IDENTITY), "left")
-        .select("store_id", "product_id", "event_id", "op", "order_id", "quantity",
-                "list_price", "discount", "opening", "stored_count")
-    )
-    ledger = shaped.groupBy("store_id", "product_id").applyInPandasWithState(
-        stock_ledger_step, LEDGER_OUT, LEDGER_STATE, "append", "NoTimeout")
-    run = StreamRun(spark, "stream_stock_ledger", out_dir, checkpoint)
-    run.drive(ledger, output_mode="append")
-    rows = run.batches(schema=LEDGER_OUT).drop("batch_id")
-    rows.where("op = 'insert' AND NOT accepted").write.mode("overwrite").parquet(run.sink("refused"))
-    return rows.select("event_id", "op", "store_id", "product_id", "accepted", "lines_removed", "balance_after")
+    run = StreamRun(spark, job, out_dir, checkpoint)
+    key = ["store_id", "product_id"]
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        keyed = run.keep("events", stock.with_order_stores(batch, owners), batch_id)
+        named = keyed.select(*key).distinct()
+        moved = run.latest(key, "balances", BALANCES, before=batch_id).withColumnRenamed("quantity", "moved")
+        start = stock.opening_balances(shop.stocks.join(named, key, "left_semi")).join(moved, key, "left").select(
+            *key, F.coalesce("moved", "opening").alias("quantity"))
+        deletes = keyed.where(F.col("op") == "delete").select(*LINE_IDENTITY).distinct()
+        earlier = run.batches("ledger", LEDGER).where(F.col("batch_id") < batch_id).drop("batch_id")
+        present = stock.line_lifetimes(shop.lines.join(deletes, list(LINE_IDENTITY), "left_semi"),
+                                       earlier.join(deletes, list(LINE_IDENTITY), "left_semi"))
+        lines = present.where(F.col("deleted_by").isNull()).select(*shop.lines.columns)
+        verdicts = keyed.join(stock.allocate(keyed, start, lines), "event_id")
+        facts = run.keep("ledger", verdicts.select(*StructType.fromDDL(LEDGER).names), batch_id)
+        run.keep("refused", facts.where((F.col("op") == "insert") & ~F.col("accepted")), batch_id)
+        run.keep("balances", stock.final_balances(start, facts), batch_id, keys=key)
+
+    run.drive(events.where(F.col("op").isin("insert", "delete")), name="fold", output_mode="append", each_batch=fold)
+    return shop, run, run.batches("ledger", LEDGER).drop("batch_id")
+
+
+def stream_stock_ledger(spark: SparkSession, data_dir: str, source: str | None = None,
+                        out_dir: str | None = None, checkpoint: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A verdict and balance per line insert or delete, applied in arrival order; refused inserts are written."""
+    _, _, ledger = _stock_ledger(spark, data_dir, source, max_files_per_trigger,
+                                 "stream_stock_ledger", out_dir, checkpoint)
+    return ledger.select("event_id", "op", "store_id", "product_id", "accepted", "lines_removed", "balance_after")
+
+
+def stream_apply_line_events(spark: SparkSession, data_dir: str, source: str | None = None,
+                             out_dir: str | None = None, checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order lines kept current; the stock levels and refused inserts are written alongside."""
+    shop, run, ledger = _stock_ledger(spark, data_dir, source, max_files_per_trigger,
+                                      "stream_apply_line_events", out_dir, checkpoint)
+    stock.final_balances(shop.stocks, ledger).write.mode("overwrite").parquet(run.sink("stock_levels"))
+    lifetimes = stock.line_lifetimes(shop.lines, ledger)
+    return lifetimes.where(F.col("deleted_by").isNull()).select(*shop.lines.columns)
 
 
 def stream_customer_deletions(spark: SparkSession, data_dir: str, source: str | None = None,
