@@ -109,3 +109,58 @@ def refreshed_values_model(stock_rows, stored_lines, directory, events):
             points[customer] = None if not spends else (sum(spends) / 10).quantize(
                 Decimal("0.01"), ROUND_HALF_UP).quantize(Decimal("1"), ROUND_HALF_EVEN)
     return totals, points
+
+
+def nightly_close_model(tables):
+    """Orders with totals, lines and stock after the three feeds, applied one event at a time.
+
+    ``tables`` holds lists of row dicts by table name, each event once.
+    """
+    orders = {r["order_id"]: {**r, "shipped_date": parse_date(r["shipped_date"])} for r in tables["shop_orders"]}
+    lines = [tuple(r.values()) for r in tables["order_lines"]]
+    stock = {}
+    for r in tables["stock_levels"]:
+        stock.setdefault((r["store_id"], r["product_id"]), []).append(r["quantity"])
+
+    def give_back(store, removed):
+        for line in removed:
+            rows = stock.get((store, line[1]), [])
+            stock[(store, line[1])] = [None if None in (q, line[2]) else q + line[2] for q in rows]
+
+    def remove_order(order_id):
+        gone = [x for x in lines if x[0] == order_id]
+        lines[:] = [x for x in lines if x[0] != order_id]
+        give_back(orders.pop(order_id)["store_id"], gone)
+
+    for e in sorted(tables["order_events"], key=lambda e: e["event_id"]):
+        if e["op"] == "delete" and e["order_id"] in orders:
+            remove_order(e["order_id"])
+        elif e["op"] != "delete":
+            after = order_events_model({k: orders[k] for k in [e["order_id"]] if k in orders}, [e])
+            for k, v in after.items():
+                orders[k] = {"customer_id": e["customer_id"], **v}
+    for e in sorted(tables["line_events"], key=lambda e: e["event_id"]):
+        line = tuple(e[c] for c in ("order_id", "product_id", "quantity", "list_price", "discount"))
+        store = orders.get(line[0], {}).get("store_id")
+        rows = stock.get((store, line[1]), [])
+        if e["op"] == "delete":
+            gone = [x for x in lines if x == line and None not in line]
+            if gone:
+                lines = [x for x in lines if x != line]
+                give_back(store, gone)
+        elif len(rows) == 1 and None not in (rows[0], line[2]) and rows[0] >= line[2]:
+            rows[0] -= line[2]
+            lines.append(line)
+    customers = {r["customer_id"] for r in tables["shop_customers"]}
+    doomed = {e["customer_id"] for e in tables["customer_deletions"]} & customers
+    for order_id in [k for k, v in orders.items() if v["customer_id"] in doomed]:
+        remove_order(order_id)
+    amounts = {}
+    for order_id, _, q, p, d in lines:
+        amounts.setdefault(order_id, []).append(None if None in (q, p, d) else q * p * (1 - d))
+    totals = {}
+    for order_id in orders:
+        known = [a for a in amounts.get(order_id, [Decimal(0)]) if a is not None]
+        totals[order_id] = sum(known).quantize(Decimal("0.01"), ROUND_HALF_UP) if known else None
+    rows = {(k, v["order_status"], v["shipped_date"], v["store_id"], totals[k]) for k, v in orders.items()}
+    return rows, lines, [(*k, q) for k, qs in stock.items() for q in qs]

@@ -239,3 +239,25 @@ def test_shortfall_counts_refused_units_against_what_is_left(spark):
     facts = keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id")
     got = {tuple(r) for r in stock.stock_shortfall_by_store(facts, shop.stocks).collect()}
     assert got == {(1, 1, 9, 6, 3), (1, 2, 2, 0, 2), (2, 2, 3, None, 3)}
+
+
+def test_nightly_close_equals_sequential_replay(spark, data_root, scratch):
+    import os
+
+    from tests.models import nightly_close_model
+    from velomart.plans import maintenance
+    from velomart.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    names = ("shop_customers", "shop_orders", "order_lines", "stock_levels")
+    feeds = ("order_events", "line_events", "customer_deletions")
+    tables = {n: [r.asDict() for r in read_table(spark, folder, n).collect()] for n in names}
+    tables |= {n: [r.asDict() for r in read_table(spark, folder, n).dropDuplicates(["event_id"]).collect()] for n in feeds}
+    rows, lines, stocks = nightly_close_model(tables)
+    closed = maintenance.nightly_close(spark, folder, out_dir=scratch)
+    assert {tuple(r) for r in closed.select(
+        "order_id", "order_status", "shipped_date", "store_id", "total_amount").collect()} == rows
+    for name, expected in (("order_lines", lines), ("stock_levels", stocks)):
+        columns = tables[name][0].keys()
+        got = spark.read.parquet(f"{scratch}/{name}").select(*columns).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)

@@ -119,9 +119,9 @@ def _event_effects(stored_ids: DataFrame, events: DataFrame) -> DataFrame:
 def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None) -> tuple[DataFrame, DataFrame]:
     """Upsert every order event in ``event_id`` order.
 
-    Returns ``(merged, deleted_stored_ids)``: the orders present at the end
-    with their eight columns, dates parsed, and the ids of stored orders that
-    a delete removed (their lines leave with them). With ``persist`` (a
+    Returns ``(merged, deleted_ids)``: the orders present at the end with their
+    eight columns, dates parsed, and the ids of orders that a delete removed,
+    created again or not (their stored lines leave with them). With ``persist`` (a
     function that writes a DataFrame and reads it back), the marked events
     are materialised once and both results read from them.
     """
@@ -134,7 +134,7 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
     per_order = effects.groupBy("order_id").agg(
         F.max_by("exists_after", "event_id").alias("exists_at_end"),
         F.max(F.when((F.col("op") == "insert") & F.col("effective"), F.col("event_id"))).alias("version_start"),
-        F.bool_or((F.col("op") == "delete") & F.col("effective") & F.col("stored")).alias("stored_deleted"),
+        F.bool_or((F.col("op") == "delete") & F.col("effective")).alias("deleted"),
     )
     # Base state of each touched order's current version: its insert, or the stored row.
     inserted = parsed_orders_with_event(events.where(F.col("op") == "insert")).withColumn(
@@ -159,7 +159,7 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
     )
     folded = _fold_ship_dates(versions.drop("version_start"), updates)
     merged = untouched.unionByName(folded.select(*ORDER_COLUMNS))
-    deleted = per_order.where(F.col("stored_deleted")).select("order_id")
+    deleted = per_order.where(F.col("deleted")).select("order_id")
     return merged, deleted
 
 

@@ -310,8 +310,8 @@ def apply_line_events(
     """Apply line inserts and deletes in arrival order to the lines and the stock.
 
     Returns ``stocks`` (one row per stock row), ``lines`` (final order lines),
-    ``refused`` (refused inserts) and ``lifetimes`` (every line that was ever
-    present, see ``line_lifetimes``), all lazy. With ``persist``, the
+    ``refused`` (refused inserts), ``verdicts`` (every event's outcome) and
+    ``lifetimes`` (every line that was ever present, see ``line_lifetimes``), all lazy. With ``persist``, the
     per-event verdicts are written once and every result is derived from the
     written table.
     """
@@ -323,6 +323,7 @@ def apply_line_events(
         "stocks": final_balances(stocks, facts),
         "lines": lifetimes.where(F.col("deleted_by").isNull()).select(*lines.columns),
         "refused": facts.where(F.col("op") == "insert").where(~F.col("accepted")).drop("accepted", "lines_removed"),
+        "verdicts": facts,
         "lifetimes": lifetimes,
     }
 

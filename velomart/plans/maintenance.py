@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.operators import checks, deletes, feeds, impact, orders, refresh, sketches, staff, stock
+from velomart.operators.common import order_directory
 from velomart.operators.derived import loyalty_points, order_totals
 from velomart.plans.output import RunOutput
 from velomart.sources.tables import Shop, load_shop, read_table
@@ -250,12 +251,13 @@ def stock_shortfall_by_store(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def merge_order_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert all order events; lines of deleted stored orders leave and restock."""
+    """Upsert all order events; lines of deleted orders leave and restock."""
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "merge_order_events", out_dir)
     merged, deleted = orders.merge_order_events(shop.orders, shop.order_events, persist=out.write)
     deleted = out.write("deleted_orders", deleted)
-    cascade = deletes.cascade_orders(deleted, shop.orders, shop.lines, shop.stocks)
+    cascade = deletes.cascade_orders(
+        deleted, order_directory(shop.orders, shop.order_events), shop.lines, shop.stocks)
     out.write("order_lines", cascade["lines"])
     out.write("stock_levels", cascade["stocks"])
     return out.write("shop_orders", merged)
@@ -277,3 +279,37 @@ def sales_history_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     out.write("violations/columns", checks.check_columns(shop))
     return out.write("shop_orders", loaded.select(*columns))
 
+
+def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the order, line and customer feeds in turn and write the tables that the next run reads.
+
+    Each feed works on what the one before left: orders are merged first, line
+    events then meet the orders that remain, and customer deletions take
+    inserted orders and lines with them. Returns the remaining orders with totals.
+    """
+    shop = load_shop(spark, data_dir)
+    out = RunOutput(spark, "nightly_close", out_dir)
+    merged, deleted = orders.merge_order_events(shop.orders, shop.order_events, persist=out.write)
+    merged = out.write("merged_orders", merged)
+    kept = deletes.cascade_orders(out.write("deleted_orders", deleted),
+                                  order_directory(shop.orders, shop.order_events), shop.lines, shop.stocks)
+    kept_lines, kept_stocks = out.write("kept_lines", kept["lines"]), out.write("kept_stocks", kept["stocks"])
+
+    changed = stock.apply_line_events(kept_lines, merged, shop.order_events.where(F.lit(False)), kept_stocks,
+                                      shop.line_events, persist=out.write)
+    out.write("refused", changed["refused"])
+    # Keys with several stock rows have no balance to fold; their returns go to each row.
+    returned = changed["verdicts"].where("op = 'delete' AND lines_removed > 0 AND balance_after IS NULL").select(
+        "store_id", "product_id", (F.col("quantity") * F.col("lines_removed")).alias("quantity"))
+    stocks = out.write("changed_stocks", deletes.restock(changed["stocks"], returned, null_quantity_nulls=False))
+    lines = out.write("changed_lines", changed["lines"])
+
+    left = deletes.delete_customers(shop.customers, merged, lines, stocks, shop.customer_deletions)
+    out.write("stock_levels", left["stocks"])
+    lines = out.write("order_lines", left["lines"])
+    remaining = left["orders"].join(order_totals(left["orders"], lines), "order_id")
+    written = out.write("shop_orders", remaining.select(
+        "order_id", "customer_id", "order_status", "order_date", "required_date", "shipped_date",
+        "total_amount", "staff_id", "store_id"))
+    out.write("shop_customers", left["customers"].join(loyalty_points(left["customers"], written, lines), "customer_id"))
+    return written

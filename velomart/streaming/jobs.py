@@ -123,7 +123,7 @@ def _merge_orders(spark, data_dir, source, max_files_per_trigger, ops: tuple[str
 
     Each micro-batch reads the current rows of the orders it names, merges its
     events into them and writes those orders' new rows (``present`` is false
-    for a missing or deleted order) and the stored orders that it deleted.
+    for a missing or deleted order) and the ids that it deleted.
     Returns the tables, the run and the current rows of all orders named so far.
     """
     shop = load_shop(spark, data_dir)
@@ -141,7 +141,7 @@ def _merge_orders(spark, data_dir, source, max_files_per_trigger, ops: tuple[str
         columns = StructType.fromDDL(ORDER_STATE).names
         run.keep("orders", after.withColumn("present", F.coalesce("present", F.lit(False))).select(*columns),
                  batch_id, keys=["order_id"])
-        run.keep("deleted_orders", deleted.join(shop.orders, "order_id", "left_semi"), batch_id)
+        run.keep("deleted_orders", deleted, batch_id)
 
     run.drive(events.where(F.col("op").isin(*ops)), name="merge", output_mode="append", each_batch=merge)
     return shop, run, run.latest(["order_id"], "orders", ORDER_STATE)
@@ -178,7 +178,7 @@ def stream_merge_order_events(spark: SparkSession, data_dir: str, source: str |
     shop, run, current = _merge_orders(spark, data_dir, source, max_files_per_trigger, ("insert", "update", "delete"),
                                        "stream_merge_order_events", out_dir, checkpoint)
     doomed = run.batches("deleted_orders", "order_id long").select("order_id").distinct()
-    cascade = cascade_orders(doomed, shop.orders, shop.lines, shop.stocks)
+    cascade = cascade_orders(doomed, order_directory(shop.orders, shop.order_events), shop.lines, shop.stocks)
     cascade["lines"].write.mode("overwrite").parquet(run.sink("order_lines"))
     cascade["stocks"].write.mode("overwrite").parquet(run.sink("stock_levels"))
     return _all_orders(shop, current)
@@ -264,16 +264,15 @@ def stream_customer_deletions(spark: SparkSession, data_dir: str, source: str |
     run = StreamRun(spark, "stream_customer_deletions", out_dir, checkpoint)
 
     def cascade(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("customer_id").distinct()
+        ids = run.keep("deleted_customers", batch.select("customer_id").distinct(), batch_id)
         doomed = shop.orders.join(ids, "customer_id", "left_semi").select("order_id", "store_id").distinct()
         back = (
             shop.lines.join(doomed, "order_id")
             .groupBy("store_id", "product_id")
             .agg(F.sum("quantity").alias("back"), F.bool_or(F.col("quantity").isNull()).alias("has_null"))
         )
-        ids.write.mode("overwrite").parquet(f"{run.sink('deleted_customers')}/batch_id={batch_id}")
-        doomed.select("order_id").write.mode("overwrite").parquet(f"{run.sink('deleted_orders')}/batch_id={batch_id}")
-        back.write.mode("overwrite").parquet(f"{run.sink('restock')}/batch_id={batch_id}")
+        run.keep("deleted_orders", doomed.select("order_id"), batch_id)
+        run.keep("restock", back, batch_id)
 
     run.drive(requests, name="requests", output_mode="append", each_batch=cascade)
     deltas = run.batches("restock", schema="store_id long, product_id long, back long, has_null boolean")
