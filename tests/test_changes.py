@@ -121,7 +121,9 @@ def test_job_resumes_from_committed_steps(spark, data_root, scratch):
     keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
     RunOutput(spark, "apply_line_events", partial).write(
         "verdicts", keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id"))
+    committed = sorted(os.listdir(os.path.join(partial, "verdicts")))
     resumed = maintenance.apply_line_events(spark, folder, out_dir=partial)
+    assert sorted(os.listdir(os.path.join(partial, "verdicts"))) == committed
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
 
 

@@ -86,3 +86,24 @@ def test_sketches_within_bounds(spark, data_root):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     shares = {r.product_id: r.share for r in sketches.heavy_hitter_products(shop.lines).collect()}
     assert 7 in shares and shares[7] > 5
+
+
+def test_order_value_quantiles_are_close_in_rank(spark, data_root):
+    import os
+    from bisect import bisect_left, bisect_right
+
+    from velomart.operators import sketches
+    from velomart.operators.common import distinct_orders, order_line_sums
+    from velomart.sources.tables import load_shop
+
+    shop = load_shop(spark, os.path.join(data_root, "sf0.001"))
+    values = {}
+    for r in order_line_sums(shop.lines).join(distinct_orders(shop.orders), "order_id").where("spend IS NOT NULL").collect():
+        values.setdefault(r.store_id, []).append(float(r.spend))
+    got = {r.store_id: (r.median, r.p90) for r in sketches.approx_order_value_quantiles(shop.orders, shop.lines).collect()}
+    assert got.keys() == values.keys()
+    for store, known in values.items():
+        known.sort()
+        for value, share in zip(got[store], (0.5, 0.9)):
+            slack = 1 + 0.01 * len(known)
+            assert bisect_left(known, value) - slack <= share * len(known) <= bisect_right(known, value) + slack

@@ -154,13 +154,15 @@ def unparsed_date_counts(orders: DataFrame) -> DataFrame:
 
 def order_date_rejects(orders: DataFrame) -> DataFrame:
     """Distinct ``order_id, column_name, raw_text`` for present texts that do not parse."""
-    per_column = [
-        orders.where(date_text_rejected(c)).select(
-            "order_id", F.lit(c).alias("column_name"), F.col(c).alias("raw_text")
-        )
+    texts = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(date_text_rejected(c), F.col(c)).alias("raw_text"))
         for c in ORDER_DATE_COLUMNS
-    ]
-    return _union(per_column).distinct()
+    ])
+    return (
+        orders.select("order_id", F.inline(texts))
+        .where(F.col("raw_text").isNotNull())
+        .distinct()
+    )
 
 
 PRIMARY_KEY_REPEATS_SQL = " UNION ALL ".join(
