@@ -1,9 +1,11 @@
 """Generated event sequences: the Spark jobs equal the sequential models."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pyarrow as pa
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
@@ -145,6 +147,22 @@ def test_segmented_keys_match_model(spark, raw, stocks):
     assert got == expected
 
 
+@pytest.mark.parametrize("opening, segment_events", [(3, 4), (25, 7), (10_000, 40), (-2, 5)])
+def test_hot_key_with_deletes_is_folded_in_segments(spark, opening, segment_events):
+    """Deletes remove lines that earlier segments accepted, whatever those segments started with."""
+    rng = random.Random(opening)
+    raw = [(rng.choice(["insert", "insert", "delete"]), rng.choice([1, 3, 99]), rng.choice([1, 1, 1, 2]),
+            rng.choice([None, -2, 1, 2, 3, 5]), PRICES[0]) for _ in range(240)]
+    events, stocks = _events(raw), [(1, 1, opening), (1, 2, 4), (2, 1, None)]
+    shop = _shop(spark, stocks, events, ORDERS)
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    got = {r.event_id: (r.accepted, r.lines_removed, r.balance_after)
+           for r in stock.allocate(keyed, shop.stocks, shop.lines, segment_events=segment_events).collect()}
+    stored = [(1, 1, 2, PRICES[0], D("0.00")), (2, 2, 1, PRICES[1], D("0.00"))]
+    _, expected, _ = line_events_model(stocks, stored, {1: 1, 2: 2, 3: 1}, events)
+    assert got == expected
+
+
 @settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate],
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(order_event, max_size=20))

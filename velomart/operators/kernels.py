@@ -52,36 +52,45 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 removed_out[i] = removed
             after[i] = balance
         yield pa.RecordBatch.from_pydict(
-            {"event_id": events, "accepted": acc, "lines_removed": removed_out, "balance_after": after},
-            schema=pa.schema([("event_id", pa.int64()), ("accepted", pa.bool_()),
-                              ("lines_removed", pa.int64()), ("balance_after", pa.int32())]),
+            {"store_id": stores, "product_id": products, "event_id": events, "accepted": acc,
+             "lines_removed": removed_out, "balance_after": after},
+            schema=pa.schema([("store_id", pa.int64()), ("product_id", pa.int64()), ("event_id", pa.int64()),
+                              ("accepted", pa.bool_()), ("lines_removed", pa.int64()), ("balance_after", pa.int32())]),
         )
 
 
 def tabulate_segment(pdf):
-    """End balance of one segment of a key's inserts for every possible start balance.
+    """End balance of one segment of a key's events for every start balance it may have.
 
-    ``pdf`` holds one (store, product, segment) group: ``event_id, quantity``
-    and ``bound``, the largest balance the segment can start with. Every start
-    balance up to ``bound`` or the segment's whole demand is folded at once as a
-    numpy vector: an insert of q lowers exactly the balances that are at least q.
-    From a higher start every insert is served, so the end rises with the start.
+    ``pdf`` holds one (store, product, segment) group: ``event_id, op, quantity,
+    stored_removed, next_delete`` (an insert's own id if no delete of the segment
+    removes its line) and the range of starts, ``lowest`` to ``highest``. All
+    starts are folded at once as a numpy vector: an insert of q lowers exactly the
+    balances that are at least q, and a delete gives back what each start accepted.
+    From a start above the range every insert is served, so the end rises with the start.
     """
     import numpy as np
     import pandas as pd
 
     ordered = pdf.sort_values("event_id", kind="stable")
-    bound = min(int(ordered["bound"].iloc[0]), int(ordered["quantity"].clip(lower=0).sum()))
-    balances = np.arange(bound + 1, dtype=np.int64)
-    for q in ordered["quantity"].tolist():
+    first = ordered.iloc[0]
+    lowest = int(first["lowest"])
+    balances = np.arange(lowest, max(lowest, int(first["highest"])) + 1, dtype=np.int64)
+    accepted = {}
+    for event, op, q, stored, delete in zip(*(ordered[c].tolist() for c in (
+            "event_id", "op", "quantity", "stored_removed", "next_delete")), strict=True):
         if q is None or q != q:
             continue
-        q = int(q)
-        balances = np.where(balances >= q, balances - q, balances)
-    first = ordered.iloc[0]
+        if op == "insert":
+            served = balances >= int(q)
+            balances = np.where(served, balances - int(q), balances)
+            if delete != event:
+                accepted[delete] = accepted.get(delete, 0) + served.astype(np.int32)
+        else:
+            balances = balances + (int(stored) + accepted.pop(event, 0)) * int(q)
     return pd.DataFrame({
         "store_id": [int(first["store_id"])], "product_id": [int(first["product_id"])],
-        "segment": [int(first["segment"])], "table": [balances.tolist()],
+        "segment": [int(first["segment"])], "lowest": [lowest], "table": [balances.tolist()],
     })
 
 
@@ -101,9 +110,9 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if k != key:
                 key, current = k, cols["opening"][i]
             starts.append(current)
-            table = cols["table"][i]
-            above = max(0, current - len(table) + 1)
-            current = table[current - above] + above
+            table, place = cols["table"][i], current - cols["lowest"][i]
+            above = max(0, place - len(table) + 1)
+            current = table[max(0, place - above)] + above
         yield pa.RecordBatch.from_pydict(
             {"store_id": cols["store_id"], "product_id": cols["product_id"],
              "segment": cols["segment"], "start": starts},

@@ -7,13 +7,12 @@ is a fold over the key's events, not a running sum (stock 10 and requests
 4, 9, 3 give accept, refuse, accept). A delete removes every current line
 equal to it and gives their units back.
 
-Keys are independent. The fold is run Spark-side: events are hash
-partitioned by key and sorted by key and ``event_id`` inside each partition,
-and a ``mapInArrow`` pass walks each partition's sorted batches carrying only
-the current key's balance. A key's events are streamed through one task in
-order, never gathered into memory, so a very hot key costs time in its task
-but no memory beyond one Arrow batch. Events whose key has no balance never
-reach Python: their verdicts follow from set operations.
+Keys are independent, and a key with many events is cut into segments by event
+id. Events are hash partitioned by key and segment and sorted by ``event_id``
+inside each partition, and a ``mapInArrow`` pass walks the sorted batches carrying
+only the current balance. So a hot key's events spread over many tasks and are
+never gathered in memory. Events whose key has no balance never reach Python:
+their verdicts follow from set operations.
 """
 
 from __future__ import annotations
@@ -27,11 +26,13 @@ from pyspark.sql import functions as F
 from velomart.functions.money import line_amount
 from velomart.operators.common import LINE_IDENTITY, distinct_events, id_range_width, order_directory
 from velomart.operators.kernels import compose_segments, tabulate_segment, walk_stock_keys
+from velomart.session import run_dir, write_step
 
 #: The store database's message for a statement that stock cannot serve.
 INSUFFICIENT_STOCK = "Insufficient stock quantity"
 
-FOLD_OUTPUT = "event_id long, accepted boolean, lines_removed long, balance_after int"
+FOLD_OUTPUT = "store_id long, product_id long, event_id long, accepted boolean, lines_removed long, balance_after int"
+KEY = ["store_id", "product_id"]
 
 
 def opening_balances(stocks: DataFrame) -> DataFrame:
@@ -48,77 +49,116 @@ def opening_balances(stocks: DataFrame) -> DataFrame:
 SEGMENT_EVENTS = 5_000
 
 
-def _segment_widths(events: DataFrame, segment_events: int) -> DataFrame:
-    """How each key's events are cut by event id: ``store_id, product_id, first_id, segments, width``."""
-    stats = events.groupBy("store_id", "product_id").agg(
+def _cut_segments(events: DataFrame, segment_events: int) -> DataFrame:
+    """Events with the ``segment`` of their key, the key's number of ``segments``, and ``crosses``.
+
+    Each key is cut by event id into segments of about ``segment_events``
+    events. An insert crosses if the delete that removes its line lies in a later segment.
+    """
+    stats = events.groupBy(*KEY).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(segment_events)).alias("segments"),
         F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id"))
-    return stats.select("store_id", "product_id", "first_id", "segments", F.ceil(
-        (F.col("last_id") - F.col("first_id") + 1) / F.col("segments")).alias("width"))
+    width = F.ceil((F.col("last_id") - F.col("first_id") + 1) / F.col("segments"))
+    segment_of = lambda event: F.floor((F.col(event) - F.col("first_id")) / width).cast("long")
+    return (
+        events.join(stats, KEY)
+        .withColumn("segment", segment_of("event_id"))
+        .withColumn("crosses", F.coalesce(segment_of("next_delete") > F.col("segment"), F.lit(False)))
+        .drop("first_id", "last_id")
+    )
 
 
-def _segment_starts(events: DataFrame, segment_events: int) -> DataFrame:
-    """Insert events with a ``segment`` and its exact start balance in ``opening``.
+def _segment_starts(marked: DataFrame) -> DataFrame:
+    """The events with the exact start balance of their segment in ``opening``.
 
-    An insert's outcome depends only on the balance before it, so a segment's
-    effect is a function from start balance to end balance. Keys with several
-    segments tabulate that function (in parallel, one group per segment) up to
-    the segment's demand; a start above it serves every insert. Composing the
-    tables in segment order gives each segment's true start, and all segments
-    are then folded in parallel. A key with one segment starts at its opening.
+    With ``stored_removed`` given, a segment's effect is a function from start
+    balance to end balance. Keys with several segments tabulate that function
+    (in parallel, one group per segment) up to what the segment can take; a
+    higher start serves every insert. Composing the tables in segment order
+    gives each segment's start. A key with one segment starts at its opening.
     """
-    key = ["store_id", "product_id"]
-    returns = F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long")
-    marked = events.join(_segment_widths(events, segment_events), key).withColumn(
-        "segment",
-        F.floor((F.col("event_id") - F.col("first_id")) / F.col("width")).cast("long"),
-    )
     several = marked.where(F.col("segments") > 1)
-    per_segment = several.groupBy(*key, "segment").agg(
-        F.sum(returns).alias("segment_returns"), F.first("opening").alias("key_opening"))
-    earlier = Window.partitionBy(*key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = per_segment.withColumn(
-        "bound", F.col("key_opening") + F.coalesce(F.sum("segment_returns").over(earlier), F.lit(0)))
+    units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
+    is_insert, removed = F.col("op") == "insert", F.coalesce(F.col("stored_removed"), F.lit(0))
+    none = F.lit(0)
+    per_segment = several.groupBy(*KEY, "segment").agg(
+        F.first("opening").alias("key_opening"),
+        F.sum(F.when(is_insert, F.greatest(none, -units)).otherwise(removed * F.greatest(none, units))).alias("given"),
+        F.sum(F.when(is_insert, F.when(F.col("next_delete").isNotNull(), F.greatest(none, -units)).otherwise(none))
+              .otherwise(removed * F.greatest(none, -units))).alias("withdrawn"),
+        F.sum(F.when(is_insert, F.greatest(none, units)).otherwise(none)).alias("demand"),
+    )
+    earlier = Window.partitionBy(*KEY).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), none)
+    bounds = per_segment.select(
+        *KEY, "segment", "key_opening",
+        (F.least(F.col("key_opening"), none) - before("withdrawn")).alias("lowest"),
+        F.least(F.col("key_opening") + before("given"), F.col("demand") + F.col("withdrawn")).alias("highest"))
     tables = (
-        several.select(*key, "segment", "event_id", "quantity")
-        .join(bounds.select(*key, "segment", "bound", "key_opening"), [*key, "segment"])
-        .groupBy(*key, "segment")
-        .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, table array<long>")
+        several.select(*KEY, "segment", "event_id", "op", "quantity", removed.alias("stored_removed"),
+                       F.coalesce("next_delete", "event_id").alias("next_delete"))
+        .join(bounds.drop("key_opening"), [*KEY, "segment"])
+        .groupBy(*KEY, "segment")
+        .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, lowest long, table array<long>")
     )
     starts = (
-        tables.join(bounds.select(*key, "segment", F.col("key_opening").alias("opening")), [*key, "segment"])
-        .repartition(*key)
-        .sortWithinPartitions(*key, "segment")
+        tables.join(bounds.select(*KEY, "segment", F.col("key_opening").alias("opening")), [*KEY, "segment"])
+        .repartition(*KEY)
+        .sortWithinPartitions(*KEY, "segment")
         .mapInArrow(compose_segments, "store_id long, product_id long, segment long, start long")
     )
-    return marked.join(starts, [*key, "segment"], "left").withColumn(
-        "opening", F.coalesce(F.col("start").cast("int"), F.col("opening"))
-    ).drop("start", "width", "first_id", "segments")
+    return marked.join(starts, [*KEY, "segment"], "left").withColumn(
+        "opening", F.coalesce(F.col("start").cast("int"), F.col("opening"))).drop("start")
 
 
-def fold_stock_events(events: DataFrame, partitions: int | None = None,
-                      segment_events: int | None = None) -> DataFrame:
-    """Run the allocation fold over keyed events.
+def fold_stock_events(marked: DataFrame) -> DataFrame:
+    """Run the allocation fold over events cut into segments, all segments in parallel.
 
-    ``events`` columns: ``store_id, product_id, event_id, op, quantity,
-    opening, stored_removed, next_delete``. Returns ``event_id, accepted,
-    lines_removed, balance_after`` per event. With ``segment_events`` (inserts
-    only), each key is folded in parallel segments of about that many events.
+    Returns ``store_id, product_id, event_id, accepted, lines_removed,
+    balance_after``. A delete removes ``stored_removed`` lines and those that
+    its own segment accepted.
     """
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segmented = (
-        _segment_starts(events, segment_events) if segment_events else events.withColumn("segment", F.lit(0).cast("long"))
-    )
+    inside = F.when(~F.col("crosses"), F.col("next_delete"))
     ordered = (
-        segmented.select("store_id", "product_id", "segment", "event_id", "op", "quantity",
-                         "opening", "stored_removed", "next_delete")
-        .repartition(n, "store_id", "product_id", "segment")
-        .sortWithinPartitions("store_id", "product_id", "segment", "event_id")
+        _segment_starts(marked.withColumn("next_delete", inside))
+        .select(*KEY, "segment", "event_id", "op", "quantity", "opening", "stored_removed", "next_delete")
+        .repartition(int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY, "segment")
+        .sortWithinPartitions(*KEY, "segment", "event_id")
     )
     return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
 
 
+def _fold_with_deletes(marked: DataFrame, folder: str) -> DataFrame:
+    """Fold events whose deletes may remove lines that an earlier segment accepted.
+
+    The first pass takes all such lines as accepted. Keys where the fold then
+    refuses some are folded again with the lines it did accept, until the two
+    agree. Each pass settles at least one more segment of a key, because a
+    segment depends on earlier ones only; so the result is the sequential one.
+    """
+    crossing = marked.where("crosses").select(*KEY, "event_id", "next_delete")
+    count = lambda lines: lines.groupBy(*KEY, "next_delete").agg(F.count(F.lit(1)).alias("crossed"))
+    taken, rest, settled = write_step(count(crossing), folder, "taken"), marked, []
+    while True:
+        step = len(settled)
+        given = rest.join(taken.select(F.col("next_delete").alias("event_id"), "crossed"), "event_id", "left").withColumn(
+            "stored_removed", F.when(F.col("op") == "delete", F.col("stored_removed") + F.coalesce("crossed", F.lit(0)))
+        ).drop("crossed")
+        folded = write_step(fold_stock_events(given), folder, f"fold-{step}")
+        found = write_step(count(crossing.join(folded.where("accepted"), "event_id", "left_semi")), folder, f"found-{step}")
+        differing = (
+            taken.unionByName(found.withColumn("crossed", -F.col("crossed")))
+            .groupBy(*KEY, "next_delete").agg(F.sum("crossed").alias("difference"))
+            .where("difference <> 0").select(*KEY).distinct()
+        )
+        changed = write_step(differing, folder, f"changed-{step}")
+        settled.append(folded.join(changed, KEY, "left_anti"))
+        if changed.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        rest, crossing = marked.join(changed, KEY, "left_semi"), crossing.join(changed, KEY, "left_semi")
+        taken = found.join(changed, KEY, "left_semi")
+
+
 def keyed_line_events(order_events: DataFrame, orders: DataFrame, line_events: DataFrame,
                       ops=("insert",)) -> DataFrame:
     """Distinct line events of ``ops`` with their order's store, and whether the order is known.
@@ -182,20 +222,24 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
     """Verdicts for keyed line events: ``event_id, accepted, lines_removed, balance_after``.
 
     Events of keys with a balance go through the fold; the others are refused
-    inserts, or deletes that remove only stored lines. Without ``lines``
-    (inserts only), keys are folded in segments of ``segment_events``;
-    with deletes, a key's present lines carry across any segment boundary, so
-    each key is walked whole.
+    inserts, or deletes that remove only stored lines. Every key is folded in
+    segments of about ``segment_events``. Without ``lines`` (inserts only) one
+    pass is enough and nothing is written.
     """
-    prepared = _fold_inputs(keyed, stocks, lines)
-    with_balance = prepared.where(F.col("opening").isNotNull())
+    prepared = _fold_inputs(keyed, stocks, lines).select(
+        *KEY, "event_id", "op", "quantity", "opening", "stored_removed", "next_delete")
+    folder = run_dir(keyed.sparkSession, "stock-fold")
+    if lines is not None:
+        prepared = write_step(prepared, folder, "events")
+    marked = _cut_segments(prepared.where(F.col("opening").isNotNull()), segment_events)
+    folded = fold_stock_events(marked) if lines is None else _fold_with_deletes(write_step(marked, folder, "marked"), folder)
     without = prepared.where(F.col("opening").isNull()).select(
         "event_id",
         F.when(F.col("op") == "insert", F.lit(False)).alias("accepted"),
         F.when(F.col("op") == "delete", F.coalesce("stored_removed", F.lit(0))).cast("long").alias("lines_removed"),
         F.lit(None).cast("int").alias("balance_after"),
     )
-    return fold_stock_events(with_balance, segment_events=segment_events if lines is None else None).unionByName(without)
+    return folded.drop(*KEY).unionByName(without)
 
 
 def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame,
