@@ -44,6 +44,28 @@ def line_events_model(stock_rows, stored_lines, store_of, events):
     return balance, verdicts, present
 
 
+def whole_orders_model(stock_rows, store_of, products, inserts):
+    """Per order: new lines, whether all were posted, and the first that failed; and the balances left."""
+    rows, statements = {}, {}
+    for store, product, quantity in stock_rows:
+        rows.setdefault((store, product), []).append(quantity)
+    balance = {k: v[0] for k, v in rows.items() if len(v) == 1 and v[0] is not None}
+    for event_id, order_id, product, quantity in sorted(inserts):
+        statements.setdefault(order_id, []).append((event_id, product, quantity))
+    outcomes = {}
+    for order_id, lines in sorted(statements.items(), key=lambda s: s[1][-1][0]):
+        before, failed = dict(balance), None
+        for event_id, product, quantity in lines:
+            key = (store_of.get(order_id), product)
+            if (order_id not in store_of or product not in products or quantity is None
+                    or key not in balance or balance[key] < quantity):
+                balance, failed = before, event_id
+                break
+            balance[key] -= quantity
+        outcomes[order_id] = (len(lines), failed is None, failed)
+    return outcomes, balance
+
+
 def order_events_model(stored, events, apply_deletes=True):
     """Orders after applying order events in ``event_id`` order."""
     state = {k: dict(v) for k, v in stored.items()}

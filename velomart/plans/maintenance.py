@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.operators import checks, deletes, feeds, impact, orders, refresh, sketches, staff, stock
+from velomart.operators import checks, deletes, feeds, impact, orders, refresh, sketches, staff, statements, stock
 from velomart.operators.common import order_directory
 from velomart.operators.derived import loyalty_points, order_totals
 from velomart.plans.output import RunOutput
@@ -215,6 +215,12 @@ def post_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
     refused = out.write("refused", result["refused"])
     if strict and not refused.where("reason = 'stock'").isEmpty():
         raise ValueError(stock.INSUFFICIENT_STOCK)
+    _write_posted(out, shop, result)
+    return out.write("order_totals", result["totals"])
+
+
+def _write_posted(out: RunOutput, shop: Shop, result: dict[str, DataFrame]) -> None:
+    """Stock, lines, totals and points after posting the ``accepted`` lines."""
     accepted = out.write("accepted", result["accepted"])
     out.write("stock_levels", result["stocks"])
     out.write("order_lines", shop.lines.unionByName(accepted.drop("event_id")))
@@ -222,7 +228,20 @@ def post_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
     _write_points(out, shop, refresh.refresh_loyalty_points(
         shop.customers, shop.orders, shop.lines, shop.order_events, accepted_feed))
     _write_totals(out, shop, refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, accepted_feed))
-    return out.write("order_totals", result["totals"])
+
+
+def post_whole_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post each order's new lines as one statement; writes stock, lines, refused lines, totals and points.
+
+    Returns per order how many new lines it has, whether they were posted, and the line that failed.
+    """
+    shop = load_shop(spark, data_dir)
+    out = RunOutput(spark, "post_whole_orders", out_dir)
+    result = statements.post_whole_orders(shop.orders, shop.lines, shop.products, shop.stocks,
+                                          shop.order_events, shop.line_events, persist=out.write)
+    out.write("refused", result["refused"])
+    _write_posted(out, shop, result)
+    return result["outcomes"]
 
 
 def apply_line_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
