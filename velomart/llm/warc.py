@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.llm.components import write_step
+from velomart.session import write_step
 
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 64 << 20
