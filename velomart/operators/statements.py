@@ -39,14 +39,19 @@ def _statement_lines(orders: DataFrame, products: DataFrame, stocks: DataFrame,
 
 
 def _settled_claims(placed: DataFrame, persist: Persist) -> DataFrame:
-    """Per order and stock key: ``available`` units when the order's turn comes, and whether it ``posted``."""
+    """Per order and scarce stock key: ``available`` units when the order's turn comes, and whether it ``posted``.
+
+    A key whose stock covers all that all orders may take refuses none, and has no rows.
+    """
     sound = placed.groupBy("order_id").agg(F.every(F.col("problem").isNull()).alias("sound"))
-    claims = persist("claims-0", (
+    asked = (
         placed.where(F.col("problem").isNull())
         .groupBy(*KEY, "order_id", "statement")
         .agg(F.sum("quantity").alias("units"), F.max("needed").alias("most"), F.first("opening").alias("opening"))
-        .join(sound, "order_id").withColumn("posted", F.col("sound"))
-    ))
+    )
+    scarce = asked.groupBy(*KEY, "opening").agg(F.sum(F.greatest("most", "units", F.lit(0))).alias("all")).where("all > opening")
+    claims = persist("claims-0", (
+        asked.join(scarce.select(*KEY), KEY, "left_semi").join(sound, "order_id").withColumn("posted", F.col("sound"))))
     step, of_order = 0, Window.partitionBy("order_id")
     while True:
         step += 1
@@ -87,7 +92,7 @@ def post_whole_orders(
                 F.col("first.event_id").alias("failed_event_id"), F.col("first.reason").alias("reason"))
     ))
     judged = placed.join(outcomes, "order_id")
-    sold = claims.where("posted").groupBy(*KEY).agg(F.sum("units").alias("sold"))
+    sold = judged.where("posted").groupBy(*KEY).agg(F.sum("quantity").alias("sold"))
     return {
         "outcomes": outcomes.drop("reason"),
         "accepted": judged.where("posted").select("event_id", *lines.columns),
