@@ -18,9 +18,13 @@ from velomart.session import run_dir, write_step
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any letters go."""
+    """Documents in a language; only null texts and those without any letters go.
+
+    Without a labelled document no language can be learned. Texts with letters stay then too.
+    """
     labelled = language_id.identify_languages(docs, language_id.train(docs))
-    return labelled.where(F.col("language") != language_id.UNKNOWN).select(docs.columns)
+    in_letters = F.col("text").rlike(r"\p{L}")
+    return labelled.where((F.col("language") != language_id.UNKNOWN) | in_letters).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
