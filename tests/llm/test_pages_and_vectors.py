@@ -96,6 +96,22 @@ def test_pieces_equal_the_library(spark):
     assert pieces.encode(rows.limit(0), vocabulary).count() == 0
 
 
+def test_long_words_equal_the_library(spark):
+    """Words over 512 characters: made-up encoded data, code, Chinese and Thai text, and runs of letters and spaces."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, vocabulary = SentencePieceProcessor(model_file=path), pieces.Vocabulary(spark, path)
+    rng = random.Random(4)
+    texts = [
+        base64.b64encode(rng.randbytes(6000)).decode(), "internationalisation" * 60, "if(a){return[b,c]};" * 90,
+        "".join(rng.choice("的一是在不了有和人这中大为上个国我以要他") for _ in range(3000)), "ภาษาไทยไม่มีช่องว่าง" * 50,
+        "a" * 1501, " " * 1300 + "end", "start" + " " * 1300, "😀é" * 400, "short " + "longer" * 100 + " short",
+    ]
+    encoded = pieces.encode(spark.createDataFrame([(t,) for t in texts], "text string"), vocabulary)
+    assert {r["text"]: r["ids"] for r in encoded.collect()} == {t: library.encode(t) for t in texts}
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(i, i + 1) for i in range(100, 160)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(40)] + [(7, 7), (None, 3)]
