@@ -155,6 +155,17 @@ def test_languages(spark):
     assert {(s["language"]) for s in longest} == {"aa", "bb"}
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    """More languages than a machine word has bits, trained in several parts."""
+    monkeypatch.setattr(language_id, "CELLS", 20_000)
+    rng = random.Random(6)
+    words = {f"l{k:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(8)] for k in range(70)}
+    rows = [(i, " ".join(rng.choices(words[k], k=12)), k) for i, k in enumerate(sorted(words) * 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(table, language_id.train(table)).collect()
+    assert [r["doc_id"] for r in found if r["language"] != r["lang"]] == []
+
+
 def test_licenses(spark):
     notice = "x. This work is licensed under the GNU General Public License, version 3. Also: MIT\nLicense"
     rows = [(1, notice), (2, None), (3, "mit licenses"), (4, "Licensed under CC BY-NC 4.0"), (5, "Licensed under CC BY-SA 4.0")]

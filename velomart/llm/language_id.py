@@ -7,8 +7,8 @@ into mixed sequences so that switches between languages occur. Forward-backward
 each word's probability of each language. A document's language is the one with
 the largest expected share of its words.
 
-The model is trained on the driver from at most ``TRAIN_DOCS`` documents a language
-and ``TRAIN_LANGUAGES`` languages. Its size doesn't depend on the data.
+The model is trained on the driver from at most ``TRAIN_DOCS`` documents of every
+language. Its size grows with the number of languages, not with that of documents.
 """
 
 from __future__ import annotations
@@ -22,16 +22,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from velomart.llm.words import Words, bounded, mix, split_words
+from velomart.llm.words import SLICE_BYTES, Words, bounded, mix, split_words
 
 TRAIN_DOCS = 120
-TRAIN_LANGUAGES = 64
 LEXICON_WORDS = 500
 FEATURE_BITS = 16
 SEGMENT = 64
 EPOCHS = 40
 UNKNOWN = "und"
 
+#: Most word scores (words times languages) that training holds at a time.
+CELLS = 1 << 24
+
+#: Sets of languages are bit masks of any length; their remainder by this prime fits a feature.
+MASK_PRIME = (1 << 64) - 59
+
 NO_LETTER = np.zeros(256, dtype=bool)
 NO_LETTER[:128] = [not chr(b).isalpha() for b in range(128)]
 
@@ -126,34 +131,41 @@ def fit(texts: list[str], languages: list[str], seed: int = 7) -> Model:
         for h in value[np.argsort(-count, kind="stable")[:LEXICON_WORDS]].tolist():
             holders[h] = holders.get(h, 0) | 1 << k
     lexicon = np.array(sorted(holders) or [0], dtype=np.uint64)
-    masks = np.array([holders.get(int(h), 0) for h in lexicon], dtype=np.uint64)
+    masks = np.array([holders.get(int(h), 0) % MASK_PRIME for h in lexicon], dtype=np.uint64)
 
     rng = np.random.default_rng(seed)
     cuts = np.unique(np.r_[words.first, rng.integers(0, len(hashes) + 1, len(hashes) // 16)])
     runs = np.split(np.arange(len(hashes)), cuts[1:-1])
     order = np.concatenate([runs[i] for i in rng.permutation(len(runs))] or [np.zeros(0, int)]).astype(np.int64)
     label = label[order]
-    distinct, where, back = np.unique(hashes[order], return_index=True, return_inverse=True)
-    feature, owner = _features(words, order[where], distinct, lexicon, masks)
 
     size = len(names)
     weights, transitions = np.zeros((size, 1 << FEATURE_BITS)), np.zeros((size, size))
     model = Model(names, weights, transitions, lexicon, masks)
-    lengths = _segments(np.array([0, len(order)]))
-    if size < 2 or not len(lengths):
+    if size < 2 or not len(order):
         return model
-    inner = np.ones(len(order) - 1, dtype=bool)
-    inner[np.cumsum(lengths)[:-1] - 1] = False
+    inner = np.arange(1, len(order)) % SEGMENT > 0
     seen = np.zeros_like(transitions)
     np.add.at(seen, (label[:-1][inner], label[1:][inner]), 1)
-    truth = np.eye(size)[label]
+    parts, most = [], max(1, CELLS // (SEGMENT * size)) * SEGMENT
+    for start in range(0, len(order), most):
+        own = order[start:start + most]
+        distinct, where, back = np.unique(hashes[own], return_index=True, return_inverse=True)
+        feature, owner = _features(words, own[where], distinct, lexicon, masks)
+        parts.append((feature.astype(np.uint16), owner.astype(np.int32), back, len(distinct), label[start:start + most]))
     squares, squares_t = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
     for _ in range(EPOCHS):
-        found, expected = _posteriors(_scores(feature, owner, weights, len(distinct))[back], lengths, transitions)
-        miss = truth - found
-        for k in range(size):
-            by_word = np.bincount(back, weights=miss[:, k], minlength=len(distinct))
-            step = np.bincount(feature, weights=by_word[owner], minlength=1 << FEATURE_BITS) / len(order)
+        steps, expected = np.zeros_like(weights), np.zeros_like(transitions)
+        for feature, owner, back, count, truth in parts:
+            miss, moves = _posteriors(
+                _scores(feature, owner, weights, count)[back], _segments(np.array([0, len(back)])), transitions)
+            expected += moves
+            miss = np.negative(miss, out=miss)
+            miss[np.arange(len(back)), truth] += 1
+            for k in range(size):
+                by_word = np.bincount(back, weights=miss[:, k], minlength=count)
+                steps[k] += np.bincount(feature, weights=by_word[owner], minlength=1 << FEATURE_BITS)
+        for k, step in enumerate(steps / len(order)):
             squares[k] += step**2
             weights[k] += 0.2 * step / np.sqrt(squares[k])
         step = (seen - expected) / len(order)
@@ -165,17 +177,14 @@ def fit(texts: list[str], languages: list[str], seed: int = 7) -> Model:
 def train(docs: DataFrame, language_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit on the ``TRAIN_DOCS`` documents of each language whose ids hash lowest.
 
-    Rows with a null text, language or id are left out. Beyond ``TRAIN_LANGUAGES``
-    languages, those with the most documents are learned.
+    Rows with a null text, language or id are left out.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"),
     ).where("id IS NOT NULL AND language IS NOT NULL AND text IS NOT NULL")
-    counts = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(TRAIN_LANGUAGES)
-    languages = [r["language"] for r in counts.collect()]
     lowest = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
     ids = (
-        labelled.where(F.col("language").isin(languages)).select("id", "language")
+        labelled.select("id", "language")
         .withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= TRAIN_DOCS).select("id")
     )
     rows = labelled.join(F.broadcast(ids), "id", "left_semi").orderBy("id").collect()
@@ -185,7 +194,7 @@ def train(docs: DataFrame, language_col: str = "lang", id_col: str = "doc_id", t
 def _label(model, text_name: str, with_spans: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        for batch in bounded(batches, text_name):
+        for batch in bounded(batches, text_name, SLICE_BYTES * 8 // max(8, len(m.languages))):
             column = batch.column(batch.schema.names.index(text_name))
             words = split_words(column, NO_LETTER, lower=True)
             count = np.diff(words.first)
