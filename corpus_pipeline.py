@@ -28,9 +28,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    copies = near_copies.near_copy_groups(docs).where("doc <> component_id").select(F.col("doc").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the row with the smallest id, and of those the smallest text hash.
+
+    Rows are told apart by a number of their own, so rows that share an id are judged one by
+    one. Of rows with equal id and text one stays. Rows without an id come last in their group.
+    """
+    rows = write_step(docs.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "near-copy-rows"), "rows")
+    groups = near_copies.near_copy_groups(rows, id_col="row").withColumnRenamed("doc", "row")
+    keys = rows.select("row", "doc_id", F.xxhash64("text").alias("hash"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "hash"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    kept = (
+        groups.join(keys, "row").groupBy(group.alias("group"), wordless.alias("wordless"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash", "row")).alias("first"))
+        .select("first.row")
+    )
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,15 @@ def test_unlabelled_documents_stay(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_near_copies_are_judged_by_row(spark):
+    """Rows 2 share an id but not a text; only one of them is a near copy. Row 5 and the null text come twice."""
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a"), "en"), (2, text("a") + " end", "en"), (2, text("b"), "en"), (5, text("c"), "en"), (5, text("c"), "en"),
+            (None, text("d"), "en"), (7, text("d"), "en"), (None, text("e"), "en"), (8, None, "en"), (8, None, "en"), (9, None, "en")]
+    docs = documents(spark, rows).repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in kept.collect())
+    assert found == [(0, "e"), (1, "a"), (2, "b"), (5, "c"), (7, "d"), (8, "-"), (9, "-")]
