@@ -1,10 +1,12 @@
 """Exact top-k search by MaxScore over whole-numbered sparse or dense vectors.
 
 A query's terms are its components. In a shard, a term can add at most its bound to
-any row's score. Terms are taken from the highest bound down. Those whose bounds
-together can't lift a row to the k-th best score are non-essential: they are only probed
-for rows that are still competitive, and a row leaves as soon as its score so far and
-the bounds of the terms left fall below the k-th best.
+any row's score. Terms are taken from the highest bound down. The first ``STEP`` are
+scored for all rows, whatever their bounds: dense vectors have every term, so no row could
+be passed over for lacking the essential ones. The best rows so far are then scored in full
+and give a lower limit of the k-th best score. The other terms are only scored for rows that
+are still competitive: every ``STEP`` terms, rows leave whose score so far and the bounds of
+the terms left fall below that limit.
 """
 
 from __future__ import annotations
