@@ -166,6 +166,16 @@ def test_every_language_is_learned(spark, monkeypatch):
     assert [r["doc_id"] for r in found if r["language"] != r["lang"]] == []
 
 
+def test_words_are_labelled_in_the_context_of_the_whole_text(spark):
+    """A word that no language claims takes that of the words before it, wherever it stands."""
+    model = language_id.fit(["alpha alpha alpha"] * 40 + ["oder oder oder"] * 40, ["aa"] * 40 + ["bb"] * 40)
+    model.transitions[:] = [[4, -4], [-4, 4]]
+    lengths = [10, 63, 64, 128, 200]
+    texts = spark.createDataFrame([("oder " * n + "xyz",) for n in lengths], "text string")
+    found = language_id.identify_languages(texts, model, spans=True).collect()
+    assert sorted([tuple(s) for s in r["language_spans"]] for r in found) == [[(0, n + 1, "bb")] for n in lengths]
+
+
 def test_licenses(spark):
     notice = "x. This work is licensed under the GNU General Public License, version 3. Also: MIT\nLicense"
     rows = [(1, notice), (2, None), (3, "mit licenses"), (4, "Licensed under CC BY-NC 4.0"), (5, "Licensed under CC BY-SA 4.0")]

@@ -83,12 +83,12 @@ def _scores(feature: np.ndarray, owner: np.ndarray, weights: np.ndarray, count:
 def _posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's language probabilities, and the expected number of each transition.
 
-    ``scores`` holds the segments' words one after another. All segments step together,
+    ``scores`` holds the words of segments or whole texts one after another. All step together,
     longest first, so that step ``t`` takes only those that reach it.
     """
     order = np.argsort(-lengths, kind="stable")
     first = (np.cumsum(lengths) - lengths)[order]
-    active = np.searchsorted(-lengths[order], -np.arange(lengths.max() + 1), side="left")
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max() + 1), side="right")
     emit = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(transitions)
     forward = emit.copy()
@@ -110,7 +110,7 @@ def _posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 
 
 def _segments(first: np.ndarray) -> np.ndarray:
-    """Lengths of the runs of at most ``SEGMENT`` words that the texts are cut into."""
+    """Lengths of the runs of at most ``SEGMENT`` words that the training sequence is cut into."""
     words = np.diff(first)
     pieces = -(-words // SEGMENT)
     lengths = np.full(pieces.sum(), SEGMENT)
@@ -204,7 +204,7 @@ def _label(model, text_name: str, with_spans: bool):
                 hashes = words.hashes()
                 distinct, where, back = np.unique(hashes, return_index=True, return_inverse=True)
                 scores = _scores(*_features(words, where, distinct, m.lexicon, m.holders), m.weights, len(distinct))
-                found, _ = _posteriors(scores[back], _segments(words.first), m.transitions)
+                found, _ = _posteriors(scores[back], count[count > 0], m.transitions)
                 sums = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0)])
                 share = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(count, 1)[:, None]
             best = share.argmax(axis=1)
