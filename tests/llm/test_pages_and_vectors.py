@@ -38,6 +38,17 @@ def test_archive_round_trip(spark, scratch):
     assert whole.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_damaged_payloads_are_refused():
+    """The record is made up and damaged on purpose: one letter changed, then the end cut off."""
+    page = b"<p>some page</p>"
+    digest = base64.b32encode(hashlib.sha1(page).digest()).decode()
+    data = warc.record(1, "http://a.test", page, len(page), digest, 1, "2024-01-01T00:00:00Z")
+    assert warc.parse(data)["payload"] == page
+    for damaged in (data.replace(b"some", b"same"), data[:-9]):
+        with pytest.raises(ValueError, match="damaged"):
+            warc.parse(damaged)
+
+
 def test_url_verdicts(spark):
     model = url_filter.train(url_filter.labelled_urls(spark))
     urls = ["https://WWW.Example.com/de/1?x", "http://example.net/en/a", "http://sub.example.net/", "http://notexample.com/de/",

@@ -15,6 +15,7 @@ index count. So a task that runs twice leaves an unused file, never a wrong reco
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import struct
 import uuid
@@ -62,17 +63,24 @@ def record(page: int, url: str | None, payload: bytes, size: int, digest: str, f
 
 
 def parse(data: bytes) -> dict:
-    """The fields of one record, as ``read_records`` returns them."""
+    """The fields of one record, as ``read_records`` returns them.
+
+    Raises if a response's payload hasn't the length and digest that its headers name.
+    """
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     page = lambda name: int(fields[name][len("<urn:page:"):-1])
     revisit = fields["WARC-Type"] == "revisit"
+    digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(re.search(rb"Content-Length: (\d+)", http)[1])
+    if not revisit:
+        named, digest, size = (digest, size), base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+        if named != (digest, size):
+            raise ValueError(f"The payload of record {fields['WARC-Record-ID']} is damaged: {size} bytes with digest {digest}, not {named}")
     return {
         "record_id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
         "refers_to": page("WARC-Refers-To") if revisit else None,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload": None if revisit else payload,
+        "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else payload,
     }
 
 
