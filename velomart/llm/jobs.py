@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import hash_forest, language_id, license_scan, max_score, near_copies, packing, passages, pieces, url_filter, warc
+from velomart.llm import hash_forest, language_id, license_scan, max_score, near_copies, packing, passages, pieces, spelling, toxicity, url_filter, warc
 from velomart.session import run_dir, write_step
 
 
@@ -88,3 +88,18 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"),
         F.col("first_phrase").alias("first_word"), F.col("last_phrase").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones, and the sentences to blame."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = toxicity.train(docs.where("NOT held_out"), table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, threshold=0.3).select(
+        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        "n_sentences", "toxic_sentences")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the frequent word it is likely a misspelling of."""
+    return spelling.group_variants(spelling.letter_runs(table(spark, data_dir, "documents").select("text")))
