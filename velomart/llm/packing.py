@@ -28,7 +28,9 @@ from velomart.session import run_dir, write_step
 DIMS = 4
 BITS = 12
 SPREAD = 6.0
-CACHED_WORDS = 3_000_000
+
+#: Memory for the token ids of known words; beyond it, they are forgotten and learned anew.
+CACHED_BYTES = 32 << 20
 
 
 class WordIds:
@@ -67,7 +69,7 @@ class WordIds:
         """All ids of all words in order, the number of ids of each word, and the words' hashes."""
         hashes = words.hashes()
         distinct, where, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) > CACHED_WORDS:
+        if sum(x.nbytes for x in (self.hashes, self.at, self.length, self.ids)) > CACHED_BYTES:
             self.clear()
         self.learn(words, distinct, where)
         place = np.searchsorted(self.hashes, distinct)[back]

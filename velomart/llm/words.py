@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 1 << 20
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLY_2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -95,7 +95,10 @@ def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: b
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``most`` text bytes, so memory doesn't follow the batch size."""
+    """The same rows in slices of about ``most`` text bytes, so memory doesn't follow the batch size.
+
+    After the last one, Arrow's unused memory is given back, since workers live on from task to task.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -105,6 +108,7 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()
 
 
 _BASE = 0xD6E8FEB86659FD93
