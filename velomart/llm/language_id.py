@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from velomart.llm.words import SLICE_BYTES, Words, bounded, mix, split_words
+from velomart.llm.words import Words, bounded, mix, split_words
 
 TRAIN_DOCS = 120
 LEXICON_WORDS = 500
@@ -31,6 +31,9 @@ SEGMENT = 64
 EPOCHS = 40
 UNKNOWN = "und"
 
+#: Text labelled at a time, with eight languages or fewer. All its texts step together, so small slices cost more.
+LABEL_BYTES = 4 << 20
+
 #: Most word scores (words times languages) that training holds at a time.
 CELLS = 1 << 24
 
@@ -194,7 +197,7 @@ def train(docs: DataFrame, language_col: str = "lang", id_col: str = "doc_id", t
 def _label(model, text_name: str, with_spans: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        for batch in bounded(batches, text_name, SLICE_BYTES * 8 // max(8, len(m.languages))):
+        for batch in bounded(batches, text_name, LABEL_BYTES * 8 // max(8, len(m.languages))):
             column = batch.column(batch.schema.names.index(text_name))
             words = split_words(column, NO_LETTER, lower=True)
             count = np.diff(words.first)
