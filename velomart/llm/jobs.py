@@ -95,7 +95,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = toxicity.train(docs.where("NOT held_out"), table(spark, data_dir, "labels").where(~held_out))
-    return toxicity.score_toxicity(docs, model, threshold=0.3).select(
+    return toxicity.score_toxicity(docs, model, threshold=0.3, keep_text=False).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
         "n_sentences", "toxic_sentences")
 

@@ -111,17 +111,17 @@ def one_edit_pairs(letters: np.ndarray, block: np.ndarray, words: np.ndarray, bl
     return np.nonzero(np.unpackbits(near, axis=1, count=len(words)))
 
 
-def _tiles(cuts: np.ndarray) -> Iterator[tuple[slice, slice]]:
-    """Row ranges to compare: runs of whole blocks of about ``SLAB`` rows, and all parts of a larger block with each other."""
+def _tiles(cuts: np.ndarray, slab: int) -> Iterator[tuple[slice, slice]]:
+    """Row ranges to compare: runs of whole blocks of about ``slab`` rows, and all parts of a larger block with each other."""
     at = 0
     while at < len(cuts) - 1:
-        upto = max(at + 1, int(np.searchsorted(cuts, cuts[at] + SLAB, side="right")) - 1)
-        parts = [slice(a, min(a + SLAB, cuts[upto])) for a in range(cuts[at], cuts[upto], SLAB)]
+        upto = max(at + 1, int(np.searchsorted(cuts, cuts[at] + slab, side="right")) - 1)
+        parts = [slice(a, min(a + slab, cuts[upto])) for a in range(cuts[at], cuts[upto], slab)]
         yield from ((a, b) for a in parts for b in parts)
         at = upto
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near(slab: int):
     """Near words per word and block: how many, and the most frequent one. Rows come sorted by block."""
     def compare(block, ids, n, letters):
         cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
@@ -129,7 +129,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.repeat(size > 1, size)
         ids, n, letters, size = ids[shared], n[shared], letters[shared], size[size > 1]
         number, cuts = np.repeat(np.arange(len(size)), size), np.r_[0, np.cumsum(size)]
-        for own, other in _tiles(cuts):
+        for own, other in _tiles(cuts, slab):
             low = number[own][0]
             a, b = one_edit_pairs(letters[own], number[own] - low, letters[other], number[other] - low)
             if not len(a):
@@ -142,18 +142,20 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(n[other][b[first]]), pa.array(ids[other][b[first]]),
             ], ["id", "n_near", "best_n", "best"])
 
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = [c.to_numpy() for c in batch.columns]
-        held = rows if held is None else [np.concatenate(x) for x in zip(held, rows, strict=True)]
-        whole = int(np.searchsorted(held[0], held[0][-1]))
-        if whole:
-            yield from compare(*[x[:whole] for x in held])
-            held = [x[whole:] for x in held]
-    if held is not None:
-        yield from compare(*held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = [c.to_numpy() for c in batch.columns]
+            held = rows if held is None else [np.concatenate(x) for x in zip(held, rows, strict=True)]
+            whole = int(np.searchsorted(held[0], held[0][-1]))
+            if whole:
+                yield from compare(*[x[:whole] for x in held])
+                held = [x[whole:] for x in held]
+        if held is not None:
+            yield from compare(*held)
+    return run
 
 
 def _last_forms(links: DataFrame, folder: str) -> DataFrame:
@@ -189,7 +191,7 @@ def group_variants(words: DataFrame, least_letters: int = 7, least_count: int =
     vocabulary = write_step(ordered, folder, "vocabulary")
     near = (
         vocabulary.mapInArrow(_blocks(least_letters), ROWS).repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_near, NEAR).groupBy("id")
+        .mapInArrow(_near(SLAB), NEAR).groupBy("id")
         .agg(F.sum("n_near").alias("n_near"), F.max(F.struct("best_n", (-F.col("best")).alias("best"))).alias("top"))
         .select("id", "n_near", F.col("top.best_n").alias("form_n"), (-F.col("top.best")).alias("form_id"))
     )

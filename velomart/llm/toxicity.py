@@ -148,7 +148,7 @@ ADDED = ["toxicity", "n_sentences", "toxic_sentences"]
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("stop", LongType()), StructField("score", DoubleType())]))
 
 
-def _score(shared, text_name: str, threshold: float):
+def _score(shared, text_name: str, threshold: float, keep_text: bool = True):
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,25 +170,30 @@ def _score(shared, text_name: str, threshold: float):
                 pa.array(letters[words.starts[first[bad]]] - offset), pa.array(letters[words.ends[first[bad + 1] - 1]] - offset),
                 pa.array(score[bad])], fields=list(span))
             bounds = np.searchsorted(doc[bad], np.arange(len(column) + 1)).astype(np.int32)
+            kept = batch if keep_text else batch.drop_columns([text_name])
             yield pa.RecordBatch.from_arrays([
-                *batch.columns, pa.array(-np.expm1(-harmless)), pa.array(np.bincount(doc, minlength=len(column))),
+                *kept.columns, pa.array(-np.expm1(-harmless)), pa.array(np.bincount(doc, minlength=len(column))),
                 pa.ListArray.from_arrays(pa.array(bounds), spans),
-            ], [*batch.schema.names, *ADDED])
+            ], [*kept.schema.names, *ADDED])
     return run
 
 
-def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.3, text_col: str = "text",
+                   keep_text: bool = True) -> DataFrame:
     """Add each text's ``toxicity`` (0 to 1), ``n_sentences`` and ``toxic_sentences``.
 
     The last lists the sentences whose own score reaches ``threshold``, with the places of
     their first letter and after their last one, counted in characters from 0. Null texts,
     and those without letters, have no sentences and a toxicity of 0. Input columns
-    named like an added one are replaced.
+    named like an added one are replaced. Without ``keep_text``, the texts aren't returned,
+    which spares executors memory where only scores are wanted.
     """
     docs = docs.drop(*ADDED)
     names = docs.columns
-    inner = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    inner, text = docs.toDF(*[f"c{i}" for i in range(len(names))]), f"c{names.index(text_col)}"
+    kept = [n for n in names if keep_text or n != text_col]
     types = (DoubleType(), LongType(), SPANS)
-    schema = StructType([*inner.schema, *[StructField(n, t) for n, t in zip(ADDED, types, strict=True)]])
+    schema = StructType([
+        *[f for f in inner.schema if keep_text or f.name != text], *[StructField(n, t) for n, t in zip(ADDED, types, strict=True)]])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return inner.mapInArrow(_score(shared, f"c{names.index(text_col)}", threshold), schema).toDF(*names, *ADDED)
+    return inner.mapInArrow(_score(shared, text, threshold, keep_text), schema).toDF(*kept, *ADDED)
