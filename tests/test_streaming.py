@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from velomart.operators import refresh, stock
-from velomart.sources.tables import load_shop, read_table
+from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
+from velomart.operators import stock
+from velomart.operators.common import order_directory
+from velomart.sources.tables import SCHEMAS, load_shop, read_table
 from velomart.streaming import jobs
 
 
@@ -24,6 +26,10 @@ def _split_feed(spark, data_dir, feed, folder, parts=3):
     return paths
 
 
+def read_events(spark, folder):
+    return spark.read.schema(SCHEMAS["line_events"]).parquet(folder)
+
+
 def _stage(src_paths, landing, upto):
     """Move the first ``upto`` part folders' files into the landing folder."""
     os.makedirs(landing, exist_ok=True)
@@ -35,22 +41,30 @@ def _stage(src_paths, landing, upto):
                     os.link(os.path.join(path, name), target)
 
 
-def test_order_totals_resume_after_stop(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.001")
+def test_totals_and_points_start_from_stored_lines(spark, data_root, scratch):
+    """After every stop, the sink itself holds what a batch over all lines so far gives, and reading it reads no order lines."""
+    data_dir = os.path.join(data_root, "odd")
     parts = _split_feed(spark, data_dir, "line_events", os.path.join(scratch, "parts"))
     landing = os.path.join(scratch, "landing")
-    out = os.path.join(scratch, "out")
-    _stage(parts, landing, 1)
-    jobs.stream_order_totals(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
-    _stage(parts, landing, 3)
-    streamed = jobs.stream_order_totals(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
     shop = load_shop(spark, data_dir)
-    batch = refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, shop.line_events)
-    named = shop.line_events.where("op = 'insert'").select("order_id").distinct()
-    expected = {r.order_id: r.total_amount for r in batch.join(named, "order_id", "left_semi").collect()}
-    got = {r.order_id: r.total_amount for r in streamed.collect()}
-    assert {k: v for k, v in got.items() if k in expected} == expected
-    assert set(got) == {r.order_id for r in named.collect()}
+    owners = order_directory(shop.orders, shop.order_events)
+    for upto in (1, 3):
+        _stage(parts, landing, upto)
+        inserts = read_events(spark, landing).dropDuplicates(["event_id"]).where("op = 'insert'")
+        lines = shop.lines.unionByName(inserts.select(*shop.lines.columns))
+        touched = inserts.select("order_id").distinct()
+        totals = lines.join(touched, "order_id", "left_semi").groupBy("order_id").agg(cents(F.sum(line_amount())))
+        buyers = owners.join(touched, "order_id", "left_semi").select("customer_id").distinct()
+        points = (
+            lines.join(owners, "order_id").join(buyers, "customer_id", "left_semi")
+            .join(shop.customers, "customer_id", "left_semi").groupBy("customer_id")
+            .agg(loyalty_points_from_spend(F.sum(line_amount())))
+        )
+        for job, expected in ((jobs.stream_order_totals, totals), (jobs.stream_loyalty_points, points)):
+            out = os.path.join(scratch, job.__name__)
+            streamed = job(spark, data_dir, source=landing, out_dir=out, max_files_per_trigger=1)
+            assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+            assert all("/updates" in path for path in streamed.inputFiles())
 
 
 def test_stock_ledger_resume_equals_batch_fold(spark, data_root, scratch):

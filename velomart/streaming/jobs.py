@@ -17,11 +17,11 @@ from velomart.functions.dates import utc_day
 from velomart.functions.money import cents, line_amount, loyalty_points_from_spend
 from velomart.operators import orders as order_rules
 from velomart.operators import stock
-from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory, order_line_sums
+from velomart.operators.common import LINE_IDENTITY, distinct_orders, order_directory
 from velomart.operators.deletes import cascade_orders
 from velomart.operators.sqltext import ORDER_STORES_AND_CUSTOMERS
 from velomart.plans.output import RunOutput
-from velomart.sources.tables import Shop, load_shop
+from velomart.sources.tables import SCHEMAS, Shop, load_shop
 from velomart.streaming.runner import StreamRun, feed_stream, table_file_pattern
 
 
@@ -39,10 +39,22 @@ def _line_inserts(spark, data_dir, source, max_files_per_trigger) -> DataFrame:
         .where(F.col("op") == "insert")
 
 
-def _spend_so_far(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Stored and streamed spend per key of ``new``; null when no line has an amount."""
-    both = new.unionByName(stored.join(new.select(key), key, "left_semi"))
-    return both.groupBy(key).agg(F.sum("spend").alias("spend"))
+def _lines_so_far(spark, data_dir, source, max_files_per_trigger) -> DataFrame:
+    """All stored order lines in the first micro-batch, and line inserts as they arrive; ``new`` marks the latter.
+
+    Sums over this stream start from the stored lines, which are read once in the stream's
+    life and then live on in its state. Files added to the stored table later count too.
+    """
+    stored = spark.readStream.schema(SCHEMAS["order_lines"]).parquet(table_file_pattern(data_dir, "order_lines"))
+    inserts = _line_inserts(spark, data_dir, source, max_files_per_trigger)
+    return stored.select("order_id", line_amount().alias("amount"), F.lit(False).alias("new")).union(
+        inserts.select("order_id", line_amount().alias("amount"), F.lit(True).alias("new")))
+
+
+def _spend_of_touched(lines: DataFrame, key: str) -> DataFrame:
+    """Exact spend per key over all lines so far, for the keys that received a new line; null if no line has an amount."""
+    spend = lines.groupBy(key).agg(F.sum("amount").alias("spend"), F.max("new").alias("touched"))
+    return spend.where("touched").select(key, "spend")
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -50,31 +62,30 @@ def stream_order_totals(spark: SparkSession, data_dir: str, source: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running total per order as line inserts stream in.
 
-    The stream keeps the exact spend of new lines; the stored lines of the
-    touched orders are added when the result is read.
+    The stream's state starts from the stored lines, so each micro-batch writes
+    the full totals of the orders it touches.
     """
-    inserts = _line_inserts(spark, data_dir, source, max_files_per_trigger)
+    spend = _spend_of_touched(_lines_so_far(spark, data_dir, source, max_files_per_trigger), "order_id")
     run = StreamRun(spark, "stream_order_totals", out_dir, checkpoint)
-    run.drive(inserts.groupBy("order_id").agg(F.sum(line_amount()).alias("spend")), keys=["order_id"])
-    stored = order_line_sums(load_shop(spark, data_dir).lines).select("order_id", "spend")
-    current = _spend_so_far(run.latest(["order_id"]), stored, "order_id")
-    return current.select("order_id", cents(F.col("spend")).alias("total_amount"))
+    run.drive(spend.select("order_id", cents(F.col("spend")).alias("total_amount")), keys=["order_id"])
+    return run.latest(["order_id"])
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str, source: str | None = None,
                           out_dir: str | None = None, checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Points per customer as line inserts stream in, from the exact spend over all their orders."""
+    """Points per customer as line inserts stream in, from the exact spend over all their orders.
+
+    The state holds each customer's exact spend and starts from the stored lines. Each
+    micro-batch writes the points of the customers it touches; ids without a customer row are left out.
+    """
     shop = load_shop(spark, data_dir)
-    owners = _order_owners(spark, shop).select("order_id", "customer_id")
-    inserts = _line_inserts(spark, data_dir, source, max_files_per_trigger)
+    known = _order_owners(spark, shop).join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+    lines = _lines_so_far(spark, data_dir, source, max_files_per_trigger).join(known.select("order_id", "customer_id"), "order_id")
     run = StreamRun(spark, "stream_loyalty_points", out_dir, checkpoint)
-    run.drive(inserts.join(owners, "order_id").groupBy("customer_id").agg(F.sum(line_amount()).alias("spend")),
-              keys=["customer_id"])
-    new = run.latest(["customer_id"]).join(shop.customers.select("customer_id"), "customer_id", "left_semi")
-    stored = order_line_sums(shop.lines).join(owners, "order_id").groupBy("customer_id").agg(F.sum("spend").alias("spend"))
-    return _spend_so_far(new, stored, "customer_id").select(
-        "customer_id", loyalty_points_from_spend(F.col("spend")).alias("loyalty_point"))
+    run.drive(_spend_of_touched(lines, "customer_id").select(
+        "customer_id", loyalty_points_from_spend(F.col("spend")).alias("loyalty_point")), keys=["customer_id"])
+    return run.latest(["customer_id"])
 
 
 def _insert_lines_with_store(spark, data_dir, source, max_files_per_trigger):
