@@ -1,6 +1,8 @@
 """Streaming jobs over several files and a restart equal their batch forms."""
 
 import os
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from velomart.operators import stock
 from velomart.operators.common import order_directory
 from velomart.sources.tables import SCHEMAS, load_shop, read_table
 from velomart.streaming import jobs
+from velomart.streaming.keyed_table import KeyedTable
 
 
 def _split_feed(spark, data_dir, feed, folder, parts=3):
@@ -193,3 +196,25 @@ def test_empty_landing_folder_gives_empty_results(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     for job in (jobs.stream_order_totals, jobs.stream_loyalty_points, jobs.stream_stock_ledger, jobs.stream_order_status):
         assert job(spark, folder, source=scratch).count() == 0
+
+
+def test_keyed_table_reads_what_micro_batches_named(spark, scratch):
+    """The rows are made up. A repeated micro-batch finds the state before its first attempt, merges included."""
+    rng = random.Random(3)
+    rows = lambda state: spark.createDataFrame(sorted(state.items()), "k long, v long")
+    state = {k: 0 for k in range(0, 40, 2)}
+    table = KeyedTable(spark, f"{scratch}/table", "k long, v long", ["k"], buckets=4, merge_every=3)
+    table.seed(rows(state))
+    for batch in range(8):
+        named = rng.sample(range(44), 6)
+        for _ in range(1 + batch % 3 // 2):
+            found = table.read(spark.createDataFrame([(k,) for k in named + [None]], "k long"), batch)
+            assert {tuple(r) for r in found.collect()} == {(k, state[k]) for k in named if k in state}
+            changed = {k: batch + 1 for k in named[:4]}
+            table.write(rows(changed), batch)
+        state |= changed
+        table = KeyedTable(spark, f"{scratch}/table", "k long, v long", ["k"], buckets=4, merge_every=3)
+        table.seed(rows({}) if state else None)
+    found = table.read(rows({2: 0}), 8)
+    assert {f for f in map(os.path.dirname, found.inputFiles()) if "/changes/" in f} == {f"file://{scratch}/table/changes/{n}" for n in (6, 7)}
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", found._jdf.queryExecution().executedPlan().toString())

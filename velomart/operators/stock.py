@@ -196,7 +196,7 @@ def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -
     named = keyed.where(F.col("op") == "delete").select(*LINE_IDENTITY)
     stored_counts = (
         lines.join(named, list(LINE_IDENTITY), "left_semi")
-        .groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("stored_count"))
+        .groupBy(*LINE_IDENTITY).agg(F.sum("copies" if "copies" in lines.columns else F.lit(1)).alias("stored_count"))
     )
     marked = (
         with_opening.join(stored_counts, list(LINE_IDENTITY), "left")
@@ -224,7 +224,7 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
     Events of keys with a balance go through the fold; the others are refused
     inserts, or deletes that remove only stored lines. Every key is folded in
     segments of about ``segment_events``. Without ``lines`` (inserts only) one
-    pass is enough and nothing is written.
+    pass is enough and nothing is written. ``lines`` may hold equal lines once, with their number in ``copies``.
     """
     prepared = _fold_inputs(keyed, stocks, lines).select(
         *KEY, "event_id", "op", "quantity", "opening", "stored_removed", "next_delete")
@@ -242,6 +242,25 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
     return folded.drop(*KEY).unionByName(without)
 
 
+def line_copies(lines: DataFrame) -> DataFrame:
+    """How many ``copies`` of each line there are. Lines with a null can't be named by a delete and are left out."""
+    return lines.where(_identity_known()).groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def copies_after(copies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The copies of each line that ``verdicts`` name, from those before and the verdicts.
+
+    What counts are the lines accepted after the last delete, and the earlier ones if there was none.
+    """
+    known = verdicts.where(_identity_known())
+    deleted = F.max(F.when(F.col("op") == "delete", F.col("event_id"))).over(Window.partitionBy(*LINE_IDENTITY))
+    added = F.col("accepted") & (F.col("deleted").isNull() | (F.col("event_id") > F.col("deleted")))
+    changed = known.withColumn("deleted", deleted).groupBy(*LINE_IDENTITY).agg(
+        F.count(F.when(added, 1)).alias("added"), F.max("deleted").alias("deleted"))
+    left = F.when(F.col("deleted").isNull(), F.coalesce("copies", F.lit(0))).otherwise(F.lit(0))
+    return changed.join(copies, list(LINE_IDENTITY), "left").select(*LINE_IDENTITY, (left + F.col("added")).alias("copies"))
+
+
 def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame,
                    segment_events: int = SEGMENT_EVENTS) -> DataFrame:
     """Per line insert: ``event_id, store_id, product_id, quantity, accepted, stock_after``."""

@@ -22,6 +22,7 @@ from velomart.operators.deletes import cascade_orders
 from velomart.operators.sqltext import ORDER_STORES_AND_CUSTOMERS
 from velomart.plans.output import RunOutput
 from velomart.sources.tables import SCHEMAS, Shop, load_shop
+from velomart.streaming.keyed_table import KeyedTable
 from velomart.streaming.runner import StreamRun, feed_stream, table_file_pattern
 
 
@@ -198,38 +199,34 @@ def stream_merge_order_events(spark: SparkSession, data_dir: str, source: str |
 LEDGER = ("order_id long, store_id long, product_id long, event_id long, op string, quantity int, "
           "list_price decimal(10,2), discount decimal(4,2), accepted boolean, lines_removed long, balance_after int")
 BALANCES = "store_id long, product_id long, quantity int"
+LINE_COPIES = "order_id long, product_id long, quantity int, list_price decimal(10,2), discount decimal(4,2), copies long"
 
 
 def _stock_ledger(spark, data_dir, source, max_files_per_trigger, job: str, out_dir, checkpoint
                   ) -> tuple[Shop, StreamRun, DataFrame]:
     """Fold line events into stock and lines, micro-batch by micro-batch, with the batch fold.
 
-    A micro-batch starts from the last balance of the keys it names and from
-    the present lines that its deletes name. It writes its verdicts, its
-    refused inserts and the new balances. Returns the tables, the run and the
-    verdicts of all events.
+    The balances and the numbers of equal lines are kept in key buckets, of which a
+    micro-batch reads and changes those that its events name. It writes its verdicts
+    and its refused inserts. Returns the tables, the run and the verdicts of all events.
     """
     shop = load_shop(spark, data_dir)
     owners = _order_owners(spark, shop)
     events = feed_stream(spark, _source(data_dir, "line_events", source), "line_events", max_files_per_trigger)
     run = StreamRun(spark, job, out_dir, checkpoint)
-    key = ["store_id", "product_id"]
+    balances = KeyedTable(spark, run.sink("balances"), BALANCES, ["store_id", "product_id"])
+    balances.seed(stock.opening_balances(shop.stocks).withColumnRenamed("opening", "quantity"))
+    copies = KeyedTable(spark, run.sink("line_copies"), LINE_COPIES, list(LINE_IDENTITY))
+    copies.seed(stock.line_copies(shop.lines))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         keyed = run.keep("events", stock.with_order_stores(batch, owners), batch_id)
-        named = keyed.select(*key).distinct()
-        moved = run.latest(key, "balances", BALANCES, before=batch_id).withColumnRenamed("quantity", "moved")
-        start = stock.opening_balances(shop.stocks.join(named, key, "left_semi")).join(moved, key, "left").select(
-            *key, F.coalesce("moved", "opening").alias("quantity"))
-        deletes = keyed.where(F.col("op") == "delete").select(*LINE_IDENTITY).distinct()
-        earlier = run.batches("ledger", LEDGER).where(F.col("batch_id") < batch_id).drop("batch_id")
-        present = stock.line_lifetimes(shop.lines.join(deletes, list(LINE_IDENTITY), "left_semi"),
-                                       earlier.join(deletes, list(LINE_IDENTITY), "left_semi"))
-        lines = present.where(F.col("deleted_by").isNull()).select(*shop.lines.columns)
-        verdicts = keyed.join(stock.allocate(keyed, start, lines), "event_id")
+        start, present = balances.read(keyed, batch_id), copies.read(keyed, batch_id)
+        verdicts = keyed.join(stock.allocate(keyed, start, present), "event_id")
         facts = run.keep("ledger", verdicts.select(*StructType.fromDDL(LEDGER).names), batch_id)
         run.keep("refused", facts.where((F.col("op") == "insert") & ~F.col("accepted")), batch_id)
-        run.keep("balances", stock.final_balances(start, facts), batch_id, keys=key)
+        balances.write(stock.final_balances(start, facts), batch_id)
+        copies.write(stock.copies_after(present, facts), batch_id)
 
     run.drive(events.where(F.col("op").isin("insert", "delete")), name="fold", output_mode="append", each_batch=fold)
     return shop, run, run.batches("ledger", LEDGER).drop("batch_id")
