@@ -5,7 +5,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from velomart.operators import checks, feeds, sketches, staff
-from velomart.sources.csv_export import read_csv_export
+from velomart.sources.csv_export import csv_records
 from velomart.sources.tables import SCHEMAS
 from tests.shop_fixture import ORDERS, build_shop, frame
 
@@ -30,18 +30,28 @@ def test_over_long_text_counts_code_points(spark):
     assert ("catalog_products", "product_name", "too_long", 1) in cols
 
 
-def test_csv_export_binds_by_header_name(spark, scratch):
+def test_csv_export_binds_by_header_name_and_rejects_damaged_records(spark, scratch):
     path = os.path.join(scratch, "products.csv")
-    # Made-up export rows: reordered columns, a doubled quote, NULL text, a whole-number price.
+    # Made-up export rows: reordered columns, a doubled quote, a line break, NULL text, a whole-number price, and damaged records.
     with open(path, "w", newline="") as fh:
         fh.write('list_price,product_name,model_year,category_id,brand_id,product_id\r\n')
-        fh.write('412.35,"Otterby ""Gravel"" bell, brass",2014,5,8,1\r\n')
+        fh.write('412.35,"Otterby ""Gravel""\nbell, brass",2014,5,8,1\r\n')
         fh.write('1270," Élan ",2015,3,NULL,2\r\n')
-    got = [tuple(r) for r in read_csv_export(spark, path, "catalog_products").orderBy("product_id").collect()]
-    assert got == [
-        (1, 'Otterby "Gravel" bell, brass', 8, 5, 2014, D("412.35")),
+        fh.write('1,"",2015,3,NULL,3\r\n')
+        fh.write('1,"short, ""one""",2015,3\r\n')
+        fh.write('1,"long",2015,3,4,5,\r\n')
+        fh.write('1,"word for a year",next,3,4,6\r\n')
+        fh.write('NULL,NULL,NULL,NULL,NULL,7\r\n')
+    rows = csv_records(spark, path, "catalog_products").collect()
+    assert [tuple(r)[:-2] for r in rows if r.reason is None] == [
+        (1, 'Otterby "Gravel"\nbell, brass', 8, 5, 2014, D("412.35")),
         (2, " Élan ", None, 3, 2015, D("1270.00")),
+        (3, "", None, 3, 2015, D("1.00")),
+        (7, None, None, None, None, None),
     ]
+    assert [(r.reason, r.record) for r in rows if r.reason][:2] == [
+        ("short", '1,"short, ""one""",2015,3'), ("long", '1,"long",2015,3,4,5,')]
+    assert [(r.reason, r.product_id, "next" in r.record) for r in rows if r.reason][2:] == [("unreadable", 6, True)]
 
 
 def test_staff_chain_ends(spark):
