@@ -186,6 +186,20 @@ def test_licenses(spark):
     assert found[3]["labels"] == [] and found[4]["labels"] == ["cc-by-nc"] and found[5]["labels"] == []
 
 
+def test_every_license_block_is_found():
+    """Made-up words; the first blocks don't overlap each other, and others are random mixtures."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(20)]
+    template = license_scan.Template("own", " ".join(words), {w: i for i, w in enumerate(words)})
+    chain = words[:18] + ["x", "y"]
+    for text in [chain * 3, *[[rng.choice([*words, "x"]) if rng.random() < 0.1 else words[i % 20] for i in range(130)] for _ in range(20)]]:
+        hashes = license_scan.word_hashes(text)
+        rare = [i for i, h in enumerate(hashes.tolist()) if template.rank.get(h, 99) < template.prefix]
+        found = {(a, b) for a, b, _ in template.matches(hashes, np.array(rare, dtype=np.int64))}
+        expected = {(i, min(i + 20, len(text))) for i in range(len(text)) if 10 * len(set(text[i:i + 20]) & set(words)) >= 9 * 20}
+        assert found == expected
+
+
 def test_empty_tables(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert near_copies.near_copy_groups(no_docs).count() == 0

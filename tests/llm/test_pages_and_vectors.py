@@ -77,9 +77,10 @@ def brute_force(table, change, k, keep_zero):
     return {i: sorted(((-float(v @ q), j) for j, v in rows if j != i))[:k] for i, q in rows if i % 50 == 0}
 
 
-def test_exact_top_k(vectors):
-    expected = brute_force(vectors, lambda v: np.floor(256 * v), 5, True)
-    found = max_score.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5).collect()
+@pytest.mark.parametrize("k", [5, 100])
+def test_exact_top_k(vectors, k):
+    expected = brute_force(vectors, lambda v: np.floor(256 * v), k, True)
+    found = max_score.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=k).collect()
     assert {(r["query_id"], r["rank"], r["id"], r["score"]) for r in found} == {
         (q, n + 1, i, -s) for q, best in expected.items() for n, (s, i) in enumerate(best)}
 

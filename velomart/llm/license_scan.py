@@ -80,7 +80,7 @@ class Template:
         self.rank = {int(h): i for i, h in enumerate(word_hashes(distinct))}
 
     def matches(self, hashes: np.ndarray, places: np.ndarray) -> list[tuple[int, int, float]]:
-        """Matching blocks of one text around ``places``, of overlapping ones the best: start, stop, containment."""
+        """All matching blocks of one text, which hold one of ``places``: start, stop, containment."""
         found, tried = [], -1
         for place in places.tolist():
             for start in range(max(tried + 1, place - self.length + 1, 0), place + 1):
@@ -91,12 +91,7 @@ class Template:
                 ranks = {self.rank[h] for h in block.tolist() if h in self.rank}
                 if not ranks or self.size - min(ranks) < self.needed or len(ranks) < self.needed:
                     continue
-                match = (start, start + len(block), len(ranks) / self.size)
-                if found and found[-1][1] > start:
-                    if found[-1][2] < match[2]:
-                        found[-1] = match
-                else:
-                    found.append(match)
+                found.append((start, start + len(block), len(ranks) / self.size))
         return found
 
 
@@ -154,8 +149,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns ``doc``, ``n_words``, ``n_phrases`` with the word places ``first_phrase`` and
     ``last_phrase`` (null without one), ``phrase_labels``, ``labels`` (with those of
-    notices), ``score`` (1 for a phrase, else the best containment) and ``matches``, the
-    blocks that match a notice. Null and empty texts have no words. Every row gives one.
+    notices), ``score`` (1 for a phrase, else the best containment) and ``matches``, all
+    blocks that match a notice, overlapping ones included. Null and empty texts have no words. Every row gives one.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     counts = word_counts(texts, sorted({w for _, t in TEMPLATES for w in t.split()}))

@@ -39,7 +39,8 @@ def max_score(k: int):
             alive = np.flatnonzero(np.arange(len(ids)) != own)
             scores = scores[alive]
             if len(alive) > k:
-                seeds = alive[np.argpartition(scores, -min(SEEDS, len(alive)))[-SEEDS:]]
+                few = min(max(SEEDS, k), len(alive))
+                seeds = alive[np.argpartition(scores, -few)[-few:]]
                 worst = np.sort(rows[seeds] @ query)[-k]
             else:
                 worst = np.iinfo(np.int64).min
