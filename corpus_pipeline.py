@@ -17,14 +17,24 @@ from velomart.llm import language_id, near_copies, packing, passages
 from velomart.session import run_dir, write_step
 
 
+#: Columns that the stages use. All others pass through them unread, whatever their names are.
+USED = ("doc_id", "text", "lang", "n_chars")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with their other columns under names that no stage adds."""
+    return docs.toDF(*[name if name in USED else f"_{i}" for i, name in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; only null texts and those without any letters go.
 
     Without a labelled document no language can be learned. Texts with letters stay then too.
     """
-    labelled = language_id.identify_languages(docs, language_id.train(docs))
+    own = _set_aside(docs)
+    labelled = language_id.identify_languages(own, language_id.train(own))
     in_letters = F.col("text").rlike(r"\p{L}")
-    return labelled.where((F.col("language") != language_id.UNKNOWN) | in_letters).select(docs.columns)
+    return labelled.where((F.col("language") != language_id.UNKNOWN) | in_letters).select(own.columns).toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +43,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows are told apart by a number of their own, so rows that share an id are judged one by
     one. Of rows with equal id and text one stays. Rows without an id come last in their group.
     """
-    rows = write_step(docs.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "near-copy-rows"), "rows")
+    own = _set_aside(docs)
+    rows = write_step(own.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "near-copy-rows"), "rows")
     groups = near_copies.near_copy_groups(rows, id_col="row").withColumnRenamed("doc", "row")
     keys = rows.select("row", "doc_id", F.xxhash64("text").alias("hash"))
     wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "hash"))
@@ -43,14 +54,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash", "row")).alias("first"))
         .select("first.row")
     )
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").select(own.columns).toDF(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 or more words that an earlier one has; emptied ones go."""
-    kept = passages.remove_repeated_passages(docs, width=50).where("n_words > n_removed")
-    changed = F.col("n_removed") > 0
-    return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    own = _set_aside(docs)
+    kept = passages.remove_repeated_passages(own, width=50).where("n_words > n_removed")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", n_chars).select(own.columns).toDF(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
