@@ -147,12 +147,16 @@ def test_segmented_keys_match_model(spark, raw, stocks):
     assert got == expected
 
 
-@pytest.mark.parametrize("opening, segment_events", [(3, 4), (25, 7), (10_000, 40), (-2, 5)])
+@pytest.mark.parametrize("opening, segment_events", [(3, 4), (25, 7), (10_000, 40), (-2, 5), (1_500_000_000, 20)])
 def test_hot_key_with_deletes_is_folded_in_segments(spark, opening, segment_events):
-    """Deletes remove lines that earlier segments accepted, whatever those segments started with."""
+    """Deletes remove lines that earlier segments accepted, whatever those segments started with.
+
+    Where the stock is large, some lines ask for 100 million units; memory must not follow them.
+    """
     rng = random.Random(opening)
+    most = 100_000_000 if opening > 1_000_000 else 5
     raw = [(rng.choice(["insert", "insert", "delete"]), rng.choice([1, 3, 99]), rng.choice([1, 1, 1, 2]),
-            rng.choice([None, -2, 1, 2, 3, 5]), PRICES[0]) for _ in range(240)]
+            rng.choice([None, -2, 1, 2, 3, most]), PRICES[0]) for _ in range(240)]
     events, stocks = _events(raw), [(1, 1, opening), (1, 2, 4), (2, 1, None)]
     shop = _shop(spark, stocks, events, ORDERS)
     keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))

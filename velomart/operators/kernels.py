@@ -7,6 +7,7 @@ one partition's Arrow batches or one group's pandas frames at a time.
 
 from __future__ import annotations
 
+import bisect
 import sys
 from collections.abc import Iterator
 
@@ -64,33 +65,44 @@ def tabulate_segment(pdf):
 
     ``pdf`` holds one (store, product, segment) group: ``event_id, op, quantity,
     stored_removed, next_delete`` (an insert's own id if no delete of the segment
-    removes its line) and the range of starts, ``lowest`` to ``highest``. All
-    starts are folded at once as a numpy vector: an insert of q lowers exactly the
-    balances that are at least q, and a delete gives back what each start accepted.
-    From a start above the range every insert is served, so the end rises with the start.
+    removes its line) and the bounds of starts, ``lowest`` to ``highest``. Starts that see
+    the same inserts served differ from their ends by one number, so the effect is a list
+    of ranges of starts, ``first`` their lowest, each with the ``change`` of its balances.
+    An insert splits a range where it begins to be served, however many units it asks for.
     """
     import numpy as np
     import pandas as pd
 
     ordered = pdf.sort_values("event_id", kind="stable")
-    first = ordered.iloc[0]
-    lowest = int(first["lowest"])
-    balances = np.arange(lowest, max(lowest, int(first["highest"])) + 1, dtype=np.int64)
+    row = ordered.iloc[0]
+    first, change, end = np.array([int(row["lowest"])]), np.zeros(1, dtype=np.int64), int(row["highest"]) + 1
     accepted = {}
     for event, op, q, stored, delete in zip(*(ordered[c].tolist() for c in (
             "event_id", "op", "quantity", "stored_removed", "next_delete")), strict=True):
         if q is None or q != q:
             continue
         if op == "insert":
-            served = balances >= int(q)
-            balances = np.where(served, balances - int(q), balances)
+            needed = int(q) - change
+            split = np.flatnonzero((needed > first) & (needed < np.append(first[1:], end)))
+            if len(split):
+                accepted = {d: np.insert(n, split + 1, n[split]) for d, n in accepted.items()}
+                first, change = np.insert(first, split + 1, needed[split]), np.insert(change, split + 1, change[split])
+            served = first + change >= int(q)
+            change = np.where(served, change - int(q), change)
             if delete != event:
-                accepted[delete] = accepted.get(delete, 0) + served.astype(np.int32)
+                accepted[delete] = accepted.get(delete, 0) + served.astype(np.int64)
         else:
-            balances = balances + (int(stored) + accepted.pop(event, 0)) * int(q)
+            change = change + (int(stored) + accepted.pop(event, 0)) * int(q)
+        same = np.ones(len(first), dtype=bool)
+        for values in (change, *accepted.values()):
+            same[1:] &= values[1:] == values[:-1]
+        if same[1:].any():
+            keep = np.flatnonzero(np.append(True, ~same[1:]))
+            first, change = first[keep], change[keep]
+            accepted = {d: n[keep] for d, n in accepted.items()}
     return pd.DataFrame({
-        "store_id": [int(first["store_id"])], "product_id": [int(first["product_id"])],
-        "segment": [int(first["segment"])], "lowest": [lowest], "table": [balances.tolist()],
+        "store_id": [int(row["store_id"])], "product_id": [int(row["product_id"])], "segment": [int(row["segment"])],
+        "first": [first.tolist()], "change": [change.tolist()],
     })
 
 
@@ -98,7 +110,7 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Start balance of every segment from the key's opening and the segment tables.
 
     Rows arrive sorted by ``store_id, product_id, segment``; each segment
-    starts where the table of the one before maps the previous start.
+    starts where the ranges of the one before lead from its start.
     """
     key = None
     current = None
@@ -110,9 +122,7 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if k != key:
                 key, current = k, cols["opening"][i]
             starts.append(current)
-            table, place = cols["table"][i], current - cols["lowest"][i]
-            above = max(0, place - len(table) + 1)
-            current = table[max(0, place - above)] + above
+            current += cols["change"][i][max(0, bisect.bisect_right(cols["first"][i], current) - 1)]
         yield pa.RecordBatch.from_pydict(
             {"store_id": cols["store_id"], "product_id": cols["product_id"],
              "segment": cols["segment"], "start": starts},

@@ -45,7 +45,7 @@ def opening_balances(stocks: DataFrame) -> DataFrame:
     )
 
 
-#: Events of a key that one task folds. A segment's table grows with its demand, so its cost with this number's square.
+#: Events of a key that one task folds. A segment's effect has more ranges the more events it has, so its cost grows with this number's square.
 SEGMENT_EVENTS = 5_000
 
 
@@ -71,11 +71,11 @@ def _cut_segments(events: DataFrame, segment_events: int) -> DataFrame:
 def _segment_starts(marked: DataFrame) -> DataFrame:
     """The events with the exact start balance of their segment in ``opening``.
 
-    With ``stored_removed`` given, a segment's effect is a function from start
-    balance to end balance. Keys with several segments tabulate that function
-    (in parallel, one group per segment) up to what the segment can take; a
-    higher start serves every insert. Composing the tables in segment order
-    gives each segment's start. A key with one segment starts at its opening.
+    With ``stored_removed`` given, a segment's effect is a function from start balance to
+    end balance. Keys with several segments tabulate that function (in parallel, one group
+    per segment) as ranges of starts that change alike, up to what the segment can take; a
+    higher start serves every insert. Composing the ranges in segment order gives each
+    segment's start. A key with one segment starts at its opening.
     """
     several = marked.where(F.col("segments") > 1)
     units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
@@ -94,15 +94,15 @@ def _segment_starts(marked: DataFrame) -> DataFrame:
         *KEY, "segment", "key_opening",
         (F.least(F.col("key_opening"), none) - before("withdrawn")).alias("lowest"),
         F.least(F.col("key_opening") + before("given"), F.col("demand") + F.col("withdrawn")).alias("highest"))
-    tables = (
+    effects = (
         several.select(*KEY, "segment", "event_id", "op", "quantity", removed.alias("stored_removed"),
                        F.coalesce("next_delete", "event_id").alias("next_delete"))
         .join(bounds.drop("key_opening"), [*KEY, "segment"])
         .groupBy(*KEY, "segment")
-        .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, lowest long, table array<long>")
+        .applyInPandas(tabulate_segment, "store_id long, product_id long, segment long, first array<long>, change array<long>")
     )
     starts = (
-        tables.join(bounds.select(*KEY, "segment", F.col("key_opening").alias("opening")), [*KEY, "segment"])
+        effects.join(bounds.select(*KEY, "segment", F.col("key_opening").alias("opening")), [*KEY, "segment"])
         .repartition(*KEY)
         .sortWithinPartitions(*KEY, "segment")
         .mapInArrow(compose_segments, "store_id long, product_id long, segment long, start long")
