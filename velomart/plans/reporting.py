@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.operators import derived, feeds, history, reports, sales_mart, staff
+from velomart.operators import customers, derived, feeds, history, reports, sales_mart, staff, transfers
 from velomart.plans.output import RunOutput
 from velomart.sources.tables import load_shop
 
@@ -167,3 +167,22 @@ def sales_mart_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the wide sales table that reporting tools read."""
     out = RunOutput(spark, "sales_mart_load", out_dir)
     return out.write("sales", sales_mart.sales_mart(load_shop(spark, data_dir)))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in each month, how many ordered again in each later month."""
+    return customers.customer_retention(load_shop(spark, data_dir).orders)
+
+
+def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers scored on how recently, how often and how much they bought, to aim offers."""
+    shop, out = load_shop(spark, data_dir), RunOutput(spark, "customer_segments", out_dir)
+    return customers.customer_segments(shop.customers, shop.orders, shop.lines, persist=out.write)
+
+
+def stock_transfer_plan(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2018, 10, 1), last: dt.date = dt.date(2018, 12, 31),
+) -> DataFrame:
+    """Which stores send spare units to stores that hold less than they sold in a season."""
+    shop = load_shop(spark, data_dir)
+    return transfers.stock_transfer_plan(shop.stocks, shop.orders, shop.lines, first, last)
