@@ -93,7 +93,7 @@ def apply_order_updates(orders: DataFrame, order_events: DataFrame) -> DataFrame
     return _fold_ship_dates(base, updates).select("order_id", "order_status", "shipped_date")
 
 
-def _event_effects(stored_ids: DataFrame, events: DataFrame) -> DataFrame:
+def event_effects(stored_ids: DataFrame, events: DataFrame) -> DataFrame:
     """Mark which events take effect, given whether their order exists at that point.
 
     An order exists after an insert and not after a delete; before its first
@@ -127,7 +127,7 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
     """
     stored = parsed_orders(distinct_orders(orders))
     events = distinct_events(order_events).where(F.col("op").isin("insert", "update", "delete"))
-    effects = _event_effects(stored.select("order_id"), events)
+    effects = event_effects(stored.select("order_id"), events)
     if persist is not None:
         effects = persist("event_effects", effects)
 

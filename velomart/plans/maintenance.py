@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.operators import checks, deletes, feeds, impact, orders, refresh, sketches, staff, statements, stock
+from velomart.operators import checks, deletes, feeds, impact, order_history, orders, refresh, sketches, staff, statements, stock
 from velomart.operators.common import order_directory
 from velomart.operators.derived import loyalty_points, order_totals
 from velomart.plans.output import RunOutput
@@ -282,6 +282,13 @@ def merge_order_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.write("shop_orders", merged)
 
 
+def order_history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state each order has had and the period it held, to report as of any moment."""
+    shop = load_shop(spark, data_dir)
+    return RunOutput(spark, "order_history_load", out_dir).write(
+        "order_history", order_history.order_history(shop.orders, shop.order_events))
+
+
 def sales_history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Initial load: parsed, de-duplicated orders with totals; customers with points."""
     shop = load_shop(spark, data_dir)
