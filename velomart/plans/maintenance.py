@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.operators import checks, deletes, feeds, impact, order_history, orders, refresh, sketches, staff, statements, stock
+from velomart.operators import (
+    checks, deletes, feeds, impact, order_history, orders, refresh, sales_refresh, sketches, staff, statements, stock,
+)
 from velomart.operators.common import order_directory
 from velomart.operators.derived import loyalty_points, order_totals
 from velomart.plans.output import RunOutput
+from velomart.sources.sales_table import SalesTable
 from velomart.sources.tables import Shop, load_shop, read_table
 
 
@@ -306,6 +309,17 @@ def sales_history_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.write("shop_orders", loaded.select(*columns))
 
 
+def sales_mart_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly sales table, apply the line events to the parts they touch, and list how each month moved."""
+    shop = load_shop(spark, data_dir)
+    out = RunOutput(spark, "sales_mart_refresh", out_dir)
+    table = SalesTable(spark, out.path("sales"))
+    if not out.committed("sales/parts/0"):
+        table.load(sales_refresh.sales_lines(shop.lines, sales_refresh.order_months(shop.orders, shop.order_events)))
+    return out.write("moved", sales_refresh.refresh_sales(
+        table, 1, shop.orders, shop.order_events, shop.stocks, shop.line_events, persist=out.write))
+
+
 def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the order, line and customer feeds in turn and write the tables that the next run reads.
 
