@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from velomart.llm import language_id, license_scan, near_copies, packing, passages
 
@@ -88,8 +89,8 @@ def test_lowest_hashes_always_share_enough():
             assert least >= max(1, n // 5) or both > min(n, m)
 
 
-def test_repeated_passages(docs, texts):
-    found = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs).collect()}
+def assert_passages_removed(docs, texts, often=passages.OFTEN):
+    found = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs, often=often).collect()}
     first = {}
     for i, text in texts:
         words = (text or "").split()
@@ -105,6 +106,27 @@ def test_repeated_passages(docs, texts):
     assert any(r["n_removed"] for r in found.values())
 
 
+@pytest.mark.parametrize("often", [2, passages.OFTEN])
+def test_repeated_passages(docs, texts, often):
+    assert_passages_removed(docs, texts, often)
+
+
+def test_a_phrase_in_all_documents_is_spread(spark):
+    """300 made-up texts share 30 words and differ around them; every tenth repeats the one before from there on."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, texts = words(30), []
+    for i in range(300):
+        after = texts[-1][1].split()[40:] if i % 10 == 9 else phrase + words(40)
+        texts.append((i, " ".join(words(40) + after)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert_passages_removed(docs, texts, often=20)
+    rows = docs.selectExpr("doc_id AS doc", "text", "xxhash64(text) AS body")
+    largest = lambda often: passages.candidate_runs(rows, 50, often).groupBy("key").agg(
+        F.sum(F.col("stop") - F.col("start")).alias("n")).agg(F.max("n")).first()[0]
+    assert largest(20) < largest(passages.OFTEN) / 5
+
+
 def test_rows_that_share_an_id_keep_their_passages(spark):
     text = " ".join(f"w{i}" for i in range(80))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")

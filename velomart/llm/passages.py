@@ -13,6 +13,10 @@ key (128 bits together).
 Comparing is done in two levels. The first spreads each key over ``SALTS`` groups of
 documents and sends on only the first document of each window; the second compares
 those. A passage in a third of all documents thus never meets in one task.
+
+A phrase in very many documents gives their windows one key, though their other words differ.
+The sketch tells which keys are that frequent. Their windows are spread by window hash too, and
+over more groups of documents, so that no task takes much more than ``OFTEN`` runs.
 """
 
 from __future__ import annotations
@@ -25,10 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from velomart.llm.sketch import may_repeat, repeated_cells
+from velomart.llm.sketch import count_keys
 from velomart.llm.words import WHITE_SPACE, bounded, mix, split_words, text_bytes, window_hashes
 
 SALTS = 16
+
+#: Runs with one key that one task compares; the windows of a more frequent key are spread.
+OFTEN = 50_000
 RUNS = "key long, doc long, body long, start long, stop long, windows binary"
 NAMES = ["key", "doc", "body", "start", "stop", "windows"]
 
@@ -81,20 +88,31 @@ def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _candidates(bits, width: int):
+def _candidates(counts, width: int, often: int):
+    """Runs whose key may repeat, and over how many times the usual groups to ``spread`` their documents."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             if not (found := _runs(batch.column(1), width)):
                 continue
             keys, row, start, windows, bounds = found
-            keep = may_repeat(bits.value, keys)
-            lengths = np.diff(bounds)
+            keep, lengths = counts.value.may_repeat(keys), np.diff(bounds)
+            spread = 1 + counts.value.frequent(keys) // np.uint64(often)
+            windows, single = windows[np.repeat(keep, lengths)], np.repeat(spread[keep] > 1, lengths[keep])
+            keys, row, start, spread, lengths = (x[keep] for x in (keys, row, start, spread, lengths))
+            if single.any():
+                # Every window of a frequent key becomes a run of its own, with a key for its range of window hashes.
+                run = np.repeat(np.arange(len(keys)), lengths)
+                within = np.arange(len(run)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                first = np.flatnonzero(single | (within == 0))
+                run, alone = run[first], single[first]
+                keys = np.where(alone, mix(keys[run] ^ mix((windows[first] >> np.uint64(32)) % spread[run])), keys[run])
+                row, start, spread = row[run], start[run] + within[first], spread[run]
+                lengths = np.diff(np.r_[first, len(windows)])
             doc, body = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys[keep].view(np.int64)), pa.array(doc[row[keep]]), pa.array(body[row[keep]]),
-                pa.array(start[keep]), pa.array((start + lengths)[keep]),
-                _binary(windows[np.repeat(keep, lengths)], lengths[keep]),
-            ], NAMES)
+                pa.array(keys.view(np.int64)), pa.array(doc[row]), pa.array(body[row]),
+                pa.array(start), pa.array(start + lengths), _binary(windows, lengths), pa.array(spread.astype(np.int64)),
+            ], [*NAMES, "spread"])
     return read
 
 
@@ -147,7 +165,14 @@ def _compare(last: bool):
     return read
 
 
-def repeated_windows(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def candidate_runs(rows: DataFrame, width: int, often: int = OFTEN) -> DataFrame:
+    """Runs of windows of ``doc``, ``text`` and ``body`` rows that may repeat, keyed so that equal windows share a key."""
+    counts = rows.sparkSession.sparkContext.broadcast(count_keys(rows, _keys(width), often))
+    return rows.mapInArrow(_candidates(counts, width, often), f"{RUNS}, spread long")
+
+
+def repeated_windows(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                     often: int = OFTEN) -> DataFrame:
     """Ranges of window starts whose word sequence also starts in a document with a smaller id.
 
     Returns ``doc``, ``body`` (a hash of the text, to tell apart rows that share an
@@ -156,11 +181,11 @@ def repeated_windows(docs: DataFrame, width: int = 50, id_col: str = "doc_id", t
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("body"),
     ).where("doc IS NOT NULL AND text IS NOT NULL")
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(rows, _keys(width)))
-    runs = rows.mapInArrow(_candidates(bits, width), RUNS)
-    for last, part in ((False, F.xxhash64("key", F.pmod(F.xxhash64("doc"), F.lit(SALTS)))), (True, F.col("key"))):
+    runs = candidate_runs(rows, width, often)
+    salted = F.xxhash64("key", F.pmod(F.xxhash64("doc"), F.lit(SALTS) * F.col("spread")))
+    for last, part in ((False, salted), (True, F.col("key"))):
         runs = (
-            runs.withColumn("part", part).repartition("part").sortWithinPartitions("part", "doc", "start")
+            runs.withColumn("part", part).drop("spread").repartition("part").sortWithinPartitions("part", "doc", "start")
             .mapInArrow(_compare(last), RUNS)
         )
     return runs.select("doc", "body", "start", "stop")
@@ -197,7 +222,7 @@ def _cut(width: int, text_name: str):
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", often: int = OFTEN) -> DataFrame:
     """Documents without the passages that a document with a smaller id already holds.
 
     All columns stay, and ``n_words`` and ``n_removed`` are added (they replace columns
@@ -210,7 +235,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     inner = docs.toDF(*[f"c{i}" for i in range(len(names))])
     doc, text = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
     spans = (
-        repeated_windows(docs, width, id_col, text_col)
+        repeated_windows(docs, width, id_col, text_col, often)
         .groupBy("doc", "body").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
     matched = inner.join(
