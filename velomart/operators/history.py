@@ -233,6 +233,20 @@ def shipping_punctuality(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_pair_counts(lines: DataFrame) -> DataFrame:
+    """``orders_together`` of product pairs in ascending order, and of each product with itself and with null.
+
+    Each order's distinct products become one sorted basket, so repeated lines count once.
+    The count of a null pair is the number of orders.
+    """
+    baskets = lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("basket"))
+    firsts = baskets.select("basket", F.explode(F.concat("basket", F.array(F.lit(None).cast("long")))).alias("product_a"))
+    partners = F.when(F.col("product_a").isNotNull(), F.filter("basket", lambda b: b >= F.col("product_a")))
+    pairs = firsts.select("product_a", F.explode_outer(partners).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+
+
 def products_bought_together(lines: DataFrame, persist=None) -> DataFrame:
     """Pairs of products that share orders: how often, and the lift over chance.
 
@@ -241,12 +255,7 @@ def products_bought_together(lines: DataFrame, persist=None) -> DataFrame:
     pairs, each product paired with itself (its own count) and one empty pair
     (the number of orders). ``persist`` writes the counts once for their three uses.
     """
-    baskets = lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
-        F.array_sort(F.collect_set("product_id")).alias("basket"))
-    firsts = baskets.select("basket", F.explode(F.concat("basket", F.array(F.lit(None).cast("long")))).alias("product_a"))
-    partners = F.when(F.col("product_a").isNotNull(), F.filter("basket", lambda b: b >= F.col("product_a")))
-    pairs = firsts.select("product_a", F.explode_outer(partners).alias("product_b"))
-    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    counts = order_pair_counts(lines)
     if persist is not None:
         counts = persist("pair_counts", counts)
     single = counts.where(F.col("product_a") == F.col("product_b"))

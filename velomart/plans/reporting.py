@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.operators import customers, derived, feeds, history, reports, sales_mart, staff, transfers
+from velomart.operators import customers, derived, feeds, history, reports, sales_mart, staff, suggestions, transfers
 from velomart.plans.output import RunOutput
 from velomart.sources.tables import load_shop
 
@@ -186,3 +186,9 @@ def stock_transfer_plan(
     """Which stores send spare units to stores that hold less than they sold in a season."""
     shop = load_shop(spark, data_dir)
     return transfers.stock_transfer_plan(shop.stocks, shop.orders, shop.lines, first, last)
+
+
+def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer that most often share orders with those they have."""
+    shop = load_shop(spark, data_dir)
+    return suggestions.product_suggestions(shop.customers, shop.orders, shop.lines, shop.products)
