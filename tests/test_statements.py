@@ -49,6 +49,27 @@ def test_refused_orders_keep_a_reason_and_give_their_units_back(spark, scratch):
         1: short, 2: short, 4: "unknown_order", 5: "unknown_product"}
 
 
+def test_a_long_chain_of_orders_takes_one_pass(spark, scratch):
+    """Made-up orders that each share a scarce product with the next, so every other one is refused."""
+    n = 40
+    orders = [(i, 1, 1, "2016-01-01", "2016-01-02", None, 1, 1) for i in range(1, n + 1)]
+    inserts = [line_insert(2 * i + step, i, i + step, 1) for i in range(1, n + 1) for step in (0, 1)]
+    products = [(i, f"p{i}", 1, 1, 2016, D("1.00")) for i in range(1, n + 2)]
+    shop = build_shop(spark, line_events=inserts, orders=frame(spark, "shop_orders", orders),
+                      stocks=frame(spark, "stock_levels", [(1, i, 1) for i in range(1, n + 2)]))
+    out, written = RunOutput(spark, "whole", scratch), []
+
+    def persist(name, df):
+        written.append(name)
+        return out.write(name, df)
+
+    result = statements.post_whole_orders(shop.orders, shop.lines, frame(spark, "catalog_products", products), shop.stocks,
+                                          shop.order_events, shop.line_events, persist=persist)
+    assert outcomes_of(result["outcomes"].collect()) == {
+        i: (2, True, None) if i % 2 else (2, False, 2 * i) for i in range(1, n + 1)}
+    assert written == ["statement_lines", "outcomes"]
+
+
 def test_job_equals_sequential_replay(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     shop = load_shop(spark, folder)

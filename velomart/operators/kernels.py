@@ -10,6 +10,8 @@ from __future__ import annotations
 import bisect
 import sys
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -129,3 +131,30 @@ def compose_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             schema=pa.schema([("store_id", pa.int64()), ("product_id", pa.int64()),
                               ("segment", pa.int64()), ("start", pa.int64())]),
         )
+
+
+def walk_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Post each store's orders one after another; state is the store's balances.
+
+    Rows are an order's claims on stock keys: ``store_id, statement, order_id, product_id, units,
+    most, opening, sound``, sorted by the first two. An order posts if it is sound and each key has
+    at least the ``most`` units that it needs at a time; then it takes its ``units``. Returns the
+    units ``available`` to each claim when its order's turn comes.
+    """
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+
+    def walked():
+        store, balances = None, {}
+        for (own, _), claims in groupby(rows, key=itemgetter(0, 1)):
+            if own != store:
+                store, balances = own, {}
+            claims = list(claims)
+            found = [balances.get(product, opening) for _, _, _, product, _, _, opening, _ in claims]
+            if all(claim[7] and left >= claim[5] for claim, left in zip(claims, found, strict=True)):
+                balances.update((claim[3], left - claim[4]) for claim, left in zip(claims, found, strict=True))
+            yield from ((claim[2], claim[3], left) for claim, left in zip(claims, found, strict=True))
+
+    verdicts = walked()
+    while part := list(islice(verdicts, 10_000)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, pa.int64()) for column in zip(*part, strict=True)], ["order_id", "product_id", "available"])

@@ -4,12 +4,10 @@ All new lines of an order form one statement. Statements run one after another,
 the order of their last event, so whether one posts depends on which earlier ones did,
 across all the stock keys that its lines touch.
 
-The set of posted orders is found in passes over a small table with one row per order
-and stock key. A pass takes the posted orders of the one before as given, works out with
-running sums what each order finds in stock, and judges all orders anew. It ends when
-nothing changes. The first order that is still judged wrongly is put right in every
-pass, so the result is that of running the statements one by one. Passes follow the
-chains of orders that decide each other, not the number of orders.
+An order takes all its lines from one store, so stores are independent. A pass walks each
+store's orders in turn, carrying only the balances of its products. It reads one row per
+order and scarce stock key, and its work grows with their number, however many orders
+decide each other.
 """
 
 from __future__ import annotations
@@ -17,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velomart.operators.stock import INSUFFICIENT_STOCK, KEY, Persist, keyed_line_events, opening_balances, running_demand
+from velomart.operators.kernels import walk_orders
+from velomart.operators.stock import INSUFFICIENT_STOCK, KEY, Persist, keyed_line_events, opening_balances
 
 
 def _statement_lines(orders: DataFrame, products: DataFrame, stocks: DataFrame, order_events: DataFrame,
@@ -38,8 +37,8 @@ def _statement_lines(orders: DataFrame, products: DataFrame, stocks: DataFrame,
     )
 
 
-def _settled_claims(placed: DataFrame, persist: Persist) -> DataFrame:
-    """Per order and scarce stock key: ``available`` units when the order's turn comes, and whether it ``posted``.
+def _settled_claims(placed: DataFrame) -> DataFrame:
+    """Per order and scarce stock key: ``available`` units when the order's turn comes.
 
     A key whose stock covers all that all orders may take refuses none, and has no rows.
     """
@@ -50,22 +49,13 @@ def _settled_claims(placed: DataFrame, persist: Persist) -> DataFrame:
         .agg(F.sum("quantity").alias("units"), F.max("needed").alias("most"), F.first("opening").alias("opening"))
     )
     scarce = asked.groupBy(*KEY, "opening").agg(F.sum(F.greatest("most", "units", F.lit(0))).alias("all")).where("all > opening")
-    claims = persist("claims-0", (
-        asked.join(scarce.select(*KEY), KEY, "left_semi").join(sound, "order_id").withColumn("posted", F.col("sound"))))
-    step, of_order = 0, Window.partitionBy("order_id")
-    while True:
-        step += 1
-        taken = F.when(F.col("posted"), F.col("units")).otherwise(F.lit(0))
-        judged = (
-            running_demand(claims.select(*KEY, "order_id", "statement", "units", "most", "opening", "sound", "posted",
-                                         F.col("statement").alias("event_id"), taken.alias("quantity")))
-            .withColumn("available", F.col("opening") - F.col("demand") + F.col("quantity"))
-            .withColumn("fits", F.col("sound") & F.every(F.col("available") >= F.col("most")).over(of_order))
-            .withColumn("changed", F.col("fits") != F.col("posted"))
-        )
-        claims = persist(f"claims-{step}", judged.drop("posted", "event_id", "quantity", "demand").withColumnRenamed("fits", "posted"))
-        if claims.where("changed").isEmpty():
-            return claims
+    claims = asked.join(scarce.select(*KEY), KEY, "left_semi").join(sound, "order_id")
+    return (
+        claims.select("store_id", "statement", "order_id", "product_id", "units", "most", "opening", "sound")
+        .repartition(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_id")
+        .sortWithinPartitions("store_id", "statement")
+        .mapInArrow(walk_orders, "order_id long, product_id long, available long")
+    )
 
 
 def post_whole_orders(
@@ -80,11 +70,10 @@ def post_whole_orders(
     ``persist`` writes a named table and reads it back.
     """
     placed = persist("statement_lines", _statement_lines(orders, products, stocks, order_events, line_events))
-    claims = _settled_claims(placed, persist)
     short = F.when(F.col("available") < F.col("needed"), INSUFFICIENT_STOCK)
     failure = F.coalesce("problem", short)
     outcomes = persist("outcomes", (
-        placed.join(claims.select("order_id", "product_id", "available"), ["order_id", "product_id"], "left")
+        placed.join(_settled_claims(placed), ["order_id", "product_id"], "left")
         .groupBy("order_id").agg(
             F.count(F.lit(1)).alias("line_count"),
             F.min(F.when(failure.isNotNull(), F.struct("event_id", failure.alias("reason")))).alias("first"))
