@@ -147,6 +147,20 @@ def test_segmented_keys_match_model(spark, raw, stocks):
     assert got == expected
 
 
+def test_whole_keys_are_folded_in_one_pass(spark, monkeypatch):
+    """Made-up inserts and deletes that decide each other need no written steps in between."""
+    monkeypatch.delattr(stock, "write_step")
+    rng = random.Random(5)
+    events = _events([(rng.choice(["insert", "insert", "delete"]), rng.choice([1, 3]), 1, rng.choice([1, 2, 3]), PRICES[0])
+                      for _ in range(200)])
+    shop = _shop(spark, [(1, 1, 9)], events, ORDERS)
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    got = {r.event_id: (r.accepted, r.lines_removed, r.balance_after) for r in stock.allocate(keyed, shop.stocks, shop.lines).collect()}
+    stored = [(1, 1, 2, PRICES[0], D("0.00")), (2, 2, 1, PRICES[1], D("0.00"))]
+    _, expected, _ = line_events_model([(1, 1, 9)], stored, {1: 1, 2: 2, 3: 1}, events)
+    assert got == expected
+
+
 @pytest.mark.parametrize("opening, segment_events", [(3, 4), (25, 7), (10_000, 40), (-2, 5), (1_500_000_000, 20)])
 def test_hot_key_with_deletes_is_folded_in_segments(spark, opening, segment_events):
     """Deletes remove lines that earlier segments accepted, whatever those segments started with.

@@ -7,12 +7,12 @@ is a fold over the key's events, not a running sum (stock 10 and requests
 4, 9, 3 give accept, refuse, accept). A delete removes every current line
 equal to it and gives their units back.
 
-Keys are independent, and a key with many events is cut into segments by event
-id. Events are hash partitioned by key and segment and sorted by ``event_id``
+Keys are independent. Events are hash partitioned by key and sorted by ``event_id``
 inside each partition, and a ``mapInArrow`` pass walks the sorted batches carrying
-only the current balance. So a hot key's events spread over many tasks and are
-never gathered in memory. Events whose key has no balance never reach Python:
-their verdicts follow from set operations.
+only the current balance. So a hot key's events are never gathered in memory, and
+the work grows with the number of events. A key can also be cut into segments by
+event id that are folded in parallel. That takes far more work in all: each segment's
+effect is worked out for every balance that it may start with.
 """
 
 from __future__ import annotations
@@ -45,10 +45,6 @@ def opening_balances(stocks: DataFrame) -> DataFrame:
     )
 
 
-#: Events of a key that one task folds. A segment's effect has more ranges the more events it has, so its cost grows with this number's square.
-SEGMENT_EVENTS = 5_000
-
-
 def _cut_segments(events: DataFrame, segment_events: int) -> DataFrame:
     """Events with the ``segment`` of their key, the key's number of ``segments``, and ``crosses``.
 
@@ -128,6 +124,17 @@ def fold_stock_events(marked: DataFrame) -> DataFrame:
     return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
 
 
+def _fold_whole_keys(events: DataFrame) -> DataFrame:
+    """Run the allocation fold once over the events of each key; those of keys without a balance have no ``opening``."""
+    ordered = (
+        events.select(*KEY, F.lit(0).cast("long").alias("segment"), "event_id", "op", "quantity", "opening", "stored_removed",
+                      "next_delete")
+        .repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
+        .sortWithinPartitions(*KEY, "event_id")
+    )
+    return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
+
+
 def _fold_with_deletes(marked: DataFrame, folder: str) -> DataFrame:
     """Fold events whose deletes may remove lines that an earlier segment accepted.
 
@@ -218,16 +225,17 @@ def _fold_inputs(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None) -
 
 
 def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None,
-             segment_events: int = SEGMENT_EVENTS) -> DataFrame:
+             segment_events: int | None = None) -> DataFrame:
     """Verdicts for keyed line events: ``event_id, accepted, lines_removed, balance_after``.
 
-    Events of keys with a balance go through the fold; the others are refused
-    inserts, or deletes that remove only stored lines. Every key is folded in
-    segments of about ``segment_events``. Without ``lines`` (inserts only) one
-    pass is enough and nothing is written. ``lines`` may hold equal lines once, with their number in ``copies``.
+    Each key is folded in one go, or in parallel segments of about ``segment_events``. Inserts of
+    keys without a balance are refused, and their deletes remove only stored lines.
+    ``lines`` may hold equal lines once, with their number in ``copies``.
     """
     prepared = _fold_inputs(keyed, stocks, lines).select(
         *KEY, "event_id", "op", "quantity", "opening", "stored_removed", "next_delete")
+    if segment_events is None:
+        return _fold_whole_keys(prepared).drop(*KEY)
     folder = run_dir(keyed.sparkSession, "stock-fold")
     if lines is not None:
         prepared = write_step(prepared, folder, "events")
@@ -262,7 +270,7 @@ def copies_after(copies: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def allocate_stock(stocks: DataFrame, orders: DataFrame, order_events: DataFrame, line_events: DataFrame,
-                   segment_events: int = SEGMENT_EVENTS) -> DataFrame:
+                   segment_events: int | None = None) -> DataFrame:
     """Per line insert: ``event_id, store_id, product_id, quantity, accepted, stock_after``."""
     keyed = keyed_line_events(order_events, orders, line_events)
     verdicts = allocate(keyed, stocks, segment_events=segment_events)

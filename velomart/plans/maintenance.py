@@ -254,9 +254,9 @@ def apply_line_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = stock.apply_line_events(shop.lines, shop.orders, shop.order_events, shop.stocks, shop.line_events,
                                      persist=out.write)
     stocks = out.write("stock_levels", result["stocks"])
-    out.write("order_lines", result["lines"])
     out.write("refused", result["refused"])
     lifetimes = out.write("lifetimes", result["lifetimes"])
+    out.write("order_lines", lifetimes.where("deleted_by IS NULL").select(*shop.lines.columns))
     _write_totals(out, shop, refresh.totals_after_line_events(shop.orders, shop.lines, shop.order_events, lifetimes))
     _write_points(out, shop, refresh.points_after_line_events(
         shop.customers, shop.orders, shop.lines, shop.order_events, lifetimes))
