@@ -263,3 +263,11 @@ def test_nightly_close_equals_sequential_replay(spark, data_root, scratch):
         columns = tables[name][0].keys()
         got = spark.read.parquet(f"{scratch}/{name}").select(*columns).collect()
         assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_refreshed_totals_read_the_stored_lines_once(spark, data_root, capsys):
+    from velomart.sources.tables import load_shop
+
+    shop = load_shop(spark, f"{data_root}/sf0.001")
+    refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, shop.line_events).explain("formatted")
+    assert capsys.readouterr().out.count("order_lines.parquet") == 1

@@ -1,8 +1,8 @@
 """Refreshing order totals and loyalty points when new lines arrive.
 
-Only orders and customers touched by new lines are recomputed, from their
-whole history; everything else keeps its value. The touched set is found
-with a semi join, so the recomputation reads only the touched orders' lines.
+Only orders and customers touched by new lines get a new value, from their
+whole history; everything else keeps its own. Where lines are only added, they are
+summed once per order, with and without the new ones, and all values follow from those sums.
 """
 
 from __future__ import annotations
@@ -21,33 +21,39 @@ def new_lines(line_events: DataFrame) -> DataFrame:
         "order_id", "product_id", "quantity", "list_price", "discount")
 
 
-def _replace_touched(start: DataFrame, fresh: DataFrame, key: str, value: str) -> DataFrame:
-    flagged = fresh.withColumn("touched", F.lit(True)).withColumnRenamed(value, "fresh_value")
-    return start.join(flagged, key, "left").select(
-        key, F.when(F.col("touched").isNull(), F.col(value)).otherwise(F.col("fresh_value")).alias(value))
+def _sums_with_new_lines(lines: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per order the exact ``stored`` spend and number of ``stored_lines``, the ``spend`` with new lines, and whether it has any."""
+    rows = lines.select("order_id", line_amount().alias("amount"), F.lit(False).alias("new")).unionByName(
+        incoming.select("order_id", line_amount().alias("amount"), F.lit(True).alias("new")))
+    return rows.groupBy("order_id").agg(
+        F.sum(F.when(~F.col("new"), F.col("amount"))).alias("stored"), F.count_if(~F.col("new")).alias("stored_lines"),
+        F.sum("amount").alias("spend"), F.max("new").alias("touched"))
+
+
+def _refreshed_totals(orders: DataFrame, order_events: DataFrame, sums: DataFrame) -> DataFrame:
+    """Totals of stored and created orders: from ``spend`` if ``touched``, else from what was stored."""
+    ids = orders.select("order_id").distinct().withColumn("created", F.lit(False)).unionByName(
+        created_orders(orders, order_events).select("order_id", F.lit(True).alias("created")))
+    no_lines = F.col("created") | (F.coalesce("stored_lines", F.lit(0)) == 0)
+    return ids.join(sums, "order_id", "left").select("order_id", (
+        F.when(F.col("touched"), cents(F.col("spend")))
+        .when(no_lines, F.lit(0).cast("decimal(18,2)")).otherwise(cents(F.col("stored")))).alias("total_amount"))
+
+
+def _refreshed_points(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Points of all customers: from ``spend`` if ``touched``, else from what was stored."""
+    no_lines = F.coalesce("stored_lines", F.lit(0)) == 0
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").select("customer_id", (
+        F.when(F.col("touched"), loyalty_points_from_spend(F.col("spend")))
+        .when(no_lines, F.lit(0).cast("decimal(18,2)")).otherwise(loyalty_points_from_spend(F.col("stored")))
+    ).alias("loyalty_point"))
 
 
 def refresh_order_totals(
     orders: DataFrame, lines: DataFrame, order_events: DataFrame, line_events: DataFrame
 ) -> DataFrame:
     """``order_id, total_amount`` for stored and created orders after the new lines."""
-    created = created_orders(orders, order_events).select("order_id")
-    start = order_totals(orders, lines).unionByName(
-        created.select("order_id", F.lit(0).cast("decimal(18,2)").alias("total_amount")))
-    incoming = new_lines(line_events)
-    touched = incoming.select("order_id").distinct().join(start.select("order_id"), "order_id", "left_semi")
-    fresh = (
-        lines.join(touched, "order_id", "left_semi")
-        .unionByName(incoming.join(touched, "order_id", "left_semi"))
-        .groupBy("order_id")
-        .agg(cents(F.sum(line_amount())).alias("total_amount"))
-    )
-    return _replace_touched(start, fresh, "order_id", "total_amount")
-
-
-def _spend_by_customer(directory: DataFrame, lines: DataFrame) -> DataFrame:
-    per_order = order_line_sums(lines).select("order_id", "spend")
-    return per_order.join(directory, "order_id").groupBy("customer_id").agg(F.sum("spend").alias("spend"))
+    return _refreshed_totals(orders, order_events, _sums_with_new_lines(lines, new_lines(line_events)))
 
 
 def refresh_loyalty_points(
@@ -55,17 +61,21 @@ def refresh_loyalty_points(
 ) -> DataFrame:
     """``customer_id, loyalty_point`` after the new lines, touched customers recomputed."""
     directory = order_directory(orders, order_events).select("order_id", "customer_id")
-    start = points_for(customers, _spend_by_customer(directory, lines))
-    incoming = new_lines(line_events)
-    touched = (
-        incoming.select("order_id").distinct().join(directory, "order_id")
-        .select("customer_id").distinct()
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
-    )
-    their_orders = directory.join(touched, "customer_id", "left_semi")
-    history = lines.unionByName(incoming).join(their_orders.select("order_id"), "order_id", "left_semi")
-    fresh = points_for(touched, _spend_by_customer(their_orders, history))
-    return _replace_touched(start, fresh, "customer_id", "loyalty_point")
+    per_customer = _sums_with_new_lines(lines, new_lines(line_events)).join(directory, "order_id").groupBy("customer_id").agg(
+        F.sum("stored").alias("stored"), F.sum("stored_lines").alias("stored_lines"),
+        F.sum("spend").alias("spend"), F.max("touched").alias("touched"))
+    return _refreshed_points(customers, per_customer)
+
+
+def _replace_touched(start: DataFrame, fresh: DataFrame, key: str, value: str) -> DataFrame:
+    flagged = fresh.withColumn("touched", F.lit(True)).withColumnRenamed(value, "fresh_value")
+    return start.join(flagged, key, "left").select(
+        key, F.when(F.col("touched").isNull(), F.col(value)).otherwise(F.col("fresh_value")).alias(value))
+
+
+def _spend_by_customer(directory: DataFrame, lines: DataFrame) -> DataFrame:
+    per_order = order_line_sums(lines).select("order_id", "spend")
+    return per_order.join(directory, "order_id").groupBy("customer_id").agg(F.sum("spend").alias("spend"))
 
 
 def _spend_at_last_insert(lifetimes: DataFrame, owners: DataFrame, owner: str) -> DataFrame:

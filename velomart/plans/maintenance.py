@@ -117,7 +117,11 @@ def append_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _write_totals(out: RunOutput, shop: Shop, totals: DataFrame) -> DataFrame:
-    """Write all orders with all their columns and totals; returns ``order_id, total_amount``."""
+    """Write all orders with all their columns and totals; returns ``order_id, total_amount``.
+
+    The totals are written first, so that no task holds what both the sums and the whole orders need.
+    """
+    totals = out.write("refreshed_totals", totals)
     everything = orders.current_orders(shop.orders, shop.order_events).join(totals, "order_id")
     return out.write("shop_orders", everything).select("order_id", "total_amount")
 
