@@ -271,3 +271,12 @@ def test_refreshed_totals_read_the_stored_lines_once(spark, data_root, capsys):
     shop = load_shop(spark, f"{data_root}/sf0.001")
     refresh.refresh_order_totals(shop.orders, shop.lines, shop.order_events, shop.line_events).explain("formatted")
     assert capsys.readouterr().out.count("order_lines.parquet") == 1
+
+
+def test_stale_totals_join_only_lines_of_orders_that_deletes_name(spark, data_root, capsys):
+    from velomart.operators import impact
+    from velomart.sources.tables import load_shop
+
+    shop = load_shop(spark, f"{data_root}/sf0.001")
+    impact.stale_order_totals(shop.orders, shop.lines, shop.line_events).explain("formatted")
+    assert capsys.readouterr().out.count("Join type: LeftSemi") == 2

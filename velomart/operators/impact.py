@@ -55,17 +55,20 @@ def removed_by_deletes(lines: DataFrame, line_events: DataFrame) -> DataFrame:
 def stale_order_totals(orders: DataFrame, lines: DataFrame, line_events: DataFrame) -> DataFrame:
     """Orders whose stored total differs from the total over the lines left after deletes.
 
-    One pass over the lines: each line is flagged by a left join with the
-    distinct delete identities, and one aggregate per order sums all lines
-    (the stored total) and the unflagged ones (the fresh total).
+    Only orders that a delete names can differ, so only their lines are joined
+    and summed. Each is flagged by a left join with the distinct delete
+    identities, and one aggregate per order sums all lines (the stored total)
+    and the unflagged ones (the fresh total).
     """
     deletes = (
         events_of(line_events, "delete").select(*LINE_IDENTITY).distinct()
         .withColumn("deleted", F.lit(True))
     )
     kept = F.col("deleted").isNull()
+    named = deletes.select("order_id").distinct()
     per_order = (
-        lines.join(deletes, list(LINE_IDENTITY), "left")
+        lines.join(named, "order_id", "left_semi")
+        .join(deletes, list(LINE_IDENTITY), "left")
         .withColumn("amount", line_amount())
         .groupBy("order_id")
         .agg(
