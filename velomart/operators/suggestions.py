@@ -11,6 +11,21 @@ from velomart.operators.common import distinct_orders
 from velomart.operators.history import order_pair_counts
 
 
+def _places(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where the ``wanted`` numbers stand in sorted ``values``; those that are missing have no place."""
+    at = np.searchsorted(values, wanted)
+    inside = at < len(values)
+    at = at[inside]
+    return at[values[at] == wanted[inside]]
+
+
+def _highest(score: np.ndarray, top: int) -> np.ndarray:
+    """Places of the ``top`` highest scores above 0, highest first, ties in order of place."""
+    least = np.partition(score, -top)[-top] if len(score) > top else 0
+    likely = np.flatnonzero(score >= max(least, 1))
+    return likely[np.argsort(-score[likely], kind="stable")[:top]]
+
+
 def _best_partners(shared, top: int):
     """Add up the partners of each customer's products and keep the ``top`` they haven't bought."""
     def read(batches):
@@ -20,12 +35,11 @@ def _best_partners(shared, top: int):
             for customer, bought in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = bought.values.to_numpy()
                 score = np.zeros(len(catalogue), dtype=np.int64)
-                for at in np.flatnonzero(np.isin(owned, own)):
+                for at in _places(owned, own):
                     part = slice(first[at], first[at + 1])
                     score[partner[part]] += together[part]
-                score[np.isin(catalogue, own)] = 0
-                best = np.lexsort((catalogue, -score))[:top]
-                found += [(customer, rank, catalogue[i], score[i]) for rank, i in enumerate(best, 1) if score[i]]
+                score[_places(catalogue, own)] = 0
+                found += [(customer, rank, catalogue[i], score[i]) for rank, i in enumerate(_highest(score, top), 1)]
             columns = zip(*found, strict=True) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
