@@ -32,7 +32,7 @@ EPOCHS = 40
 UNKNOWN = "und"
 
 #: Text labelled at a time, with eight languages or fewer. All its texts step together, so small slices cost more.
-LABEL_BYTES = 4 << 20
+LABEL_BYTES = 2 << 20
 
 #: Most word scores (words times languages) that training holds at a time.
 CELLS = 1 << 24
@@ -87,12 +87,13 @@ def _posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
     """Each word's language probabilities, and the expected number of each transition.
 
     ``scores`` holds the words of segments or whole texts one after another. All step together,
-    longest first, so that step ``t`` takes only those that reach it.
+    longest first, so that step ``t`` takes only those that reach it. ``scores`` is overwritten.
     """
     order = np.argsort(-lengths, kind="stable")
     first = (np.cumsum(lengths) - lengths)[order]
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max() + 1), side="right")
-    emit = np.exp(scores - scores.max(axis=1, keepdims=True))
+    scores -= scores.max(axis=1, keepdims=True)
+    emit = np.exp(scores, out=scores)
     move = np.exp(transitions)
     forward = emit.copy()
     for t in range(lengths.max()):
@@ -108,8 +109,9 @@ def _posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
         scale = 1 / (forward[at - 1] * before).sum(axis=1, keepdims=True)
         expected += (forward[at - 1] * scale).T @ after * move
         backward[at - 1] = before / before.sum(axis=1, keepdims=True)
-    both = forward * backward
-    return both / both.sum(axis=1, keepdims=True), expected
+    forward *= backward
+    forward /= forward.sum(axis=1, keepdims=True)
+    return forward, expected
 
 
 def _segments(first: np.ndarray) -> np.ndarray:
