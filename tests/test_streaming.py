@@ -218,3 +218,12 @@ def test_keyed_table_reads_what_micro_batches_named(spark, scratch):
     found = table.read(rows({2: 0}), 8)
     assert {f for f in map(os.path.dirname, found.inputFiles()) if "/changes/" in f} == {f"file://{scratch}/table/changes/{n}" for n in (6, 7)}
     assert re.search(r"PartitionFilters: \[[^\]]*bucket", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_counted_seed_moves_rows_once_and_holds_each_key_with_its_number(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/counted", "a long, b int, copies long", ["a", "b"], buckets=4)
+    rows = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (7, 3), (7, 3), (7, 3)], "a long, b int")
+    table.seed_counts(rows, "copies")
+    table.seed_counts(rows.limit(1), "copies")
+    named = spark.createDataFrame([(1, 1), (7, 3), (8, 8)], "a long, b int")
+    assert {tuple(r) for r in table.read(named, 0).collect()} == {(1, 1, 2), (7, 3, 3)}

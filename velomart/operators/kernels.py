@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import sys
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -62,6 +63,23 @@ def walk_stock_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def settle_stock_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted events like ``walk_stock_keys`` and return them whole, their verdicts beside their own columns."""
+    fold_only = ("segment", "opening", "stored_removed", "next_delete")
+    walked = deque()
+
+    def folded():
+        for batch in batches:
+            walked.append(batch)
+            yield batch.select(["store_id", "product_id", "event_id", "op", "quantity", *fold_only])
+
+    for verdicts in walk_stock_keys(folded()):
+        events = walked.popleft()
+        own = [name for name in events.schema.names if name not in fold_only]
+        found = ["accepted", "lines_removed", "balance_after"]
+        yield pa.RecordBatch.from_arrays([*map(events.column, own), *map(verdicts.column, found)], [*own, *found])
+
+
 def tabulate_segment(pdf):
     """End balance of one segment of a key's events for every start balance it may have.
 

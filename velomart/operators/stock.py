@@ -22,10 +22,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from velomart.functions.money import line_amount
 from velomart.operators.common import LINE_IDENTITY, distinct_events, id_range_width, order_directory
-from velomart.operators.kernels import compose_segments, tabulate_segment, walk_stock_keys
+from velomart.operators.kernels import compose_segments, settle_stock_events, tabulate_segment, walk_stock_keys
 from velomart.session import run_dir, write_step
 
 #: The store database's message for a statement that stock cannot serve.
@@ -124,15 +125,21 @@ def fold_stock_events(marked: DataFrame) -> DataFrame:
     return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
 
 
-def _fold_whole_keys(events: DataFrame) -> DataFrame:
-    """Run the allocation fold once over the events of each key; those of keys without a balance have no ``opening``."""
+def settle(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Keyed line events with their verdicts: ``accepted, lines_removed, balance_after`` beside their own columns.
+
+    Each key is folded in one go, and the events pass through the fold whole, so nothing has to be
+    joined to them afterwards. See ``allocate`` for the rules. ``keyed`` is read twice when ``lines`` are given.
+    """
     ordered = (
-        events.select(*KEY, F.lit(0).cast("long").alias("segment"), "event_id", "op", "quantity", "opening", "stored_removed",
-                      "next_delete")
-        .repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
+        _fold_inputs(keyed, stocks, lines)
+        .select(*keyed.columns, F.lit(0).cast("long").alias("segment"), "opening", "stored_removed", "next_delete")
+        .repartition(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEY)
         .sortWithinPartitions(*KEY, "event_id")
     )
-    return ordered.mapInArrow(walk_stock_keys, FOLD_OUTPUT)
+    verdicts = StructType.fromDDL("accepted boolean, lines_removed long, balance_after int")
+    return ordered.mapInArrow(settle_stock_events, StructType(
+        [StructField(field.name, field.dataType) for field in (*keyed.schema, *verdicts)]))
 
 
 def _fold_with_deletes(marked: DataFrame, folder: str) -> DataFrame:
@@ -170,9 +177,12 @@ def keyed_line_events(order_events: DataFrame, orders: DataFrame, line_events: D
                       ops=("insert",)) -> DataFrame:
     """Distinct line events of ``ops`` with their order's store, and whether the order is known.
 
-    A known order can lack a store.
+    A known order can lack a store. Repeated events are dropped while ``op`` is a number: a text
+    column would have them sorted instead of hashed.
     """
-    return with_order_stores(distinct_events(line_events.where(F.col("op").isin(*ops))),
+    kinds = F.array(*map(F.lit, ops))
+    numbered = line_events.where(F.col("op").isin(*ops)).withColumn("op", F.array_position(kinds, F.col("op")).cast("int"))
+    return with_order_stores(distinct_events(numbered).withColumn("op", F.element_at(kinds, F.col("op"))),
                              order_directory(orders, order_events))
 
 
@@ -232,10 +242,10 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
     keys without a balance are refused, and their deletes remove only stored lines.
     ``lines`` may hold equal lines once, with their number in ``copies``.
     """
+    if segment_events is None:
+        return settle(keyed, stocks, lines).select("event_id", "accepted", "lines_removed", "balance_after")
     prepared = _fold_inputs(keyed, stocks, lines).select(
         *KEY, "event_id", "op", "quantity", "opening", "stored_removed", "next_delete")
-    if segment_events is None:
-        return _fold_whole_keys(prepared).drop(*KEY)
     folder = run_dir(keyed.sparkSession, "stock-fold")
     if lines is not None:
         prepared = write_step(prepared, folder, "events")
@@ -250,9 +260,9 @@ def allocate(keyed: DataFrame, stocks: DataFrame, lines: DataFrame | None = None
     return folded.drop(*KEY).unionByName(without)
 
 
-def line_copies(lines: DataFrame) -> DataFrame:
-    """How many ``copies`` of each line there are. Lines with a null can't be named by a delete and are left out."""
-    return lines.where(_identity_known()).groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("copies"))
+def nameable_lines(lines: DataFrame) -> DataFrame:
+    """The lines that a delete can name: those without a null."""
+    return lines.where(_identity_known())
 
 
 def copies_after(copies: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -383,19 +393,17 @@ def apply_line_events(
     Returns ``stocks`` (one row per stock row), ``lines`` (final order lines),
     ``refused`` (refused inserts), ``verdicts`` (every event's outcome) and
     ``lifetimes`` (every line that was ever present, see ``line_lifetimes``), all lazy. With ``persist``, the
-    per-event verdicts are written once and every result is derived from the
-    written table.
+    events with their stores and then with their verdicts are written once, and
+    every result is derived from the written table.
     """
-    keyed = keyed_line_events(order_events, orders, line_events, ops=("insert", "delete"))
-    verdicts = allocate(keyed, stocks, lines)
-    facts = _keep(persist, "verdicts", keyed.join(verdicts, "event_id"))
-    lifetimes = line_lifetimes(lines, facts)
+    keyed = _keep(persist, "keyed_events", keyed_line_events(order_events, orders, line_events, ops=("insert", "delete")))
+    facts = _keep(persist, "verdicts", settle(keyed, stocks, lines))
     return {
         "stocks": final_balances(stocks, facts),
-        "lines": lifetimes.where(F.col("deleted_by").isNull()).select(*lines.columns),
+        "lines": lines_after(lines, facts),
         "refused": facts.where(F.col("op") == "insert").where(~F.col("accepted")).drop("accepted", "lines_removed"),
         "verdicts": facts,
-        "lifetimes": lifetimes,
+        "lifetimes": line_lifetimes(lines, facts),
     }
 
 
@@ -414,6 +422,20 @@ def line_lifetimes(lines: DataFrame, facts: DataFrame) -> DataFrame:
     return stored.unionByName(added)
 
 
+def lasting_inserts(facts: DataFrame) -> DataFrame:
+    """The accepted inserts whose line no later event removes."""
+    return facts.withColumn("deleted_by", _next_delete()).where(F.col("accepted") & F.col("deleted_by").isNull()).drop("deleted_by")
+
+
+def lines_after(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """The lines present after the events in ``facts``: stored ones that no delete names, and lasting inserts.
+
+    The named lines are hashed, so that the stored ones needn't be sorted.
+    """
+    named = facts.where(F.col("op") == "delete").select(*LINE_IDENTITY).distinct().hint("shuffle_hash")
+    return lines.join(named, list(LINE_IDENTITY), "left_anti").unionByName(lasting_inserts(facts).select(*lines.columns))
+
+
 def post_order_items(
     orders: DataFrame, lines: DataFrame, products: DataFrame, stocks: DataFrame,
     order_events: DataFrame, line_events: DataFrame, persist: Persist | None = None,
@@ -432,7 +454,7 @@ def post_order_items(
     )
     checked = _keep(persist, "checked", checked)
     eligible = checked.where(F.col("reference_problem").isNull()).drop("in_catalogue", "reference_problem")
-    verdicts = _keep(persist, "verdicts", eligible.join(allocate(eligible, stocks), "event_id"))
+    verdicts = _keep(persist, "verdicts", settle(eligible, stocks))
     accepted = verdicts.where(F.col("accepted")).select("event_id", *lines.columns)
     refused = checked.where(F.col("reference_problem").isNotNull()).select(
         "event_id", *lines.columns, F.col("reference_problem").alias("reason")

@@ -217,13 +217,12 @@ def _stock_ledger(spark, data_dir, source, max_files_per_trigger, job: str, out_
     balances = KeyedTable(spark, run.sink("balances"), BALANCES, ["store_id", "product_id"])
     balances.seed(stock.opening_balances(shop.stocks).withColumnRenamed("opening", "quantity"))
     copies = KeyedTable(spark, run.sink("line_copies"), LINE_COPIES, list(LINE_IDENTITY))
-    copies.seed(stock.line_copies(shop.lines))
+    copies.seed_counts(stock.nameable_lines(shop.lines), "copies")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         keyed = run.keep("events", stock.with_order_stores(batch, owners), batch_id)
-        start, present = balances.read(keyed, batch_id), copies.read(keyed, batch_id)
-        verdicts = keyed.join(stock.allocate(keyed, start, present), "event_id")
-        facts = run.keep("ledger", verdicts.select(*StructType.fromDDL(LEDGER).names), batch_id)
+        start, present = balances.read(keyed, batch_id), run.keep("named_lines", copies.read(keyed, batch_id), batch_id)
+        facts = run.keep("ledger", stock.settle(keyed, start, present).select(*StructType.fromDDL(LEDGER).names), batch_id)
         run.keep("refused", facts.where((F.col("op") == "insert") & ~F.col("accepted")), batch_id)
         balances.write(stock.final_balances(start, facts), batch_id)
         copies.write(stock.copies_after(present, facts), batch_id)

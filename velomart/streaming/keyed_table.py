@@ -27,6 +27,9 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket()).repartition("bucket")
+
     def _versions(self, merge: int) -> dict[int, int]:
         """The version of each bucket after the given merge; none if it wasn't finished."""
         try:
@@ -36,8 +39,9 @@ class KeyedTable:
         return {r["bucket"]: r["version"] for r in rows}
 
     def _write_version(self, rows: DataFrame, version: int, versions: dict[int, int], touched: list[int]) -> None:
-        rows.select(*self.schema.names, self._bucket().alias("bucket")).repartition("bucket").write.partitionBy("bucket").mode(
-            "overwrite").parquet(f"{self.folder}/rows/{version}")
+        """Write rows that lie together by ``bucket`` as a version of the ``touched`` buckets."""
+        rows.select(*self.schema.names, "bucket").write.partitionBy("bucket").mode("overwrite").parquet(
+            f"{self.folder}/rows/{version}")
         current = sorted((versions | dict.fromkeys(touched, version)).items())
         self.spark.createDataFrame(current, "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(
             f"{self.folder}/versions/{version}")
@@ -67,11 +71,22 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Write the rows present before the first micro-batch, unless an earlier start did."""
         if not self._versions(SEED):
-            self._write_version(rows, SEED, {}, list(range(self.buckets)))
+            self._write_version(self._dealt(rows), SEED, {}, list(range(self.buckets)))
+
+    def seed_counts(self, rows: DataFrame, name: str) -> None:
+        """Like ``seed``, with one row for each key that ``rows`` hold and their number in ``name``.
+
+        The rows move once: they are counted where their bucket is written, which several tasks share.
+        """
+        if not self._versions(SEED):
+            share = F.pmod(F.xxhash64(*self.keys), F.lit(4)).alias("share")
+            dealt = rows.select(*self.keys, self._bucket().alias("bucket"), share).repartition("bucket", "share")
+            counted = dealt.groupBy("bucket", "share", *self.keys).agg(F.count(F.lit(1)).alias(name))
+            self._write_version(counted, SEED, {}, list(range(self.buckets)))
 
     def read(self, named: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the keys in ``named`` as they were before the micro-batch."""
-        named = named.select(*self.keys).distinct()
+        named = named.select(*self.keys).distinct().hint("shuffle_hash")
         merge = batch_id // self.merge_every * self.merge_every - 1
         changed = self._changes(merge + 1, batch_id).join(named, self.keys, "left_semi")
         merged = self._merged(self._versions(merge), self._buckets_of(named)).join(named, self.keys, "left_semi")
@@ -87,4 +102,4 @@ class KeyedTable:
         versions, changed = self._versions(first - 1), self._changes(first, batch_id + 1)
         touched = self._buckets_of(changed)
         kept = self._merged(versions, touched).join(changed, self.keys, "left_anti")
-        self._write_version(kept.unionByName(changed), batch_id, versions, touched)
+        self._write_version(self._dealt(kept.unionByName(changed)), batch_id, versions, touched)
