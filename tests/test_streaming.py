@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from velomart.operators.common import order_directory
 from velomart.sources.tables import SCHEMAS, load_shop, read_table
 from velomart.streaming import jobs
 from velomart.streaming.keyed_table import KeyedTable
+from tests.shop_fixture import build_shop, line_delete, line_insert
 
 
 def _split_feed(spark, data_dir, feed, folder, parts=3):
@@ -227,3 +229,14 @@ def test_counted_seed_moves_rows_once_and_holds_each_key_with_its_number(spark,
     table.seed_counts(rows.limit(1), "copies")
     named = spark.createDataFrame([(1, 1), (7, 3), (8, 8)], "a long, b int")
     assert {tuple(r) for r in table.read(named, 0).collect()} == {(1, 1, 2), (7, 3, 3)}
+
+
+def test_lines_after_events_hash_the_named_lines(spark, capsys):
+    """Order 2's only line is deleted, then inserted again; order 3 has no store stock, so its insert is refused."""
+    shop = build_shop(spark, line_events=[
+        line_delete(1, 2, 1, 2, D("52.50"), D("0.00")), line_insert(2, 2, 1, 2), line_insert(3, 3, 2, 1)])
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    left = stock.lines_after(shop.lines, stock.settle(keyed, shop.stocks, shop.lines))
+    assert sorted((r.order_id, r.product_id, r.quantity) for r in left.collect()) == [(1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 2, 5)]
+    left.explain("formatted")
+    assert "ShuffledHashJoin LeftAnti" in capsys.readouterr().out

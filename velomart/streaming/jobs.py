@@ -247,8 +247,7 @@ def stream_apply_line_events(spark: SparkSession, data_dir: str, source: str | N
     shop, run, ledger = _stock_ledger(spark, data_dir, source, max_files_per_trigger,
                                       "stream_apply_line_events", out_dir, checkpoint)
     stock.final_balances(shop.stocks, ledger).write.mode("overwrite").parquet(run.sink("stock_levels"))
-    lifetimes = stock.line_lifetimes(shop.lines, ledger)
-    return lifetimes.where(F.col("deleted_by").isNull()).select(*shop.lines.columns)
+    return stock.lines_after(shop.lines, ledger)
 
 
 def stream_customer_deletions(spark: SparkSession, data_dir: str, source: str | None = None,
