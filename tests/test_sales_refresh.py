@@ -75,3 +75,14 @@ def test_month_filter_prunes_folders(spark, scratch):
     filters = next(part for part in plan.split("PartitionFilters: [")[1:] if "bucket" in part).split("PushedFilters")[0]
     assert "2016-01" in filters and "dynamicpruning" in filters
     assert january.count() == 4
+
+
+def test_change_removes_all_equal_lines_and_keeps_those_with_nulls(spark, scratch):
+    table = SalesTable(spark, f"{scratch}/sales", buckets=1)
+    schema = "order_id long, product_id long, quantity int, list_price decimal(10,2), discount decimal(4,2), order_month string"
+    frame = lambda *rows: spark.createDataFrame([(*r, D("1.00"), D("0.00"), m) for *r, m in rows], schema)
+    table.load(frame((1, 1, 1, "2016-01"), (1, 1, 1, "2016-01"), (1, 2, None, "2016-01"), (2, 1, 1, "2016-02")))
+    added, removed = table.with_part(frame((1, 1, 1, "2016-01"), (1, 3, 1, "2016-01"))), table.with_part(frame((1, 1, 1, "2016-01")))
+    table.change(added, removed, removed, 1)
+    assert Counter((r.order_id, r.product_id, r.quantity) for r in table.read(1).collect()) == Counter(
+        [(1, 1, 1), (1, 3, 1), (1, 2, None), (2, 1, 1)])

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from velomart.functions.dates import parse_date_text
 from velomart.functions.money import cents
-from velomart.operators.common import LINE_IDENTITY, created_orders, distinct_orders
-from velomart.operators.stock import Persist, apply_line_events, line_lifetimes
+from velomart.operators.common import LINE_IDENTITY, first_known
+from velomart.operators.stock import Persist, apply_line_events, lasting_inserts, nameable_lines
 from velomart.sources.sales_table import PART, UNDATED, SalesTable
 
 
 def order_months(orders: DataFrame, order_events: DataFrame) -> DataFrame:
     """``order_id, order_month`` of stored orders and of those that insert events create."""
-    columns = ["order_id", "order_date"]
-    dated = distinct_orders(orders.select(*columns)).unionByName(created_orders(orders, order_events).select(*columns))
-    return dated.select("order_id", F.date_format(parse_date_text("order_date"), "yyyy-MM").alias("order_month"))
+    dated = first_known(orders, order_events, order_date=parse_date_text("order_date"))
+    return dated.select("order_id", F.date_format("order_date", "yyyy-MM").alias("order_month"))
 
 
 def sales_lines(lines: DataFrame, months: DataFrame) -> DataFrame:
@@ -49,8 +48,7 @@ def refresh_sales(
 
     effective = changes.where("accepted OR lines_removed > 0")
     touched = persist("touched_parts", effective.select(*PART).distinct())
-    lifetimes = line_lifetimes(table.read(version - 1, only=touched), changes)
-    table.replace(lifetimes.where("deleted_by IS NULL"), touched, version)
+    table.change(lasting_inserts(changes), nameable_lines(changes.where("op = 'delete'")), touched, version)
 
     moved = effective.groupBy("month").agg(
         F.count_if("accepted").alias("lines_added"),

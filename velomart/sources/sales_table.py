@@ -9,7 +9,7 @@ amount, so monthly totals don't read the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.money import line_amount
@@ -54,10 +54,9 @@ class SalesTable:
             F.nullif("month", F.lit(UNDATED)).alias("order_month"), *LINE_IDENTITY)
 
     def _write_rows(self, lines: DataFrame, version: int) -> DataFrame:
-        """Write the lines of a version and return its parts. Large parts are spread over several tasks."""
+        """Write the lines of a version, which lie together by part, and return its parts."""
         folder = f"{self.folder}/rows/version={version}"
-        self.with_part(lines).select(*LINE_IDENTITY, *PART).hint("rebalance", *PART).write.mode("overwrite").partitionBy(
-            *PART).parquet(folder)
+        lines.select(*LINE_IDENTITY, *PART).write.mode("overwrite").partitionBy(*PART).parquet(folder)
         written = self.spark.read.schema(ROWS.replace("version long, ", "")).parquet(folder)
         return written.groupBy(*PART).agg(F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).alias("amount"))
 
@@ -66,12 +65,23 @@ class SalesTable:
             1).write.mode("overwrite").parquet(f"{self.folder}/parts/{version}")
 
     def load(self, lines: DataFrame) -> None:
-        """Write all lines as version 0."""
-        self._write_parts(self._write_rows(lines, 0).withColumn("version", F.lit(0)), 0)
+        """Write all lines as version 0. Large parts are spread over several tasks."""
+        dealt = self.with_part(lines).select(*LINE_IDENTITY, *PART).hint("rebalance", *PART)
+        self._write_parts(self._write_rows(dealt, 0).withColumn("version", F.lit(0)), 0)
 
-    def replace(self, lines: DataFrame, touched: DataFrame, version: int) -> None:
-        """Write a version in which the ``touched`` parts hold ``lines``, and the others what they held before."""
-        written = touched.select(*PART).distinct().join(self._write_rows(lines, version), PART, "left").select(
+    def change(self, added: DataFrame, removed: DataFrame, touched: DataFrame, version: int) -> None:
+        """Write a version in which the ``touched`` parts lose the lines equal to one of ``removed`` and gain ``added``.
+
+        Other parts stay as they are. Both changes name the part of each line. Lines meet the removed
+        ones where their part is written, so they move once; several tasks share a part.
+        """
+        row = lambda lines, kind: lines.select(*LINE_IDENTITY, *PART, F.lit(kind).alias("kind"))
+        share = F.pmod(F.xxhash64("order_id"), F.lit(8))
+        rows = row(self.with_part(self.read(version - 1, only=touched)), 0).unionByName(row(removed, 1).distinct()).unionByName(
+            row(added, 2)).withColumn("share", share).repartition(*PART, "share")
+        equal = Window.partitionBy(*PART, "share", *LINE_IDENTITY)
+        left = rows.withColumn("gone", F.max(F.col("kind") == 1).over(equal)).where("kind = 2 OR (kind = 0 AND NOT gone)")
+        written = touched.select(*PART).distinct().join(self._write_rows(left, version), PART, "left").select(
             *PART, F.lit(version).alias("version"), F.coalesce("lines", F.lit(0)).alias("lines"), "amount")
         kept = self.parts(version - 1).join(touched, PART, "left_anti")
         self._write_parts(kept.unionByName(written), version)
