@@ -280,3 +280,27 @@ def test_stale_totals_join_only_lines_of_orders_that_deletes_name(spark, data_ro
     shop = load_shop(spark, f"{data_root}/sf0.001")
     impact.stale_order_totals(shop.orders, shop.lines, shop.line_events).explain("formatted")
     assert capsys.readouterr().out.count("Join type: LeftSemi") == 2
+
+
+def test_merged_orders_read_the_stored_orders_once(spark, data_root, scratch, capsys):
+    from velomart.sources.tables import load_shop
+
+    def persist(name, df):
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    shop = load_shop(spark, f"{data_root}/sf0.001")
+    orders.merge_order_events(shop.orders, shop.order_events, persist=persist)[0].explain("formatted")
+    assert capsys.readouterr().out.count("shop_orders.parquet") == 1
+
+
+def test_settled_events_keep_their_columns_without_a_join(spark, capsys):
+    shop = build_shop(spark, line_events=[line_insert(1, 1, 1, 4), line_insert(2, 1, 1, 9), line_insert(3, 77, 1, 1)])
+    keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
+    settled = stock.settle(keyed, shop.stocks)
+    got = settled.select("event_id", "op", "order_id", "store_id", "quantity", "accepted", "balance_after").collect()
+    assert {tuple(r) for r in got} == {
+        (1, "insert", 1, 1, 4, True, 6), (2, "insert", 1, 1, 9, False, 6), (3, "insert", 77, None, 1, False, None)}
+    settled.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.index("MapInArrow") < plan.index("Join")

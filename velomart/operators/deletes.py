@@ -73,14 +73,20 @@ def delete_orders(orders: DataFrame, lines: DataFrame, stocks: DataFrame, order_
 
 
 def delete_customers(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, stocks: DataFrame, deletions: DataFrame
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, stocks: DataFrame, deletions: DataFrame, persist=None,
 ) -> dict[str, DataFrame]:
-    """Delete requested customers that have a row, cascading to orders and lines."""
+    """Delete requested customers that have a row, cascading to orders and lines.
+
+    With ``persist`` (a function that writes a DataFrame and reads it back), the ids of
+    their orders are found once for all results.
+    """
     doomed_customers = (
         deletions.select("customer_id").distinct()
         .join(customers.select("customer_id"), "customer_id", "left_semi")
     )
     doomed_orders = orders.join(doomed_customers, "customer_id", "left_semi").select("order_id").distinct()
+    if persist is not None:
+        doomed_orders = persist("orders_of_deleted_customers", doomed_orders)
     result = cascade_orders(doomed_orders, orders, lines, stocks)
     result["customers"] = customers.join(doomed_customers, "customer_id", "left_anti")
     return result

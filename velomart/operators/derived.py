@@ -41,17 +41,22 @@ def customer_spend(orders: DataFrame, per_order: DataFrame) -> DataFrame:
     )
 
 
-def points_for(customers: DataFrame, spend: DataFrame) -> DataFrame:
-    """``customer_id, loyalty_point`` for every customer row: 0 without lines."""
+def with_points(customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """Customers with all their columns and their ``loyalty_point``: 0 without lines."""
     matched = spend.withColumn("has_lines", F.lit(True))
-    return customers.select("customer_id").join(matched, "customer_id", "left").select(
-        "customer_id",
+    return customers.join(matched, "customer_id", "left").select(
+        *customers.columns,
         F.when(F.col("has_lines").isNull(), F.lit(0).cast("decimal(18,2)"))
         .otherwise(loyalty_points_from_spend(F.col("spend")))
         .alias("loyalty_point"),
     )
 
 
+def points_for(customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """``customer_id, loyalty_point`` for every customer row."""
+    return with_points(customers.select("customer_id"), spend)
+
+
 def loyalty_points(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Loyalty points from lifetime spend over all orders, any status."""
     per_order = order_line_sums(lines).select("order_id", "spend")

@@ -16,6 +16,8 @@ its events are and no order's history passes through the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,22 +65,23 @@ def _fold_ship_dates(base: DataFrame, updates: DataFrame) -> DataFrame:
     ``base``: ``order_id, order_status, shipped_date``. ``updates``:
     ``order_id, event_id, new_date`` for updates that reach an existing order.
     Status becomes 4 when some update sets a date over a null date, unless the
-    base status is 3 or null; the last update decides the ship date.
+    base status is 3 or null; the last update decides the ship date. Only the
+    updates are put in order; the base meets one row for each updated order.
     """
-    seq = base.select("order_id", F.lit(None).cast("bigint").alias("event_id"),
-                      F.col("shipped_date").alias("new_date")).unionByName(updates)
-    in_order = Window.partitionBy("order_id").orderBy(F.col("event_id").asc_nulls_first())
-    steps = seq.withColumn("old_date", F.lag("new_date").over(in_order)).where(F.col("event_id").isNotNull())
+    in_order = Window.partitionBy("order_id").orderBy("event_id")
+    steps = updates.withColumns({"old_date": F.lag("new_date").over(in_order), "step": F.row_number().over(in_order)})
     per_order = steps.groupBy("order_id").agg(
-        F.bool_or(F.col("new_date").isNotNull() & F.col("old_date").isNull()).alias("first_ship"),
-        F.max_by("new_date", "event_id").alias("last_date"),
+        F.bool_or((F.col("step") > 1) & F.col("new_date").isNotNull() & F.col("old_date").isNull()).alias("ships_later"),
+        F.min_by("new_date", "step").alias("first_date"),
+        F.max_by("new_date", "step").alias("last_date"),
     )
     joined = base.join(per_order, "order_id", "left")
-    promote = F.coalesce(F.col("first_ship"), F.lit(False)) & F.col("order_status").isNotNull() & (F.col("order_status") != 3)
+    first_ship = F.col("ships_later") | (F.col("first_date").isNotNull() & F.col("shipped_date").isNull())
+    promote = F.coalesce(first_ship, F.lit(False)) & F.col("order_status").isNotNull() & (F.col("order_status") != 3)
     return joined.withColumns({
         "order_status": F.when(promote, F.lit(4)).otherwise(F.col("order_status")),
-        "shipped_date": F.when(F.col("first_ship").isNull(), F.col("shipped_date")).otherwise(F.col("last_date")),
-    }).drop("first_ship", "last_date")
+        "shipped_date": F.when(F.col("ships_later").isNull(), F.col("shipped_date")).otherwise(F.col("last_date")),
+    }).drop("ships_later", "first_date", "last_date")
 
 
 def apply_order_updates(orders: DataFrame, order_events: DataFrame) -> DataFrame:
@@ -123,11 +126,12 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
     eight columns, dates parsed, and the ids of orders that a delete removed,
     created again or not (their stored lines leave with them). With ``persist`` (a
     function that writes a DataFrame and reads it back), the marked events
-    are materialised once and both results read from them.
+    are materialised once and both results read from them. The stored orders are
+    parsed before repeated rows are dropped, as dates can be hashed where texts are sorted.
     """
-    stored = parsed_orders(distinct_orders(orders))
+    stored = distinct_orders(parsed_orders(orders))
     events = distinct_events(order_events).where(F.col("op").isin("insert", "update", "delete"))
-    effects = event_effects(stored.select("order_id"), events)
+    effects = event_effects(orders.select("order_id").distinct(), events)
     if persist is not None:
         effects = persist("event_effects", effects)
 
@@ -136,29 +140,26 @@ def merge_order_events(orders: DataFrame, order_events: DataFrame, persist=None)
         F.max(F.when((F.col("op") == "insert") & F.col("effective"), F.col("event_id"))).alias("version_start"),
         F.bool_or((F.col("op") == "delete") & F.col("effective")).alias("deleted"),
     )
-    # Base state of each touched order's current version: its insert, or the stored row.
+    # Base state of each order's current version: its insert, or the stored row.
     inserted = parsed_orders_with_event(events.where(F.col("op") == "insert")).withColumn(
         "shipped_date", insert_rule(F.col("order_status"), F.col("shipped_date"), F.col("required_date")))
     from_insert = inserted.join(
         per_order.where(F.col("exists_at_end") & F.col("version_start").isNotNull())
         .select("order_id", F.col("version_start").alias("event_id")),
         ["order_id", "event_id"],
-    ).select("order_id", *[c for c in ORDER_COLUMNS if c != "order_id"], F.col("event_id").alias("version_start"))
+    ).select(*ORDER_COLUMNS)
     kept_stored = stored.join(
-        per_order.where(F.col("exists_at_end") & F.col("version_start").isNull()).select("order_id"),
-        "order_id", "left_semi",
-    ).withColumn("version_start", F.lit(None).cast("bigint"))
-    untouched = stored.join(per_order.select("order_id"), "order_id", "left_anti")
-
-    versions = from_insert.unionByName(kept_stored)
+        per_order.where(~F.col("exists_at_end") | F.col("version_start").isNotNull()).select("order_id"),
+        "order_id", "left_anti",
+    )
     updates = (
         effects.where((F.col("op") == "update") & F.col("effective"))
-        .join(versions.select("order_id", "version_start"), "order_id")
+        .join(per_order.where("exists_at_end").select("order_id", "version_start"), "order_id")
         .where(F.col("version_start").isNull() | (F.col("event_id") > F.col("version_start")))
         .select("order_id", "event_id", parse_date_text("shipped_date").alias("new_date"))
     )
-    folded = _fold_ship_dates(versions.drop("version_start"), updates)
-    merged = untouched.unionByName(folded.select(*ORDER_COLUMNS))
+    merged = reduce(DataFrame.unionByName, [
+        _fold_ship_dates(base, updates).select(*ORDER_COLUMNS) for base in (kept_stored, from_insert)])
     deleted = per_order.where(F.col("deleted")).select("order_id")
     return merged, deleted
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from velomart.operators import (
     checks, deletes, feeds, impact, order_history, orders, refresh, sales_refresh, sketches, staff, statements, stock,
 )
-from velomart.operators.common import order_directory
-from velomart.operators.derived import loyalty_points, order_totals
+from velomart.operators.common import order_directory, order_line_sums
+from velomart.operators.derived import loyalty_points, order_totals, total_from_sums, with_points
 from velomart.plans.output import RunOutput
 from velomart.sources.sales_table import SalesTable
 from velomart.sources.tables import Shop, load_shop, read_table
@@ -272,7 +272,7 @@ def stock_shortfall_by_store(spark: SparkSession, data_dir: str, out_dir: str |
     shop = load_shop(spark, data_dir)
     out = RunOutput(spark, "stock_shortfall_by_store", out_dir)
     keyed = stock.keyed_line_events(shop.order_events, shop.orders, shop.line_events, ops=("insert", "delete"))
-    facts = out.write("verdicts", keyed.join(stock.allocate(keyed, shop.stocks, shop.lines), "event_id"))
+    facts = out.write("verdicts", stock.settle(out.write("keyed_events", keyed), shop.stocks, shop.lines))
     return stock.stock_shortfall_by_store(facts, shop.stocks)
 
 
@@ -348,12 +348,13 @@ def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stocks = out.write("changed_stocks", deletes.restock(changed["stocks"], returned, null_quantity_nulls=False))
     lines = out.write("changed_lines", changed["lines"])
 
-    left = deletes.delete_customers(shop.customers, merged, lines, stocks, shop.customer_deletions)
+    left = deletes.delete_customers(shop.customers, merged, lines, stocks, shop.customer_deletions, persist=out.write)
     out.write("stock_levels", left["stocks"])
     lines = out.write("order_lines", left["lines"])
-    remaining = left["orders"].join(order_totals(left["orders"], lines), "order_id")
-    written = out.write("shop_orders", remaining.select(
+    # Totals are rounded for each order, points for each customer: both come from the exact sums of each order's lines.
+    summed = out.write("order_sums", left["orders"].join(order_line_sums(lines), "order_id", "left"))
+    spend = summed.where("line_count IS NOT NULL").groupBy("customer_id").agg(F.sum("spend").alias("spend"))
+    out.write("shop_customers", with_points(left["customers"], spend))
+    return out.write("shop_orders", summed.select(
         "order_id", "customer_id", "order_status", "order_date", "required_date", "shipped_date",
-        "total_amount", "staff_id", "store_id"))
-    out.write("shop_customers", left["customers"].join(loyalty_points(left["customers"], written, lines), "customer_id"))
-    return written
+        total_from_sums().alias("total_amount"), "staff_id", "store_id"))
